@@ -2,9 +2,10 @@
 
 Each report that can be stated in plain SQL has a ``<report>.sql`` file in this folder,
 written for DuckDB over the source tables registered as views under their own names.
-Placeholders ``$start``, ``$end`` and ``$account`` take the report parameters; a
-placeholder naming another SQL file in this folder is replaced by that query, so reports
-built on another report reuse its SQL as a sub-query.
+Placeholders ``$start``, ``$end`` and ``$account`` take the report parameters and
+``$ws`` the white-space character class of ``crossledger.functions.text``; a placeholder
+naming another SQL file in this folder is replaced by that query, so reports built on
+another report reuse its SQL as a sub-query.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ def render_sql(name: str, **params) -> str:
     """The reference SQL of report ``name`` with parameters filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     template = string.Template(text)
-    values = {k: str(v) for k, v in params.items()}
+    from crossledger.functions.text import WHITESPACE_CLASS
+
+    values = {"ws": WHITESPACE_CLASS}
+    values.update({k: str(v) for k, v in params.items()})
     for placeholder in _placeholders(template):
         if placeholder not in values:
             values[placeholder] = "(" + render_sql(placeholder, **params) + ")"
