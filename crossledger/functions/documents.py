@@ -15,7 +15,22 @@ RETURN_PREFIX = "CR_"
 
 
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return F.expr(c) if isinstance(c, str) else c
+
+
+def sales_document_no_sql(c: str) -> str:
+    parts = f"split(substring({c}, {len(SALES_PREFIX) + 1}), '_', -1)"
+    derived = f"concat(get({parts}, 0), regexp_replace(get({parts}, 1), '^20', ''), get({parts}, 2))"
+    return f"CASE WHEN startswith({c}, '{SALES_PREFIX}') AND size({parts}) = 3 THEN {derived} END"
+
+
+def return_document_no_sql(c: str) -> str:
+    tail = f"replace(substring_index({c}, '{RETURN_PREFIX}', -1), '_', '')"
+    cut = (
+        f"CASE WHEN length({tail}) > 10 AND substring({tail}, 9, 2) = '20' "
+        f"THEN concat(substring({tail}, 1, 8), substring({tail}, 11)) ELSE {tail} END"
+    )
+    return f"CASE WHEN instr({c}, '{RETURN_PREFIX}') > 0 THEN nullif({cut}, '') END"
 
 
 def sales_document_no(c: Column | str) -> Column:
@@ -25,7 +40,8 @@ def sales_document_no(c: Column | str) -> Column:
     one leading ``20`` is dropped from the middle part (the century of the date). Anything
     else gives NULL; three empty parts give ''.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(sales_document_no_sql(c))
     parts = F.split(F.substring(c, len(SALES_PREFIX) + 1, 1 << 30), "_", -1)
     derived = F.concat(
         F.get(parts, 0),
@@ -42,7 +58,8 @@ def return_document_no(c: Column | str) -> Column:
     than ten characters and characters 9-10 are ``20``, those two go (a position rule that
     can also cut a day ``20``). No ``CR_``, or nothing left, gives NULL.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(return_document_no_sql(c))
     tail = F.replace(F.substring_index(c, RETURN_PREFIX, -1), F.lit("_"), F.lit(""))
     cut = F.when(
         (F.length(tail) > 10) & (F.substring(tail, 9, 2) == F.lit("20")),
@@ -51,11 +68,11 @@ def return_document_no(c: Column | str) -> Column:
     return F.when(F.instr(c, RETURN_PREFIX) > 0, F.nullif(cut, F.lit("")))
 
 
-def store_document_no(kind: Column | str, doc_no: Column | str) -> Column:
+def store_document_no(kind: str, doc_no: str) -> Column:
     """Ledger number of any store document, by its kind ('SO' or 'CR', case-insensitive)."""
-    from crossledger.functions.text import code_is
+    from crossledger.functions.text import code_is_sql
 
-    return (
-        F.when(code_is(kind, "SO"), sales_document_no(doc_no))
-        .when(code_is(kind, "CR"), return_document_no(doc_no))
+    return F.expr(
+        f"CASE WHEN {code_is_sql(kind, 'SO')} THEN {sales_document_no_sql(doc_no)} "
+        f"WHEN {code_is_sql(kind, 'CR')} THEN {return_document_no_sql(doc_no)} END"
     )

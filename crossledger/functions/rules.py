@@ -12,40 +12,53 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crossledger.functions.text import normalize_key
+from crossledger.functions.text import normalize_key_sql, sql_literal
 
 
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return F.expr(c) if isinstance(c, str) else c
 
 
-def first_match(rules: Sequence[tuple[Column, str]], default: str | None = "") -> Column:
+def first_match_sql(rules: Sequence[tuple[str, str]], default: str | None = "") -> str:
+    """SQL CASE of ``(condition, label)`` rules: the first true condition wins."""
+    branches = " ".join(f"WHEN coalesce({cond}, false) THEN {sql_literal(label)}" for cond, label in rules)
+    otherwise = "NULL" if default is None else sql_literal(default)
+    return f"CASE {branches} ELSE {otherwise} END"
+
+
+def first_match(rules: Sequence[tuple[Column | str, str]], default: str | None = "") -> Column:
     """Label of the first rule whose condition is true (NULL conditions count as false)."""
+    if all(isinstance(cond, str) for cond, _ in rules):
+        return F.expr(first_match_sql(rules, default))
     expr = None
     for condition, label in rules:
-        cond = F.coalesce(condition, F.lit(False))
+        cond = F.coalesce(_col(condition), F.lit(False))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
 
 
-def all_matches(rules: Sequence[tuple[Column, str]], sep: str = "; ") -> Column:
+def all_matches_sql(rules: Sequence[tuple[str, str]], sep: str = "; ") -> str:
+    """SQL joining the labels of every true rule, in rule order; '' when none holds."""
+    parts = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN {sql_literal(label)} END" for cond, label in rules)
+    return f"concat_ws({sql_literal(sep)}, {parts})"
+
+
+def all_matches(rules: Sequence[tuple[str, str]], sep: str = "; ") -> Column:
     """Labels of every true rule, in rule order, joined by ``sep``; '' when none holds."""
-    parts = [F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for cond, label in rules]
-    return F.concat_ws(sep, *parts)
+    return F.expr(all_matches_sql(rules, sep))
 
 
-def decode_code(c: Column | str, labels: Mapping[int, str], default: str | None = None) -> Column:
+def decode_code(c: str, labels: Mapping[int, str], default: str | None = None) -> Column:
     """Map an integer code to its label; other codes fall back to ``default`` or the code as text."""
-    c = _col(c)
-    expr = None
-    for code, label in labels.items():
-        expr = F.when(c == code, F.lit(label)) if expr is None else expr.when(c == code, F.lit(label))
-    fallback = F.lit(default) if default is not None else c.cast("string")
-    return expr.otherwise(fallback)
+    branches = " ".join(f"WHEN {c} = {int(code)} THEN {sql_literal(label)}" for code, label in labels.items())
+    fallback = sql_literal(default) if default is not None else f"CAST({c} AS STRING)"
+    return F.expr(f"CASE {branches} ELSE {fallback} END")
 
 
-def label_status(condition: Column, yes: str, no: str) -> Column:
+def label_status(condition: Column | str, yes: str, no: str) -> Column:
     """Two-way label from a test; a NULL test takes the ``no`` label."""
+    if isinstance(condition, str):
+        return F.expr(f"CASE WHEN coalesce({condition}, false) THEN {sql_literal(yes)} ELSE {sql_literal(no)} END")
     return F.when(F.coalesce(condition, F.lit(False)), F.lit(yes)).otherwise(F.lit(no))
 
 
@@ -57,61 +70,52 @@ ACTION_CLOSE_RECEIVING = "Receiving must be Closed"
 ACTION_CLOSE_UNLOAD = "TruckUnload must be Closed"
 
 
-def replenishment_action(unload: Column | str, receipt: Column | str, posted: Column | str) -> Column:
+def replenishment_action(unload: str, receipt: str, posted: str) -> Column:
     """Next action for a replenishment, from exact unload, receipt and posted-flag values."""
-    unload, receipt, posted = _col(unload), _col(receipt), _col(posted)
     return first_match(
         [
-            ((unload == "Closed") & (receipt == "Closed"), ACTION_COMPLETED),
-            (receipt == "Received", ACTION_VARIANCE),
-            ((unload == "Open") & (receipt == "New"), ACTION_CLOSE_BOTH),
-            ((unload == "Closed") & (receipt == "New"), ACTION_CLOSE_RECEIVING),
-            (posted == "FALSE", ACTION_CLOSE_UNLOAD),
+            (f"{unload} = 'Closed' AND {receipt} = 'Closed'", ACTION_COMPLETED),
+            (f"{receipt} = 'Received'", ACTION_VARIANCE),
+            (f"{unload} = 'Open' AND {receipt} = 'New'", ACTION_CLOSE_BOTH),
+            (f"{unload} = 'Closed' AND {receipt} = 'New'", ACTION_CLOSE_RECEIVING),
+            (f"{posted} = 'FALSE'", ACTION_CLOSE_UNLOAD),
         ],
         default="",
     )
 
 
-def _status(c: Column | str) -> Column:
-    return normalize_key(c, "lower")
-
-
-def transfer_actions(order: Column | str, load: Column | str, unload: Column | str) -> Column:
+def transfer_actions(order: str, load: str, unload: str) -> Column:
     """Pending actions for a counter transfer: an invalid load overrides the others."""
-    order, load, unload = _status(order), _status(load), _status(unload)
-    return F.when(F.coalesce(load == "invalid", F.lit(False)), F.lit("TOInvalid")).otherwise(
-        all_matches(
-            [
-                (order == "new", "TO need to be Closed"),
-                (unload == "new", "TruckUnload need to be Closed"),
-                (load == "new", "TruckLoad need to be Closed"),
-            ]
-        )
+    order, load, unload = (normalize_key_sql(c, "lower") for c in (order, load, unload))
+    listed = all_matches_sql(
+        [
+            (f"{order} = 'new'", "TO need to be Closed"),
+            (f"{unload} = 'new'", "TruckUnload need to be Closed"),
+            (f"{load} = 'new'", "TruckLoad need to be Closed"),
+        ]
     )
+    return F.expr(f"CASE WHEN coalesce({load} = 'invalid', false) THEN 'TOInvalid' ELSE {listed} END")
 
 
 # Label of a counter transfer whose shipment and receipt are both posted.
 TRANSFER_COMPLETED = "TOCompleted"
 
 
-def transfer_completion(
-    order: Column | str,
-    load: Column | str,
-    unload: Column | str,
-    shipped: Column,
-    received: Column,
-) -> Column:
-    """Completion state of a counter transfer, first matching rule of eight."""
-    order, load, unload = _status(order), _status(load), _status(unload)
+def transfer_completion(order: str, load: str, unload: str, shipped: str, received: str) -> Column:
+    """Completion state of a counter transfer, first matching rule of eight.
+
+    ``shipped`` and ``received`` are SQL tests that are never NULL.
+    """
+    order, load, unload = (normalize_key_sql(c, "lower") for c in (order, load, unload))
     return first_match(
         [
-            (load == "invalid", "Invalid"),
-            (shipped & ~received, "Receiving yet Done in NAV"),
-            (shipped & received, TRANSFER_COMPLETED),
-            (~shipped & ~received & (load == "closed") & (unload == "closed"), "TODeleted(NAV)"),
-            ((order == "closed") & (load == "closed") & (unload == "new"), "Pending TruckUnload to Closed"),
-            ((order == "new") & (load == "new") & (unload == "new"), "TO yet created in NAV"),
-            ((order == "closed") & (load == "new") & (unload == "new"), "Ship & Receiving yet Done in NAV"),
+            (f"{load} = 'invalid'", "Invalid"),
+            (f"{shipped} AND NOT {received}", "Receiving yet Done in NAV"),
+            (f"{shipped} AND {received}", TRANSFER_COMPLETED),
+            (f"NOT {shipped} AND NOT {received} AND {load} = 'closed' AND {unload} = 'closed'", "TODeleted(NAV)"),
+            (f"{order} = 'closed' AND {load} = 'closed' AND {unload} = 'new'", "Pending TruckUnload to Closed"),
+            (f"{order} = 'new' AND {load} = 'new' AND {unload} = 'new'", "TO yet created in NAV"),
+            (f"{order} = 'closed' AND {load} = 'new' AND {unload} = 'new'", "Ship & Receiving yet Done in NAV"),
         ],
         default="In Progress or Unknown",
     )

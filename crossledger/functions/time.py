@@ -13,7 +13,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return F.expr(c) if isinstance(c, str) else c
 
 
 def to_date(value) -> dt.date | None:
@@ -54,28 +54,31 @@ def format_timestamp(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> C
 
 def month_start(c: Column | str) -> Column:
     """First day of the month, as ``yyyy-MM-dd`` text."""
-    return F.date_format(F.trunc(F.to_date(_col(c)), "month"), "yyyy-MM-dd")
+    if isinstance(c, str):
+        return F.expr(f"date_format(trunc(to_date({c}), 'month'), 'yyyy-MM-dd')")
+    return F.date_format(F.trunc(F.to_date(c), "month"), "yyyy-MM-dd")
 
 
 def prior_month_end(c: Column | str) -> Column:
     """Midnight of the last day of the month before ``c``'s month, as ``timestamp_ntz``."""
-    return F.last_day(F.add_months(F.to_date(_col(c)), -1)).cast("timestamp_ntz")
+    if isinstance(c, str):
+        return F.expr(f"CAST(last_day(add_months(to_date({c}), -1)) AS TIMESTAMP_NTZ)")
+    return F.last_day(F.add_months(F.to_date(c), -1)).cast("timestamp_ntz")
 
 
-def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    """Signed microseconds from ``start`` to ``end``; NULL when either is NULL."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+def duration_parts_sql(start: str, end: str) -> tuple[str, str, str]:
+    u = f"timestampdiff(MICROSECOND, {start}, {end})"
+    day_rem = f"pmod({u}, {MICROS_PER_DAY})"
+    days = f"CAST(({u} - {day_rem}) div {MICROS_PER_DAY} AS INT)"
+    hours = f"CAST({day_rem} div {MICROS_PER_HOUR} AS INT)"
+    minutes = f"CAST(pmod({u}, {MICROS_PER_HOUR}) div {MICROS_PER_MINUTE} AS INT)"
+    return days, hours, minutes
 
 
-def duration_parts(start: Column | str, end: Column | str) -> tuple[Column, Column, Column]:
+def duration_parts(start: str, end: str) -> tuple[Column, Column, Column]:
     """Whole days, hours (0-23) and minutes (0-59) from ``start`` to ``end``.
 
     Days are floored, so 30 minutes backwards is (-1, 23, 30); the remainders are never
-    negative. All three are NULL when either end is NULL.
+    negative. All three are NULL when either end is NULL. Integer division throughout.
     """
-    u = elapsed_micros(start, end)
-    day_rem = F.pmod(u, F.lit(MICROS_PER_DAY))
-    days = ((u - day_rem) / F.lit(MICROS_PER_DAY)).cast("long")
-    hours = F.floor(day_rem / F.lit(MICROS_PER_HOUR))
-    minutes = F.floor(F.pmod(u, F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE))
-    return days.cast("int"), hours.cast("int"), minutes.cast("int")
+    return tuple(F.expr(part) for part in duration_parts_sql(start, end))

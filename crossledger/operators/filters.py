@@ -57,14 +57,22 @@ def filter_codes(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame
 def date_range_condition(c: Column | str, start, end) -> Column:
     """Inclusive range in which the end means midnight of the end date.
 
-    A missing bound leaves that side open.
+    A missing bound leaves that side open. The bounds are typed ``timestamp_ntz``
+    literals, so a range on a source column is pushed into the scan.
     """
-    c = F.col(c) if isinstance(c, str) else c
+    start, end = to_date(start), to_date(end)
+    if isinstance(c, str):
+        terms = []
+        if start is not None:
+            terms.append(f"{c} >= TIMESTAMP_NTZ '{start.isoformat()} 00:00:00'")
+        if end is not None:
+            terms.append(f"{c} <= TIMESTAMP_NTZ '{end.isoformat()} 00:00:00'")
+        return F.expr(" AND ".join(terms) if terms else "true")
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (c >= ts_literal(to_date(start)))
+        cond = cond & (c >= ts_literal(start))
     if end is not None:
-        cond = cond & (c <= ts_literal(to_date(end)))
+        cond = cond & (c <= ts_literal(end))
     return cond
 
 

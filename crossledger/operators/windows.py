@@ -26,6 +26,7 @@ def running_sum(
     order_by: Sequence[ColumnSpec],
     out: str,
     chunk_by: Sequence[str] = (),
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per partition, in ``order_by`` order.
 
@@ -39,7 +40,9 @@ def running_sum(
     With ``chunk_by`` the partition and chunk keys must not be NULL (give a NULL-able key
     a non-NULL surrogate first). When ``df`` is already hash-partitioned on exactly
     ``partition_by + chunk_by``, neither the window nor the offset join shuffles the rows
-    again; only the small chunk totals move.
+    again; only the small chunk totals move. ``totals_from`` names the same rows before
+    that repartitioning: the chunk totals are then aggregated map-side from it instead of
+    going through the row shuffle a second time.
     """
     value_col = _c(value)
     order = [_c(o) for o in order_by]
@@ -50,7 +53,8 @@ def running_sum(
     keys = [*partition_by, *chunk_by]
     w_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = staged.withColumn("_rs_within", F.sum("_rs_value").over(w_rows))
-    totals = staged.groupBy(*keys).agg(F.sum("_rs_value").alias("_rs_chunk"))
+    source = staged if totals_from is None else totals_from.withColumn("_rs_value", value_col)
+    totals = source.groupBy(*keys).agg(F.sum("_rs_value").alias("_rs_chunk"))
     w_chunks = (
         Window.partitionBy(*partition_by)
         .orderBy(*chunk_by)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.functions.rules import decode_code, label_status
-from crossledger.functions.text import code_in, code_is, fold, has_text, is_blank, is_space_only, normalize_key
+from crossledger.functions.text import code_is, fold, has_text_sql, is_blank, is_space_only, normalize_key
 from crossledger.functions.time import check_range
 from crossledger.operators.filters import date_range_condition
 from crossledger.operators.joins import error_rows, flag_exists, join_any_key, join_error_roles, join_on_keys
@@ -86,7 +86,7 @@ def replenishment_create_errors(t: Mapping[str, DataFrame], start, end) -> DataF
         "created_at", "replen_no",
         F.col("counter_code").alias("ship_to_counter"),
         "replen_status", "erp_transfer_no",
-        label_status(has_text("erp_transfer_no"), "OK", "Not OK").alias("creation_status"),
+        label_status(has_text_sql("erp_transfer_no"), "OK", "Not OK").alias("creation_status"),
         "wms_order_key", "wms_status",
     )
 
@@ -127,7 +127,7 @@ def transfer_create_errors(t: Mapping[str, DataFrame], start, end) -> DataFrame:
         "load_status",
         F.col("counter_code").alias("from_counter"),
         "ship_to_code", "to_no", "host_header_no", "created_at", "erp_transfer_no",
-        label_status(F.col("erp_transfer_no").startswith(CREATED_TRANSFER_PREFIX), "OK", "Failed").alias(
+        label_status(f"startswith(erp_transfer_no, '{CREATED_TRANSFER_PREFIX}')", "OK", "Failed").alias(
             "creation_status"
         ),
         "cross_dock", "purpose_code",

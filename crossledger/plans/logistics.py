@@ -39,7 +39,7 @@ def load_durations(t: Mapping[str, DataFrame]) -> DataFrame:
     days, hours, minutes = duration_parts("load_closed_at", "unload_closed_at")
     return loads.select(
         "truck_load_id", "source_from", "load_closed_at", "unload_closed_at",
-        label_status(F.col("unload_closed_at").isNull(), "New", "Closed").alias("unload_status"),
+        label_status("unload_closed_at IS NULL", "New", "Closed").alias("unload_status"),
         days.alias("days"), hours.alias("hours"), minutes.alias("minutes"),
     )
 
@@ -64,8 +64,8 @@ def delivery_delays(t: Mapping[str, DataFrame], start, end) -> DataFrame:
     return joined.select(
         "truck_load_id", "receipt_id", "counter_code", "ship_from_code", "to_no", "receipt_no",
         "load_closed_at", "unload_closed_at", "receipt_closed_at",
-        label_status(F.col("unload_closed_at").isNull(), "New", "Closed").alias("unload_status"),
-        label_status(F.col("receipt_closed_at").isNull(), "New", "Closed").alias("receipt_status"),
+        label_status("unload_closed_at IS NULL", "New", "Closed").alias("unload_status"),
+        label_status("receipt_closed_at IS NULL", "New", "Closed").alias("receipt_status"),
         unload[0].alias("unload_days"), unload[1].alias("unload_hours"), unload[2].alias("unload_minutes"),
         receipt[0].alias("receipt_days"), receipt[1].alias("receipt_hours"), receipt[2].alias("receipt_minutes"),
     )
@@ -147,8 +147,8 @@ def replenishment_status(
     rows = join_on_keys(rows, posted, ["wms_order_key"], ["ext_doc_no"], "left")
     rows = rows.select(
         "*",
-        label_status(F.col("unload_closed_at").isNotNull(), "Closed", "Open").alias("unload_status"),
-        label_status(F.col("_posted").isNotNull(), "TRUE", "FALSE").alias("posted_receipt"),
+        label_status("unload_closed_at IS NOT NULL", "Closed", "Open").alias("unload_status"),
+        label_status("_posted IS NOT NULL", "TRUE", "FALSE").alias("posted_receipt"),
     )
     rows = rows.withColumn("action", replenishment_action("unload_status", "receipt_status", "posted_receipt"))
     if not keep_completed:
@@ -193,11 +193,9 @@ def transfer_status(
     receipts = posted.where(code_is("doc_kind", "receipt")).select(F.col("ext_doc_no").alias("_receipt_ext"))
     pairs = join_on_keys(shipments, receipts, [fold("shipment_ext_doc_no")], [fold("_receipt_ext")], "left")
     rows = join_on_keys(rows, pairs, ["host_header_no"], ["shipment_ext_doc_no"], "left")
-    shipped = F.col("shipment_ext_doc_no").isNotNull()
-    received = F.col("_receipt_ext").isNotNull()
-    rows = rows.withColumn(
-        "unload_status", label_status(F.col("unload_closed_at").isNotNull(), "Closed", "New")
-    )
+    shipped = "(shipment_ext_doc_no IS NOT NULL)"
+    received = "(_receipt_ext IS NOT NULL)"
+    rows = rows.withColumn("unload_status", label_status("unload_closed_at IS NOT NULL", "Closed", "New"))
     rows = rows.select(
         "*",
         transfer_actions("to_status", "load_status", "unload_status").alias("action"),
