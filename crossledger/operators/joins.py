@@ -13,27 +13,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.functions.text import code_in, normalize_key
-from crossledger.functions.time import prior_month_end
+from crossledger.functions.text import code_in_sql, normalize_key_sql
 
 KeySpec = str | Column
 
 
 def _c(c: KeySpec) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    """A key given as SQL text (a column name or any expression) or as a Column."""
+    return F.expr(c) if isinstance(c, str) else c
 
 
 def _keyed(df: DataFrame, keys: Sequence[KeySpec], prefix: str) -> tuple[DataFrame, list[str]]:
     names = [f"{prefix}{i}" for i in range(len(keys))]
+    if all(isinstance(k, str) for k in keys):
+        return df.selectExpr("*", *[f"{k} AS {n}" for k, n in zip(keys, names)]), names
     return df.withColumns({n: _c(k) for n, k in zip(names, keys)}), names
 
 
 def _equi(left_names, right_names, null_safe: bool = False) -> Column:
-    cond = None
-    for ln, rn in zip(left_names, right_names):
-        term = F.col(ln).eqNullSafe(F.col(rn)) if null_safe else F.col(ln) == F.col(rn)
-        cond = term if cond is None else cond & term
-    return cond
+    op = "<=>" if null_safe else "="
+    return F.expr(" AND ".join(f"{ln} {op} {rn}" for ln, rn in zip(left_names, right_names)))
 
 
 def join_on_keys(
@@ -46,7 +45,8 @@ def join_on_keys(
 ) -> DataFrame:
     """Equi-join on key expressions; the temporary key columns are dropped afterwards.
 
-    Column names of the two sides must not overlap (rename first).
+    Keys are SQL text (column names or expressions) or Columns. Column names of the two
+    sides must not overlap (rename first).
     """
     left_k, ln = _keyed(left, left_keys, "_lk")
     right_k, rn = _keyed(right, right_keys, "_rk")
@@ -83,82 +83,75 @@ def join_stock(lines: DataFrame, stock: DataFrame, item: str, location: str, out
 
     ``stock`` has one row per key (``stock_on_hand``), so the join never multiplies lines.
     """
-    s = stock.select(
-        F.col("item_no").alias("_s_item"),
-        F.col("location_code").alias("_s_loc"),
-        F.col("remaining_qty").alias("_s_qty"),
-    )
-    joined = lines.join(s, (F.col(item) == F.col("_s_item")) & (F.col(location) == F.col("_s_loc")), "left")
-    return joined.withColumn(out, F.coalesce(F.col("_s_qty"), F.lit(0).cast(s.schema["_s_qty"].dataType))).drop(
+    s = stock.selectExpr("item_no AS _s_item", "location_code AS _s_loc", "remaining_qty AS _s_qty")
+    joined = lines.join(s, F.expr(f"{item} = _s_item AND {location} = _s_loc"), "left")
+    return joined.selectExpr("*", f"coalesce(_s_qty, CAST(0 AS DECIMAL(18, 5))) AS {out}").drop(
         "_s_item", "_s_loc", "_s_qty"
     )
 
 
 def error_rows(log: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """Integration-log rows with error status, optionally of the given interface types."""
-    cond = code_in("log_status", ["E"])
+    cond = code_in_sql("log_status", ["E"])
     if types is not None:
-        cond = cond & code_in("log_type", types)
+        cond = f"{cond} AND {code_in_sql('log_type', types)}"
     return log.where(cond)
 
 
 def join_error_roles(
     docs: DataFrame,
     log: DataFrame,
-    doc_key: KeySpec,
-    log_key: KeySpec,
+    doc_key: str,
+    log_key: str,
     roles: Mapping[str, str],
     distinct_messages: bool = False,
 ) -> DataFrame:
     """Attach the error message of each role (interface type) with one left join per role.
 
-    ``roles`` maps an output column to a log type. A document with m errors of one role and
-    n of another gives m x n rows. With ``distinct_messages`` each role is first reduced to
-    its distinct messages per key, which gives the same rows after a final DISTINCT while
-    keeping retried errors from multiplying.
+    ``roles`` maps an output column to a log type; the keys are SQL text. A document with
+    m errors of one role and n of another gives m x n rows. With ``distinct_messages`` each
+    role is first reduced to its distinct messages per key, which gives the same rows after
+    a final DISTINCT while keeping retried errors from multiplying. ``_has_<column>`` tells
+    whether the role matched at all.
     """
-    out = docs.withColumn("_doc_key", _c(doc_key))
+    out = docs.selectExpr("*", f"{doc_key} AS _doc_key")
     for column, log_type in roles.items():
-        role = error_rows(log, [log_type]).select(
-            _c(log_key).alias("_log_key"), F.col("log_msg").alias(column), F.lit(True).alias(f"_has_{column}")
-        ).where(F.col("_log_key").isNotNull())
+        role = error_rows(log, [log_type]).selectExpr(
+            f"{log_key} AS _log_key", f"log_msg AS {column}", f"true AS _has_{column}"
+        ).where("_log_key IS NOT NULL")
         if distinct_messages:
             role = role.distinct()
-        out = out.join(role, F.col("_doc_key") == F.col("_log_key"), "left").drop("_log_key")
+        out = out.join(role, F.expr("_doc_key = _log_key"), "left").drop("_log_key")
     return out.drop("_doc_key")
 
 
 def join_any_key(
     left: DataFrame,
     right: DataFrame,
-    key_pairs: Sequence[tuple[KeySpec, KeySpec]],
+    key_pairs: Sequence[tuple[str, str]],
     left_id: str,
     right_id: str,
 ) -> DataFrame:
     """Pairs ``(left_id, right_id)`` where ANY of the key pairs match, each pair once.
 
     Written directly, an OR condition plans as a nested-loop join. Instead each key pair
-    is its own equi-join; the results are unioned and de-duplicated on the id pair. Each
-    returned pair carries ``_match_<i>`` flags telling which key pairs matched.
-    NULL keys never match.
+    (SQL text on each side) is its own equi-join; the results are unioned and
+    de-duplicated on the id pair. Each returned pair carries ``_match_<i>`` flags telling
+    which key pairs matched. NULL keys never match.
     """
     parts = []
     n = len(key_pairs)
     for i, (lk, rk) in enumerate(key_pairs):
-        lsel = left.select(F.col(left_id).alias("_lid"), _c(lk).alias("_key")).where(F.col("_key").isNotNull())
-        rsel = right.select(F.col(right_id).alias("_rid"), _c(rk).alias("_key")).where(F.col("_key").isNotNull())
-        matched = lsel.join(rsel, "_key").select(
-            "_lid", "_rid", *[F.lit(j == i).alias(f"_match_{j}") for j in range(n)]
-        )
-        parts.append(matched)
+        lsel = left.selectExpr(f"{left_id} AS _lid", f"{lk} AS _key").where("_key IS NOT NULL")
+        rsel = right.selectExpr(f"{right_id} AS _rid", f"{rk} AS _key").where("_key IS NOT NULL")
+        flags = [f"{'true' if j == i else 'false'} AS _match_{j}" for j in range(n)]
+        parts.append(lsel.join(rsel, "_key").selectExpr("_lid", "_rid", *flags))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (
-        union.groupBy("_lid", "_rid")
-        .agg(*[F.max(f"_match_{j}").alias(f"_match_{j}") for j in range(n)])
-        .withColumnsRenamed({"_lid": left_id, "_rid": right_id})
-    )
+    return union.groupBy("_lid", "_rid").agg(
+        *[F.expr(f"max(_match_{j}) AS _match_{j}") for j in range(n)]
+    ).selectExpr(f"_lid AS {left_id}", f"_rid AS {right_id}", *[f"_match_{j}" for j in range(n)])
 
 
 def join_prior_month_end(
@@ -173,8 +166,8 @@ def join_prior_month_end(
     The month end is a derived equi-join key, so this is a plain hash or sort-merge join.
     An adjustment with a time of day does not match.
     """
-    left_keys = [lk for lk, _ in on] + [prior_month_end(count_date)]
-    right_keys = [rk for _, rk in on] + [F.col(adjustment_date)]
+    left_keys = [lk for lk, _ in on] + [f"CAST(last_day(add_months(to_date({count_date}), -1)) AS TIMESTAMP_NTZ)"]
+    right_keys = [rk for _, rk in on] + [adjustment_date]
     return join_on_keys(counts, adjustments, left_keys, right_keys, "inner")
 
 
@@ -193,7 +186,7 @@ def join_normalized(
     matches every NULL key of the other side.
     """
     return join_on_keys(
-        left, right, [normalize_key(_c(left_on), case)], [normalize_key(_c(right_on), case)], how, match_nulls
+        left, right, [normalize_key_sql(left_on, case)], [normalize_key_sql(right_on, case)], how, match_nulls
     )
 
 
@@ -212,22 +205,23 @@ def join_cross_system(
 def flag_exists(
     df: DataFrame,
     other: DataFrame,
-    left_on: KeySpec,
-    right_on: KeySpec,
+    left_on: str,
+    right_on: str,
     flag: str,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Add a Boolean ``flag``: whether ``other`` has a row with the same key.
+    """Add a Boolean ``flag``: whether ``other`` has a row with the same key (SQL text).
 
     ``other`` is reduced to distinct keys first (map-side partial aggregation), so a key
     with many matches never multiplies rows. Written as a left join, the probe side can
     be pre-filtered by a runtime Bloom filter built from ``df``'s keys.
     """
-    keys = other.select(_c(right_on).alias("_fk")).distinct().withColumn("_fm", F.lit(True))
+    keys = other.selectExpr(f"{right_on} AS _fk")
     if not match_nulls:
-        keys = keys.where(F.col("_fk").isNotNull())
-    joined = join_on_keys(df, keys.select("_fk", "_fm"), [left_on], ["_fk"], "left", match_nulls)
-    return joined.withColumn(flag, F.coalesce(F.col("_fm"), F.lit(False))).drop("_fk", "_fm")
+        keys = keys.where("_fk IS NOT NULL")
+    keys = keys.distinct().selectExpr("_fk", "true AS _fm")
+    joined = join_on_keys(df, keys, [left_on], ["_fk"], "left", match_nulls)
+    return joined.selectExpr("*", f"coalesce(_fm, false) AS {flag}").drop("_fk", "_fm")
 
 
 def find_unposted(df: DataFrame, ledger_keys: DataFrame, left_on: KeySpec, right_on: KeySpec) -> DataFrame:
@@ -236,7 +230,7 @@ def find_unposted(df: DataFrame, ledger_keys: DataFrame, left_on: KeySpec, right
     An anti-join, written as a flag then a filter (not ``NOT IN``, which a single NULL
     would empty).
     """
-    return flag_exists(df, ledger_keys, left_on, right_on, "_posted").where(~F.col("_posted")).drop("_posted")
+    return flag_exists(df, ledger_keys, left_on, right_on, "_posted").where("NOT _posted").drop("_posted")
 
 
 def join_optional_document(

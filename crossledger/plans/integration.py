@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.functions.rules import decode_code, label_status
-from crossledger.functions.text import code_is, fold, has_text_sql, is_blank, is_space_only, normalize_key
+from crossledger.functions.text import (
+    code_is,
+    fold,
+    fold_sql,
+    has_text_sql,
+    is_blank,
+    is_space_only,
+    normalize_key,
+    normalize_key_sql,
+)
 from crossledger.functions.time import check_range
 from crossledger.operators.filters import date_range_condition
 from crossledger.operators.joins import error_rows, flag_exists, join_any_key, join_error_roles, join_on_keys
@@ -74,7 +83,7 @@ def replenishment_create_errors(t: Mapping[str, DataFrame], start, end) -> DataF
         .groupBy(fold("wms_order_key").alias("_key"))
         .agg(F.max(F.struct("log_id", "log_msg")).alias("_last"))
     )
-    pairs = join_on_keys(entries, errors, [fold("wms_order_key")], ["_key"])
+    pairs = join_on_keys(entries, errors, [fold_sql("wms_order_key")], ["_key"])
     chosen = first_per_key(
         pairs,
         ["wms_order_key"],
@@ -120,7 +129,7 @@ def transfer_create_errors(t: Mapping[str, DataFrame], start, end) -> DataFrame:
     orders = t["transfer_order"].select(
         fold("to_no").alias("_order_key"), "ship_to_code", "cross_dock", "purpose_code"
     ).where(F.col("_order_key").isNotNull())
-    joined = join_on_keys(with_errors, orders, [fold("to_no")], ["_order_key"], "left").drop("_order_key")
+    joined = join_on_keys(with_errors, orders, [fold_sql("to_no")], ["_order_key"], "left").drop("_order_key")
     return joined.select(
         F.coalesce("dc_error_msg", F.lit("")).alias("dc_error_msg"),
         F.coalesce("counter_error_msg", F.lit("")).alias("counter_error_msg"),
@@ -151,7 +160,7 @@ def replenishment_posting_errors(t: Mapping[str, DataFrame], start, end) -> Data
         & date_range_condition("created_at", start, end)
     ).select("truck_load_id", "to_no", "load_status", "unload_closed_at")
     trucks = join_error_roles(
-        trucks, t["integration_log"], fold("to_no"), fold("wms_order_key"),
+        trucks, t["integration_log"], fold_sql("to_no"), fold_sql("wms_order_key"),
         {"ship_error_msg": LOG_POST_SHIP, "receipt_error_msg": LOG_POST_RECEIPT_REPLEN},
         distinct_messages=True,
     ).where(F.coalesce("_has_ship_error_msg", "_has_receipt_error_msg", F.lit(False)))
@@ -167,7 +176,7 @@ def replenishment_posting_errors(t: Mapping[str, DataFrame], start, end) -> Data
         code_is("doc_kind", "receipt") & date_range_condition("posting_date", start, end)
     )
     flagged = flag_exists(
-        joined, receipts, "wms_order_key", normalize_key("ext_doc_no", "lower"), "is_posted_receipt"
+        joined, receipts, "wms_order_key", normalize_key_sql("ext_doc_no", "lower"), "is_posted_receipt"
     )
     return flagged.select(
         "ship_error_msg", "receipt_error_msg", "replen_no", "counter_code", "created_at",
@@ -190,7 +199,7 @@ def _transfer_posting_error_loads(t: Mapping[str, DataFrame], start, end) -> Dat
     errors = error_rows(t["integration_log"], [LOG_POST_SHIP, LOG_POST_RECEIPT_TRANSFER])
     pairs = join_any_key(
         loads, errors,
-        [(fold("to_no"), fold("wms_order_key")), (F.col("truck_load_id"), F.col("ref_header_id"))],
+        [(fold_sql("to_no"), fold_sql("wms_order_key")), ("truck_load_id", "ref_header_id")],
         "truck_load_id", "log_id",
     ).select("truck_load_id", "log_id")
     messages = pairs.join(errors.select("log_id", "log_type", "log_msg"), "log_id").select(
@@ -237,7 +246,7 @@ def transfer_posting_errors(
     )
     joined = join_on_keys(transfers, loads, ["ext_doc_no"], ["host_header_no"], "inner", match_nulls)
     posted = t["posted_transfer"].where(date_range_condition("posting_date", start, end))
-    key = normalize_key("ext_doc_no", "upper")
+    key = normalize_key_sql("ext_doc_no", "upper")
     joined = flag_exists(
         joined, posted.where(code_is("doc_kind", "shipment")), "ext_doc_no", key, "is_posted_shipment", match_nulls
     )
@@ -262,7 +271,7 @@ def transfer_errors_any_key(t: Mapping[str, DataFrame]) -> DataFrame:
     errors = error_rows(t["integration_log"], [LOG_POST_SHIP, LOG_POST_RECEIPT_TRANSFER])
     pairs = join_any_key(
         loads, errors,
-        [(fold("to_no"), fold("wms_order_key")), (F.col("truck_load_id"), F.col("ref_header_id"))],
+        [(fold_sql("to_no"), fold_sql("wms_order_key")), ("truck_load_id", "ref_header_id")],
         "truck_load_id", "log_id",
     )
     out = pairs.join(errors.select("log_id", "log_type"), "log_id")

@@ -20,7 +20,7 @@ from crossledger.functions.rules import (
     transfer_actions,
     transfer_completion,
 )
-from crossledger.functions.text import code_is, fold
+from crossledger.functions.text import code_is, fold_sql
 from crossledger.functions.time import check_range, duration_parts
 from crossledger.operators.filters import date_range_condition
 from crossledger.operators.joins import join_on_keys
@@ -58,7 +58,7 @@ def delivery_delays(t: Mapping[str, DataFrame], start, end) -> DataFrame:
         "receipt_id", "receipt_no", "counter_code", "ship_from_code",
         F.col("closed_at").alias("receipt_closed_at"),
     ).where(F.col("receipt_no").isNotNull())
-    joined = join_on_keys(loads, receipts, [fold("to_no")], [fold("receipt_no")], "left")
+    joined = join_on_keys(loads, receipts, [fold_sql("to_no")], [fold_sql("receipt_no")], "left")
     unload = duration_parts("load_closed_at", "unload_closed_at")
     receipt = duration_parts("unload_closed_at", "receipt_closed_at")
     return joined.select(
@@ -134,11 +134,11 @@ def replenishment_status(
     trucks = t["truck_load"].where(F.col("to_no").startswith(WMS_KEY_PREFIX)).select(
         F.col("to_no").alias("_truck_to_no"), "load_status", "unload_closed_at"
     )
-    rows = join_on_keys(latest, trucks, [fold("wms_order_key")], [fold("_truck_to_no")]).drop("_truck_to_no")
+    rows = join_on_keys(latest, trucks, [fold_sql("wms_order_key")], [fold_sql("_truck_to_no")]).drop("_truck_to_no")
     receipts = t["goods_receipt"].where(F.col("wms_order_no").isNotNull()).select(
         F.col("wms_order_no").alias("_receipt_key"), "receipt_status", F.explode("details").alias("_d")
     ).select("_receipt_key", "receipt_status", F.col("_d.receive_closed_at").alias("receive_closed_at"))
-    rows = join_on_keys(rows, receipts, [fold("wms_order_key")], [fold("_receipt_key")], "left").drop(
+    rows = join_on_keys(rows, receipts, [fold_sql("wms_order_key")], [fold_sql("_receipt_key")], "left").drop(
         "_receipt_key"
     )
     posted = t["posted_transfer"].where(code_is("doc_kind", "receipt") & F.col("ext_doc_no").isNotNull()).select(
@@ -185,13 +185,13 @@ def transfer_status(
     ).select(
         F.col("to_no").alias("_load_to_no"), "load_status", "load_closed_at", "unload_closed_at", "host_header_no"
     )
-    rows = join_on_keys(orders, loads, [fold("to_no")], [fold("_load_to_no")]).drop("_load_to_no")
+    rows = join_on_keys(orders, loads, [fold_sql("to_no")], [fold_sql("_load_to_no")]).drop("_load_to_no")
     posted = t["posted_transfer"]
     shipments = posted.where(code_is("doc_kind", "shipment") & F.col("ext_doc_no").isNotNull()).select(
         F.col("ext_doc_no").alias("shipment_ext_doc_no"), F.col("ext_doc_no_2").alias("shipment_ext_doc_no_2")
     )
     receipts = posted.where(code_is("doc_kind", "receipt")).select(F.col("ext_doc_no").alias("_receipt_ext"))
-    pairs = join_on_keys(shipments, receipts, [fold("shipment_ext_doc_no")], [fold("_receipt_ext")], "left")
+    pairs = join_on_keys(shipments, receipts, [fold_sql("shipment_ext_doc_no")], [fold_sql("_receipt_ext")], "left")
     rows = join_on_keys(rows, pairs, ["host_header_no"], ["shipment_ext_doc_no"], "left")
     shipped = "(shipment_ext_doc_no IS NOT NULL)"
     received = "(_receipt_ext IS NOT NULL)"

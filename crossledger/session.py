@@ -35,6 +35,9 @@ def build_session(
         builder = builder.master(master)
     conf = dict(REPORT_CONF)
     conf["spark.ui.enabled"] = "false"
+    # Python call sites are captured for every Column function to enrich error messages;
+    # each capture costs JVM round trips while a report's plan is built.
+    conf["spark.python.sql.dataFrameDebugging.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
