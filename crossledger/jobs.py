@@ -57,6 +57,10 @@ def stock_on_hand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.stock_on_hand(tables(spark, tables_dir))
 
 
+def shortage_aging(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return inventory.shortage_aging(tables(spark, tables_dir), start, end)
+
+
 def stock_count_adjustments(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return inventory.stock_count_adjustments(tables(spark, tables_dir), start, end)
 
@@ -89,6 +93,10 @@ def transfer_posting_errors_match_nulls(spark: SparkSession, tables_dir: str, st
     return integration.transfer_posting_errors(tables(spark, tables_dir), start, end, match_nulls=True)
 
 
+def integration_error_trend(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return integration.integration_error_trend(tables(spark, tables_dir), start, end)
+
+
 def transfer_errors_any_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration.transfer_errors_any_key(tables(spark, tables_dir))
 

@@ -343,3 +343,26 @@ def replenishment_receipt_match(t: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce("posted_receipts", F.lit(0)).cast("long").alias("posted_receipts"),
         "first_posting_date", "last_posting_date",
     )
+
+
+def integration_error_trend(t: Mapping[str, DataFrame], start, end) -> DataFrame:
+    """Error rows per interface type and day, and the documents they concern.
+
+    ``documents`` counts each document once however often it was retried that day: a
+    document is its WMS key (stripped, lower-cased) or, without one, the header id it
+    points at. Rows without either count as rows but not as documents. Interface types
+    are grouped as folded (case and trailing spaces ignored).
+    """
+    start, end = check_range(start, end)
+    errors = error_rows(t["integration_log"]).where(date_range_condition("created_at", start, end))
+    document = (
+        f"coalesce(nullif({normalize_key_sql('wms_order_key', 'lower')}, ''), CAST(ref_header_id AS STRING))"
+    )
+    staged = errors.selectExpr(
+        f"{fold_sql('log_type')} AS log_type", "to_date(created_at) AS error_day", f"{document} AS _document"
+    )
+    per_document = staged.groupBy("log_type", "error_day", "_document").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_document.groupBy("log_type", "error_day").agg(
+        F.sum("_rows").cast("long").alias("error_rows"),
+        F.count("_document").alias("documents"),
+    )

@@ -136,3 +136,20 @@ def test_posting_flags_never_multiply_transfers(spark, data_dir):
     receipts = integration.replenishment_receipt_match(t)
     with_receipts = receipts.where("posted_receipts > 0").count()
     assert with_receipts + receipts.where("posted_receipts = 0").count() == receipts.count()
+
+
+def test_error_trend_counts_retried_documents_once(spark):
+    day = dt.datetime(2024, 3, 1, 8)
+    log = [
+        {**_log(1, "ws_CA_TODc2Counter", "a", wms_order_key="0000123"), "created_at": day},
+        {**_log(2, "WS_CA_TODC2COUNTER ", "a again", wms_order_key=" 0000123"), "created_at": day},
+        {**_log(3, "ws_CA_TODc2Counter", "b", wms_order_key="0000456"), "created_at": day},
+        {**_log(4, "ws_CA_TODc2Counter", "c", ref_header_id=77), "created_at": day},
+        {**_log(5, "ws_CA_TODc2Counter", "no key"), "created_at": day},
+        {**_log(6, "ws_CA_TODc2Counter", "fine", wms_order_key="0000789", status="S"), "created_at": day},
+        {**_log(7, "ws_ItemJournal", "next day", ref_header_id=5), "created_at": day + dt.timedelta(days=1)},
+    ]
+    t = tables(spark, integration_log=log)
+    rows = integration.integration_error_trend(t, "2024-03-01", "2024-03-31").collect()
+    got = sorted((r.log_type, r.error_day.isoformat(), r.error_rows, r.documents) for r in rows)
+    assert got == [("ws_ca_todc2counter", "2024-03-01", 5, 3), ("ws_itemjournal", "2024-03-02", 1, 1)]

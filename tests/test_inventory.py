@@ -178,3 +178,12 @@ def test_count_variance_sums_bins(spark):
     rows = {r.sku: r for r in inventory.count_variance(tables(spark, stock_count=counts)).collect()}
     assert rows["S1"].bins == 2 and rows["S1"].variance == Decimal(4) and rows["S1"].qty_adjusted is None
     assert rows["S2"].system_qty is None and rows["S2"].variance is None
+
+
+def test_shortage_aging_bands(spark):
+    t = _shortage_tables(spark)
+    rows = inventory.shortage_aging(t, "2024-01-01", "2024-01-31", ACCOUNT, as_of="2024-01-10").collect()
+    assert sorted((r.from_code, r.age_band, r.shortages, r.balance_to_reserve) for r in rows) == [
+        ("L1", "0-7", 2, Decimal(8)), ("L1", "8-30", 1, Decimal(5))]
+    newest = inventory.shortage_aging(t, "2024-01-01", "2024-01-31", ACCOUNT).collect()
+    assert [(r.age_band, r.shortages, r.balance_to_reserve) for r in newest] == [("0-7", 3, Decimal(13))]
