@@ -7,7 +7,7 @@ where Spark can reuse their shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,28 +17,31 @@ from crossledger.operators.aggregates import count_exceptions
 from crossledger.plans import integration, inventory, logistics, posting
 
 
-def exception_reports(t: Mapping[str, DataFrame], start, end) -> dict[str, DataFrame]:
-    """The thirteen exception reports for one date range, other parameters at their defaults."""
+def exception_reports(t: Mapping[str, DataFrame], start, end) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the thirteen exception reports for one date range, other parameters at defaults."""
     start, end = check_range(start, end)
     return {
-        "stock_shortages": inventory.stock_shortages(t, start, end),
-        "monthly_shortages": inventory.monthly_shortages(t, start, end),
-        "replenishment_create_errors": integration.replenishment_create_errors(t, start, end),
-        "replenishment_missing_transfer": integration.replenishment_missing_transfer(t, start, end),
-        "transfer_create_errors": integration.transfer_create_errors(t, start, end),
-        "replenishment_posting_errors": integration.replenishment_posting_errors(t, start, end),
-        "transfer_posting_errors": integration.transfer_posting_errors(t, start, end),
-        "unposted_sales": posting.unposted_sales(t, start, end),
-        "delivery_delays": logistics.delivery_delays(t, start, end),
-        "unposted_returns": posting.unposted_returns(t, start, end),
-        "stock_count_adjustments": inventory.stock_count_adjustments(t, start, end),
-        "replenishment_status": logistics.replenishment_status(t, start, end),
-        "transfer_status": logistics.transfer_status(t, start, end),
+        "stock_shortages": lambda: inventory.stock_shortages(t, start, end),
+        "monthly_shortages": lambda: inventory.monthly_shortages(t, start, end),
+        "replenishment_create_errors": lambda: integration.replenishment_create_errors(t, start, end),
+        "replenishment_missing_transfer": lambda: integration.replenishment_missing_transfer(t, start, end),
+        "transfer_create_errors": lambda: integration.transfer_create_errors(t, start, end),
+        "replenishment_posting_errors": lambda: integration.replenishment_posting_errors(t, start, end),
+        "transfer_posting_errors": lambda: integration.transfer_posting_errors(t, start, end),
+        "unposted_sales": lambda: posting.unposted_sales(t, start, end),
+        "delivery_delays": lambda: logistics.delivery_delays(t, start, end),
+        "unposted_returns": lambda: posting.unposted_returns(t, start, end),
+        "stock_count_adjustments": lambda: inventory.stock_count_adjustments(t, start, end),
+        "replenishment_status": lambda: logistics.replenishment_status(t, start, end),
+        "transfer_status": lambda: logistics.transfer_status(t, start, end),
     }
 
 
 def exception_counts(t: Mapping[str, DataFrame], start, end) -> DataFrame:
-    """Number of rows each reconciliation report returns for the range; 0 when empty."""
+    """Number of rows each reconciliation report returns for the range; 0 when empty.
+
+    The reports are built and counted concurrently, each as its own Spark job.
+    """
     return count_exceptions(exception_reports(t, start, end))
 
 

@@ -38,6 +38,8 @@ def build_session(
     # Python call sites are captured for every Column function to enrich error messages;
     # each capture costs JVM round trips while a report's plan is built.
     conf["spark.python.sql.dataFrameDebugging.enabled"] = "false"
+    # Checkpoint files of a run (row numbering) are removed once nothing refers to them.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
