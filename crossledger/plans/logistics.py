@@ -190,6 +190,11 @@ def transfer_status(
     shipments = posted.where(code_is("doc_kind", "shipment") & F.col("ext_doc_no").isNotNull()).select(
         F.col("ext_doc_no").alias("shipment_ext_doc_no"), F.col("ext_doc_no_2").alias("shipment_ext_doc_no_2")
     )
+    # Only shipments some selected load refers to can reach the report: reduce to them
+    # before pairing shipments with receipts, so a busy external number that no load in the
+    # range carries never multiplies.
+    wanted = loads.selectExpr("host_header_no AS _wanted").where("_wanted IS NOT NULL").distinct()
+    shipments = join_on_keys(shipments, wanted, ["shipment_ext_doc_no"], ["_wanted"], "left_semi")
     receipts = posted.where(code_is("doc_kind", "receipt")).select(F.col("ext_doc_no").alias("_receipt_ext"))
     pairs = join_on_keys(shipments, receipts, [fold_sql("shipment_ext_doc_no")], [fold_sql("_receipt_ext")], "left")
     rows = join_on_keys(rows, pairs, ["host_header_no"], ["shipment_ext_doc_no"], "left")
