@@ -55,6 +55,15 @@ def join_on_keys(
     return joined.drop(*drop)
 
 
+def scan_by_keys(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Distinct values of ``on`` in ``table`` that also appear in ``keys``.
+
+    The key list travels by semi-join on the executors; it is never collected into an
+    IN-list or batched through the driver.
+    """
+    return table.select(on).join(keys.select(on).distinct(), on, "left_semi").distinct()
+
+
 def join_header_detail(header: DataFrame, detail: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join of a document header to its detail rows."""
     return header.join(detail, on, "inner")

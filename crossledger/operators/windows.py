@@ -16,7 +16,8 @@ ColumnSpec = str | Column
 
 
 def _c(c: ColumnSpec) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    """A column given as SQL text (a name or an expression) or as a Column."""
+    return F.expr(c) if isinstance(c, str) else c
 
 
 def running_sum(
@@ -69,6 +70,40 @@ def running_sum(
     )
 
 
+def running_unreserved(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[ColumnSpec],
+    quantity: str = "transfer_qty",
+    reserved: str = "reserved_qty",
+    out: str = "unreserved_qty",
+) -> DataFrame:
+    """Line quantity minus the running absolute reservation (NULL as 0) of the line."""
+    from crossledger.functions.quantities import net_quantity_sql
+
+    rows = running_sum(df, f"abs(coalesce({reserved}, 0))", partition_by, order_by, "_reserved_run")
+    return rows.selectExpr("*", f"{net_quantity_sql(quantity, '_reserved_run')} AS {out}").drop("_reserved_run")
+
+
+def running_available(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[ColumnSpec],
+    chunk_by: Sequence[str] = (),
+    totals_from: DataFrame | None = None,
+    stock: str = "initial_stock",
+    reserved: str = "reserved_qty",
+    out: str = "available_qty",
+) -> DataFrame:
+    """Opening stock plus the running signed reservation (NULL as 0), in posting order."""
+    from crossledger.functions.quantities import QTY_SQL
+
+    rows = running_sum(
+        df, f"coalesce({reserved}, 0)", partition_by, order_by, "_signed_run", chunk_by, totals_from
+    )
+    return rows.selectExpr("*", f"CAST({stock} + _signed_run AS {QTY_SQL}) AS {out}").drop("_signed_run")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[ColumnSpec], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key in ``order`` (which must end in a unique tie-breaker).
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossledger.functions.quantities import all_posted
 from crossledger.functions.rules import decode_code, label_status
 from crossledger.functions.text import (
     code_is,
@@ -257,7 +258,7 @@ def transfer_posting_errors(
         "ship_error_msg", "receipt_error_msg", "transfer_no", "status", "ext_doc_no", "from_code",
         "to_code", "posting_date", "to_no", "host_header_no", "load_status", "unload_closed_at",
         "created_at", "is_posted_shipment", "is_posted_receipt",
-        (F.col("is_posted_shipment") & F.col("is_posted_receipt")).alias("is_fully_posted"),
+        all_posted("is_posted_shipment", "is_posted_receipt").alias("is_fully_posted"),
     ).distinct()
 
 

@@ -17,7 +17,7 @@ from crossledger.functions.documents import return_document_no, sales_document_n
 from crossledger.functions.text import code_in, code_is
 from crossledger.functions.time import check_range, format_timestamp, lookback_start, to_date
 from crossledger.operators.filters import date_range_condition
-from crossledger.operators.joins import error_rows, find_unposted, flag_exists, join_on_keys
+from crossledger.operators.joins import error_rows, find_unposted, flag_exists, join_on_keys, scan_by_keys
 
 LOG_ITEM_JOURNAL = "ws_ItemJournal"
 # Return types whose posting the returns reports follow.
@@ -68,7 +68,7 @@ def ledger_document_lookup(t: Mapping[str, DataFrame]) -> DataFrame:
         .where(F.col("document_no").isNotNull())
         .distinct()
     )
-    return derived.join(sale_entries(t).distinct(), "document_no", "left_semi")
+    return scan_by_keys(sale_entries(t), derived, "document_no")
 
 
 def _sales_lines(t: Mapping[str, DataFrame], start=None, end=None) -> DataFrame:

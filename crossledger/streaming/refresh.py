@@ -9,7 +9,7 @@ write is keyed so that replaying a batch gives the same stored result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,33 +53,48 @@ def _run(query_builder, checkpoint: str, available_now: bool):
     return query
 
 
-def refresh_replenishment_status(
-    t: Mapping[str, DataFrame],
+def refresh_on_arrival(
+    spark: SparkSession,
     log_path: str,
-    start,
-    end,
+    build: Callable[[], DataFrame],
     snapshot_path: str,
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Rebuild the stored replenishment status whenever new integration-log rows arrive.
+    """Rebuild a stored report whenever new integration-log rows arrive.
 
-    Each non-empty micro-batch recomputes the report over the current tables and replaces
-    the stored snapshot whole; the rebuild does not depend on the batch, so arrival order,
-    late rows and replays change nothing.
+    Each non-empty micro-batch recomputes ``build()`` over the current tables and replaces
+    the stored snapshot whole. The rebuild does not depend on the batch, so arrival order,
+    late rows and replays change nothing; stream progress in ``checkpoint`` makes a restart
+    resume after the last committed batch.
     """
-    start, end = check_range(start, end)
-    spark = t["replen_order"].sparkSession
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        replenishment_status(t, start, end).write.mode("overwrite").parquet(snapshot_path)
+        build().write.mode("overwrite").parquet(snapshot_path)
 
     stream = log_stream(spark, log_path).select("log_id")
     return _run(stream.writeStream.foreachBatch(rebuild), checkpoint, available_now)
 
 
+def refresh_replenishment_status(
+    t: Mapping[str, DataFrame],
+    log_path: str,
+    start,
+    end,
+    snapshot_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+):
+    """Keep the stored replenishment status for (start, end) current as log rows arrive."""
+    start, end = check_range(start, end)
+    spark = t["replen_order"].sparkSession
+    return refresh_on_arrival(
+        spark, log_path, lambda: replenishment_status(t, start, end), snapshot_path, checkpoint, available_now
+    )
+
+
 UNPOSTED_SALES_COLUMNS = [
     "sales_id", "log_msg", "sales_no", "sales_type", "sold_at", "log_status", "document_no", "posting_status",
 ]
