@@ -46,22 +46,34 @@ def exception_counts(t: Mapping[str, DataFrame], start, end) -> DataFrame:
 
 
 def exceptions_by_counter(t: Mapping[str, DataFrame], start, end) -> DataFrame:
-    """Exception rows per retail counter and report, for the reports that name a counter."""
+    """Exception rows per retail counter and report, for the reports that name a counter.
+
+    The six per-counter aggregates are built concurrently (plan construction only) and
+    unioned into one lazy plan.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     start, end = check_range(start, end)
     by_counter = {
-        "replenishment_create_errors": (integration.replenishment_create_errors(t, start, end), "ship_to_counter"),
-        "transfer_create_errors": (integration.transfer_create_errors(t, start, end), "from_counter"),
-        "replenishment_posting_errors": (integration.replenishment_posting_errors(t, start, end), "counter_code"),
-        "delivery_delays": (logistics.delivery_delays(t, start, end), "counter_code"),
-        "stock_count_adjustments": (inventory.stock_count_adjustments(t, start, end), "counter_code"),
-        "replenishment_status": (logistics.replenishment_status(t, start, end), "counter_code"),
+        "replenishment_create_errors": (integration.replenishment_create_errors, "ship_to_counter"),
+        "transfer_create_errors": (integration.transfer_create_errors, "from_counter"),
+        "replenishment_posting_errors": (integration.replenishment_posting_errors, "counter_code"),
+        "delivery_delays": (logistics.delivery_delays, "counter_code"),
+        "stock_count_adjustments": (inventory.stock_count_adjustments, "counter_code"),
+        "replenishment_status": (logistics.replenishment_status, "counter_code"),
     }
-    parts = [
-        df.groupBy(F.col(column).alias("counter_code"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("report"), "counter_code", "row_count")
-        for name, (df, column) in by_counter.items()
-    ]
+
+    def per_counter(name: str) -> DataFrame:
+        report, column = by_counter[name]
+        return (
+            report(t, start, end)
+            .groupBy(F.col(column).alias("counter_code"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .selectExpr(f"'{name}' AS report", "counter_code", "row_count")
+        )
+
+    with ThreadPoolExecutor(max_workers=len(by_counter)) as pool:
+        parts = list(pool.map(per_counter, by_counter))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -127,3 +127,16 @@ def test_published_report_round_trips(spark, data_dir, scratch):
     path = sink_report(report, scratch, "load_durations", "2025-01-01_2025-12-31", partition_by=["unload_status"])
     back = spark.read.parquet(path).select(*report.columns)
     assert rows_of(back) == rows_of(report)
+
+
+def test_command_line_exports_a_report(spark, data_dir, scratch):
+    from crossledger import jobs
+
+    tables_dir = str(data_dir / "sf0.001")
+    jobs.main(["delivery_delays", "--tables", tables_dir, "--out", scratch, "--start", "2025-01-01",
+               "--end", "2025-12-31"])
+    exported = spark.read.parquet(f"{scratch}/delivery_delays/2025-01-01_2025-12-31")
+    expected = jobs.delivery_delays(spark, tables_dir, start="2025-01-01", end="2025-12-31")
+    assert rows_of(exported.select(*expected.columns)) == rows_of(expected)
+    jobs.main(["load_durations", "--tables", tables_dir, "--out", scratch, "--format", "csv"])
+    assert glob.glob(f"{scratch}/load_durations/*/part-*.csv")
