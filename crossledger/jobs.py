@@ -214,7 +214,7 @@ def replenishment_status_refresh(spark: SparkSession, tables_dir: str) -> DataFr
     refresh.refresh_replenishment_status(
         tables(spark, tables_dir), _log_path(tables_dir), START, END, f"{base}/snapshot", f"{base}/checkpoint"
     )
-    return spark.read.parquet(f"{base}/snapshot")
+    return refresh.read_refreshed(spark, f"{base}/snapshot")
 
 
 def unposted_sales_on_log_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:

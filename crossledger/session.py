@@ -7,14 +7,13 @@ import posixpath
 from pyspark.sql import SparkSession
 
 # Settings every report relies on: UTC session time (timestamps carry no zone), adaptive
-# execution for runtime join selection, partition coalescing and skew splitting, and
-# dynamic partition overwrite for stored snapshots.
+# execution for runtime join selection, partition coalescing and skew splitting, and ANSI
+# mode so that overflows and bad casts fail instead of turning into NULL.
 REPORT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
 }
 

@@ -1,14 +1,16 @@
 """Exporting reports and serving them from stored snapshots.
 
-Reports are published as files under a shared root. A snapshot keeps one stored result per
-parameter set in a Parquet table partitioned by the parameters; rebuilding a parameter set
-overwrites only its own partition (dynamic partition overwrite), so concurrent parameter
-sets never disturb each other and a failed write leaves the other sets intact.
+Reports are published as files under a shared root. Nothing here deletes or overwrites
+existing files: an export refuses a target that exists, and a stored snapshot is a Parquet
+table to which every build is appended as a new version (partitioned by parameter set and
+build). Readers take the newest complete build of a parameter set, so a failed or repeated
+build never damages the stored result and other parameter sets are never touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +33,13 @@ CSV_OPTIONS = {
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a report as UTF-8 CSV with a header.
+    """Write a report as UTF-8 CSV with a header; the target must not exist yet.
 
     ``single_file`` funnels the rows through one task and should only be used for
     reports known to be small; by default every task writes its own part file.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def report_stamp(start=None, end=None, run_at: dt.datetime | None = None) -> str:
@@ -57,10 +59,11 @@ def sink_report(
 ) -> str:
     """Publish a report under ``root/name/stamp`` and return that path.
 
-    Rewriting the same stamp replaces it, so a re-run after a failure is safe.
+    An existing report under the same stamp is never replaced: the write fails instead, and
+    a re-run publishes under a new stamp.
     """
     path = f"{root.rstrip('/')}/{name}/{stamp}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -73,6 +76,7 @@ def sink_report(
 PARAM_PREFIX = "param_"
 BUILT_AT = "_built_at"
 ROW_KIND = "_row_kind"
+BUILD_ID = "_build_id"
 
 
 def _param_columns(params: Mapping[str, object]) -> dict[str, str]:
@@ -80,53 +84,72 @@ def _param_columns(params: Mapping[str, object]) -> dict[str, str]:
     return {f"{PARAM_PREFIX}{k}": "none" if v is None else str(v) for k, v in params.items()}
 
 
+def new_build_id(built_at: dt.datetime, prefix: str = "") -> str:
+    """A build name that sorts by build time and is unique across attempts."""
+    return f"{prefix}{built_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(
-    df: DataFrame, path: str, params: Mapping[str, object], built_at: dt.datetime
-) -> None:
-    """Store ``df`` as the snapshot of one parameter set, replacing only that set.
+    df: DataFrame, path: str, params: Mapping[str, object], built_at: dt.datetime, build_id: str | None = None
+) -> str:
+    """Append ``df`` as a new build of the snapshot of one parameter set; return its build id.
 
-    A marker row (all report columns NULL) is stored with the rows. It records the build
-    time and makes sure an empty result still replaces an older, non-empty one.
+    A marker row (all report columns NULL) is stored with the rows: it records the build
+    time and marks the build complete, so an empty result is still a build of its own.
     """
     spark = df.sparkSession
+    build_id = build_id or new_build_id(built_at)
     meta = {c: F.lit(v) for c, v in _param_columns(params).items()}
+    meta[BUILD_ID] = F.lit(build_id)
     built = F.lit(built_at.replace(tzinfo=None)).cast("timestamp_ntz")
     rows = df.select(*df.columns, F.lit("row").alias(ROW_KIND), built.alias(BUILT_AT), *[v.alias(k) for k, v in meta.items()])
     marker = spark.range(1).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
         F.lit("build").alias(ROW_KIND), built.alias(BUILT_AT), *[v.alias(k) for k, v in meta.items()],
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.unionByName(marker).write.mode("overwrite").partitionBy(*meta).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.unionByName(marker).write.mode("append").partitionBy(*meta).parquet(path)
+    return build_id
 
 
-def read_snapshot(spark: SparkSession, path: str, params: Mapping[str, object]):
-    """The stored rows and build time of one parameter set, or ``(None, None)`` if absent."""
+def read_text_partitions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a partitioned table keeping partition values as text; None if absent."""
     inference = "spark.sql.sources.partitionColumnTypeInference.enabled"
     previous = spark.conf.get(inference)
     spark.conf.set(inference, "false")
     try:
-        table = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
-        return None, None
+        return None
     finally:
         spark.conf.set(inference, previous)
+
+
+def read_snapshot(spark: SparkSession, path: str, params: Mapping[str, object]):
+    """Rows and build time of the newest complete build of one parameter set.
+
+    Returns ``(None, None)`` when the parameter set has no build yet.
+    """
+    table = read_text_partitions(spark, path)
+    if table is None:
+        return None, None
     cond = F.lit(True)
     for column, value in _param_columns(params).items():
         if column not in table.columns:
             return None, None
-        cond = cond & (F.col(column).cast("string") == F.lit(value))
+        cond = cond & (F.col(column) == F.lit(value))
     selected = table.where(cond)
-    marker = selected.where(F.col(ROW_KIND) == "build").agg(F.max(BUILT_AT).alias("b")).first()
-    if marker is None or marker["b"] is None:
+    latest = (
+        selected.where(F.col(ROW_KIND) == "build")
+        .agg(F.max(F.struct(BUILT_AT, BUILD_ID)).alias("b"))
+        .first()["b"]
+    )
+    if latest is None:
         return None, None
-    rows = selected.where(F.col(ROW_KIND) == "row")
-    report_columns = [c for c in table.columns if c not in (ROW_KIND, BUILT_AT) and not c.startswith(PARAM_PREFIX)]
-    return rows.select(*report_columns), marker["b"]
+    rows = selected.where((F.col(ROW_KIND) == "row") & (F.col(BUILD_ID) == F.lit(latest[BUILD_ID])))
+    report_columns = [
+        c for c in table.columns if c not in (ROW_KIND, BUILT_AT, BUILD_ID) and not c.startswith(PARAM_PREFIX)
+    ]
+    return rows.select(*report_columns), latest[BUILT_AT]
 
 
 def report_snapshot(
@@ -141,8 +164,9 @@ def report_snapshot(
     """Serve a report from its stored snapshot, rebuilding it when stale or on demand.
 
     If a snapshot for ``params`` exists, is younger than ``ttl_seconds`` and ``refresh``
-    is false, its stored rows are returned unchanged. Otherwise ``build()`` is stored for
-    ``params`` (replacing only that parameter set) and the stored rows are returned.
+    is false, its stored rows are returned unchanged. Otherwise ``build()`` is stored as a
+    new build for ``params`` (other parameter sets are untouched) and its stored rows are
+    returned.
     """
     now = (now or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
     if not refresh:

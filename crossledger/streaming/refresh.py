@@ -2,12 +2,14 @@
 
 Both jobs read the integration log as a file stream (new Parquet files in its folder are
 new rows) and act once per micro-batch through ``foreachBatch``. Stream progress lives in
-a checkpoint folder, so a restarted job resumes after the last committed batch; every
-write is keyed so that replaying a batch gives the same stored result.
+a checkpoint folder, so a restarted job resumes after the last committed batch. Stored
+results are only ever appended to, as new versions; readers take the newest complete
+version, so replaying a batch gives the same stored result and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable, Mapping
 
@@ -24,6 +26,7 @@ from crossledger.plans.logistics import replenishment_status
 from crossledger.plans.posting import LOG_ITEM_JOURNAL, NOT_POSTED, sale_entries
 from crossledger.schemas import SCHEMAS
 from crossledger.session import checkpoint_root
+from crossledger.sources.sinks import read_text_partitions, new_build_id, read_snapshot, write_snapshot
 
 # Number of hash buckets the stored unposted-sales result is split into; a micro-batch
 # rewrites only the buckets of the orders it touches.
@@ -63,21 +66,29 @@ def refresh_on_arrival(
 ):
     """Rebuild a stored report whenever new integration-log rows arrive.
 
-    Each non-empty micro-batch recomputes ``build()`` over the current tables and replaces
-    the stored snapshot whole. The rebuild does not depend on the batch, so arrival order,
-    late rows and replays change nothing; stream progress in ``checkpoint`` makes a restart
-    resume after the last committed batch.
+    Each non-empty micro-batch recomputes ``build()`` over the current tables and stores
+    it as the newest build of the snapshot (``read_refreshed`` returns it whole). The
+    rebuild does not depend on the batch, so arrival order, late rows and replays change
+    nothing; stream progress in ``checkpoint`` makes a restart resume after the last
+    committed batch.
     """
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        build().write.mode("overwrite").parquet(snapshot_path)
+        built_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        write_snapshot(build(), snapshot_path, {}, built_at, new_build_id(built_at, f"{batch_id:012d}-"))
 
     stream = log_stream(spark, log_path).select("log_id")
     return _run(stream.writeStream.foreachBatch(rebuild), checkpoint, available_now)
 
 
+def read_refreshed(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
+    """The newest build stored by ``refresh_on_arrival`` (None before the first one)."""
+    rows, _ = read_snapshot(spark, snapshot_path, {})
+    return rows
+
+
 def refresh_replenishment_status(
     t: Mapping[str, DataFrame],
     log_path: str,
@@ -100,17 +111,6 @@ UNPOSTED_SALES_COLUMNS = [
 ]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def _bucket(c: str):
     return F.pmod(F.xxhash64(F.col(c)), F.lit(RESULT_BUCKETS)).cast("int")
 
@@ -127,11 +127,12 @@ def maintain_unposted_sales(
     """Keep the stored unposted-sales result current as item-journal errors stream in.
 
     Per micro-batch: the batch's failing lines are reduced to one candidate per order
-    (lowest line, then lowest log id) and stored under the batch id (a replay overwrites
-    its own partition). The orders the batch touched are then re-derived from all their
-    stored candidates, so a late row that names a lower line replaces the stored one.
-    Only the hash buckets of touched orders are rewritten; a marker row per bucket makes
-    a bucket that became empty replace its old rows too.
+    (lowest line, then lowest log id) and appended under the batch id; a replayed batch
+    appends the same candidates again, which cannot change a minimum. The orders of the
+    hash buckets the batch touched are then re-derived from all their stored candidates,
+    so a late row that names a lower line replaces the stored one, and the touched buckets
+    are appended as a new version with a marker row each (an emptied bucket is a version
+    too). Only touched buckets are rebuilt.
     """
     start, end = check_range(start, end)
     spark = t["store_document"].sparkSession
@@ -150,7 +151,7 @@ def maintain_unposted_sales(
                 F.col("ref_detail_id").alias("line_id"), "log_id", "log_msg", "log_status"
             )).alias("first")
         ).select("doc_id", "first", _bucket("doc_id").alias("bucket"), F.lit(batch_id).alias("batch_id"))
-        _overwrite_partitions(reduced, candidates_path, ["batch_id", "bucket"])
+        reduced.write.mode("append").partitionBy("batch_id", "bucket").parquet(candidates_path)
         try:
             candidates = spark.read.parquet(candidates_path)
         except AnalysisException:
@@ -160,6 +161,7 @@ def maintain_unposted_sales(
         best = stored.groupBy("bucket", "doc_id").agg(F.min("first").alias("first"))
         orders = docs.join(best, "doc_id").withColumn("document_no", sales_document_no("doc_no"))
         unposted = find_unposted(orders, sale_entries(t), "document_no", "document_no")
+        version = new_build_id(dt.datetime.now(dt.timezone.utc), f"{batch_id:012d}-")
         rows = unposted.select(
             F.col("doc_id").alias("sales_id"),
             F.col("first.log_msg").alias("log_msg"),
@@ -176,13 +178,26 @@ def maintain_unposted_sales(
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in UNPOSTED_SALES_COLUMNS],
             "bucket", F.lit("bucket").alias("_row_kind"),
         )
-        _overwrite_partitions(rows.unionByName(markers), result_path, ["bucket"])
+        out = rows.unionByName(markers).withColumn("version", F.lit(version))
+        out.write.mode("append").partitionBy("bucket", "version").parquet(result_path)
 
     stream = log_stream(spark, log_path)
     return _run(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def read_unposted_sales(spark: SparkSession, state_path: str) -> DataFrame:
-    """The stored unposted-sales result kept by ``maintain_unposted_sales``."""
-    stored = spark.read.parquet(f"{state_path}/result")
-    return stored.where(F.col("_row_kind") == "row").select(*UNPOSTED_SALES_COLUMNS)
+    """The stored unposted-sales result kept by ``maintain_unposted_sales``.
+
+    For each bucket, the rows of its newest version (one row per bucket and version marks
+    a version complete; at most ``RESULT_BUCKETS`` such rows take part in the choice).
+    """
+    stored = read_text_partitions(spark, f"{state_path}/result")
+    if stored is None:
+        raise FileNotFoundError(f"no stored unposted-sales result under {state_path}")
+    newest = (
+        stored.where(F.col("_row_kind") == "bucket")
+        .groupBy("bucket")
+        .agg(F.max("version").alias("version"))
+    )
+    current = stored.where(F.col("_row_kind") == "row").join(F.broadcast(newest), ["bucket", "version"], "left_semi")
+    return current.select(*UNPOSTED_SALES_COLUMNS)

@@ -106,7 +106,7 @@ def test_status_refresh_rebuilds_on_arrival(spark, data_dir, scratch):
     for upto in (1, 2, 2):
         _arrive(chunks, incoming, upto)
         refresh.refresh_replenishment_status(t, str(incoming), START, END, snapshot, checkpoint)
-    stored = spark.read.parquet(snapshot).collect()
+    stored = refresh.read_refreshed(spark, snapshot).collect()
     assert not diff_rows(stored, logistics.replenishment_status(t, START, END).collect())
 
 
