@@ -102,7 +102,9 @@ def write_snapshot(
     meta = {c: F.lit(v) for c, v in _param_columns(params).items()}
     meta[BUILD_ID] = F.lit(build_id)
     built = F.lit(built_at.replace(tzinfo=None)).cast("timestamp_ntz")
-    rows = df.select(*df.columns, F.lit("row").alias(ROW_KIND), built.alias(BUILT_AT), *[v.alias(k) for k, v in meta.items()])
+    rows = df.select(
+        *df.columns, F.lit("row").alias(ROW_KIND), built.alias(BUILT_AT), *[v.alias(k) for k, v in meta.items()]
+    )
     marker = spark.range(1).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
         F.lit("build").alias(ROW_KIND), built.alias(BUILT_AT), *[v.alias(k) for k, v in meta.items()],
