@@ -101,7 +101,8 @@ def write_snapshot(
     build_id = build_id or new_build_id(built_at)
     meta = {c: F.lit(v) for c, v in _param_columns(params).items()}
     meta[BUILD_ID] = F.lit(build_id)
-    built = F.lit(built_at.replace(tzinfo=None)).cast("timestamp_ntz")
+    # From text, so the stored build time does not depend on the session or process time zone.
+    built = F.lit(built_at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     rows = df.select(
         *df.columns, F.lit("row").alias(ROW_KIND), built.alias(BUILT_AT), *[v.alias(k) for k, v in meta.items()]
     )
