@@ -133,7 +133,7 @@ def read_snapshot(spark: SparkSession, path: str, params: Mapping[str, object]):
     Returns ``(None, None)`` when the parameter set has no build yet.
     """
     table = read_text_partitions(spark, path)
-    if table is None:
+    if table is None or not {ROW_KIND, BUILT_AT, BUILD_ID} <= set(table.columns):
         return None, None
     cond = F.lit(True)
     for column, value in _param_columns(params).items():

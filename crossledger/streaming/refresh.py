@@ -33,10 +33,16 @@ from crossledger.sources.sinks import read_text_partitions, new_build_id, read_s
 RESULT_BUCKETS = 64
 
 
+# Version of the layout of stored results and stream progress. Stream progress and the
+# results it produced belong together, so both live under one folder per layout version:
+# a new layout starts from scratch instead of misreading or resuming an older one.
+STORE_LAYOUT = "v2"
+
+
 def stream_location(spark: SparkSession, job: str, *identity: object) -> str:
     """A stable folder under the shared checkpoint root for one job and its inputs."""
     digest = hashlib.sha1("|".join(str(i) for i in identity).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/crossledger/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/crossledger/{STORE_LAYOUT}/{job}/{digest}"
 
 
 def log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,14 +79,26 @@ def refresh_on_arrival(
     committed batch.
     """
 
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+    def store(prefix: str) -> None:
         built_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        write_snapshot(build(), snapshot_path, {}, built_at, new_build_id(built_at, f"{batch_id:012d}-"))
+        write_snapshot(build(), snapshot_path, {}, built_at, new_build_id(built_at, prefix))
 
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            store(f"{batch_id:012d}-")
+
+    def bootstrap() -> None:
+        # Before the first arrival there is nothing to refresh: store the current report.
+        if read_snapshot(spark, snapshot_path, {})[0] is None:
+            store("initial-")
+
+    if not available_now:
+        bootstrap()
     stream = log_stream(spark, log_path).select("log_id")
-    return _run(stream.writeStream.foreachBatch(rebuild), checkpoint, available_now)
+    query = _run(stream.writeStream.foreachBatch(rebuild), checkpoint, available_now)
+    if available_now:
+        bootstrap()
+    return query
 
 
 def read_refreshed(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
@@ -109,6 +127,10 @@ def refresh_replenishment_status(
 UNPOSTED_SALES_COLUMNS = [
     "sales_id", "log_msg", "sales_no", "sales_type", "sold_at", "log_status", "document_no", "posting_status",
 ]
+UNPOSTED_SALES_SCHEMA = (
+    "sales_id bigint, log_msg string, sales_no string, sales_type string, sold_at string, log_status string, "
+    "document_no string, posting_status string"
+)
 
 
 def _bucket(c: str):
@@ -193,7 +215,8 @@ def read_unposted_sales(spark: SparkSession, state_path: str) -> DataFrame:
     """
     stored = read_text_partitions(spark, f"{state_path}/result")
     if stored is None:
-        raise FileNotFoundError(f"no stored unposted-sales result under {state_path}")
+        # Nothing stored yet: no failing sales order has arrived.
+        return spark.createDataFrame([], UNPOSTED_SALES_SCHEMA)
     newest = (
         stored.where(F.col("_row_kind") == "bucket")
         .groupBy("bucket")
