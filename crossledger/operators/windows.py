@@ -20,6 +20,20 @@ def _c(c: ColumnSpec) -> Column:
     return F.expr(c) if isinstance(c, str) else c
 
 
+_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def _all_text(*groups) -> bool:
+    return all(isinstance(x, str) for group in groups for x in group)
+
+
+def _over(partition_by: Sequence[str], order_by: Sequence[str] = (), frame: str = "") -> str:
+    spec = f"PARTITION BY {', '.join(partition_by)}"
+    if order_by:
+        spec += f" ORDER BY {', '.join(order_by)}"
+    return f"OVER ({spec} {frame})".replace(" )", ")")
+
+
 def running_sum(
     df: DataFrame,
     value: ColumnSpec,
@@ -31,6 +45,7 @@ def running_sum(
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per partition, in ``order_by`` order.
 
+    ``value`` and the order are SQL text (``"reservation_id ASC NULLS FIRST"``) or Columns.
     A window puts a whole partition in one task, so a hot key (one item at one location
     carrying a large share of the rows) would make one straggler. With ``chunk_by`` (a
     leading prefix of the order, such as the posting day) the partition is split into
@@ -45,6 +60,23 @@ def running_sum(
     that repartitioning: the chunk totals are then aggregated map-side from it instead of
     going through the row shuffle a second time.
     """
+    if not (isinstance(value, str) and _all_text(order_by)):
+        return _running_sum_columns(df, value, partition_by, order_by, out, chunk_by, totals_from)
+    if not chunk_by:
+        return df.selectExpr("*", f"sum({value}) {_over(partition_by, order_by, _FRAME)} AS {out}")
+    keys = [*partition_by, *chunk_by]
+    within = df.selectExpr("*", f"sum({value}) {_over(keys, order_by, _FRAME)} AS _rs_within")
+    source = df if totals_from is None else totals_from
+    totals = source.selectExpr(*keys, f"{value} AS _rs_value").groupBy(*keys).agg(F.expr("sum(_rs_value) AS _rs_chunk"))
+    offsets = totals.selectExpr(
+        *keys, f"sum(_rs_chunk) {_over(partition_by, chunk_by, _FRAME)} - _rs_chunk AS _rs_offset"
+    )
+    joined = within.join(offsets, list(keys), "inner")
+    return joined.selectExpr("*", f"_rs_offset + _rs_within AS {out}").drop("_rs_within", "_rs_offset")
+
+
+def _running_sum_columns(df, value, partition_by, order_by, out, chunk_by, totals_from) -> DataFrame:
+    """``running_sum`` for Column arguments, through the Window API."""
     value_col = _c(value)
     order = [_c(o) for o in order_by]
     if not chunk_by:
@@ -56,10 +88,8 @@ def running_sum(
     within = staged.withColumn("_rs_within", F.sum("_rs_value").over(w_rows))
     source = staged if totals_from is None else totals_from.withColumn("_rs_value", value_col)
     totals = source.groupBy(*keys).agg(F.sum("_rs_value").alias("_rs_chunk"))
-    w_chunks = (
-        Window.partitionBy(*partition_by)
-        .orderBy(*chunk_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_chunks = Window.partitionBy(*partition_by).orderBy(*chunk_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     offsets = totals.withColumn("_rs_offset", F.sum("_rs_chunk").over(w_chunks) - F.col("_rs_chunk")).drop(
         "_rs_chunk"
@@ -104,23 +134,29 @@ def running_available(
     return rows.selectExpr("*", f"CAST({stock} + _signed_run AS {QTY_SQL}) AS {out}").drop("_signed_run")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[ColumnSpec], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[ColumnSpec], order: Sequence[ColumnSpec]) -> DataFrame:
     """Keep the first row per key in ``order`` (which must end in a unique tie-breaker).
 
+    Keys and order are SQL text (``"modified_at DESC NULLS LAST"``) or Columns.
     ``row_number() = 1`` lets Spark insert a group limit before the shuffle, so each task
     forwards one row per key rather than all of them.
     """
-    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(*order)
+    if _all_text(keys, order):
+        ranked = df.selectExpr("*", f"row_number() {_over(keys, order)} AS _rn")
+        return ranked.where("_rn = 1").drop("_rn")
+    w = Window.partitionBy(*[_c(k) for k in keys]).orderBy(*[_c(o) for o in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_per_key(
-    df: DataFrame, keys: Sequence[ColumnSpec], ts: str, tie_breakers: Sequence[Column] = ()
+    df: DataFrame, keys: Sequence[ColumnSpec], ts: str, tie_breakers: Sequence[ColumnSpec] = ()
 ) -> DataFrame:
     """Most recent row per key by ``ts`` (NULL lowest), then the given tie-breakers."""
+    if _all_text(keys, tie_breakers):
+        return first_per_key(df, keys, [f"{ts} DESC NULLS LAST", *tie_breakers])
     return first_per_key(df, keys, [F.col(ts).desc_nulls_last(), *tie_breakers])
 
 
-def dedupe_ordered(df: DataFrame, keys: Sequence[ColumnSpec], order: Sequence[Column]) -> DataFrame:
+def dedupe_ordered(df: DataFrame, keys: Sequence[ColumnSpec], order: Sequence[ColumnSpec]) -> DataFrame:
     """Sort, then keep the first row per key; unlike ``dropDuplicates`` the kept row is fixed."""
     return first_per_key(df, keys, order)

@@ -88,8 +88,7 @@ def replenishment_create_errors(t: Mapping[str, DataFrame], start, end) -> DataF
     chosen = first_per_key(
         pairs,
         ["wms_order_key"],
-        [F.col("created_at").desc_nulls_last(), F.col("replen_id").desc(),
-         F.col("_last.log_id").desc(), F.col("entry_pos").asc()],
+        ["created_at DESC NULLS LAST", "replen_id DESC", "_last.log_id DESC", "entry_pos ASC"],
     )
     return chosen.select(
         F.col("_last.log_msg").alias("error_msg"),

@@ -99,7 +99,7 @@ def latest_replenishment_version(t: Mapping[str, DataFrame]) -> DataFrame:
     chosen = first_per_key(
         entries,
         ["replen_no", "wms_order_key"],
-        [F.col("modified_at").desc_nulls_last(), F.col("replen_id").desc(), F.col("entry_pos").asc()],
+        ["modified_at DESC NULLS LAST", "replen_id DESC", "entry_pos ASC"],
     )
     return chosen.select(
         "replen_no", "wms_order_key", "replen_id", "modified_at", "created_at", "counter_code",
@@ -129,7 +129,7 @@ def replenishment_status(
     latest = first_per_key(
         entries,
         ["replen_no", "wms_order_key"],
-        [F.col("modified_at").desc_nulls_last(), F.col("replen_id").desc(), F.col("entry_pos").asc()],
+        ["modified_at DESC NULLS LAST", "replen_id DESC", "entry_pos ASC"],
     ).select("replen_no", "counter_code", "created_at", "wms_order_key", "wms_status")
     trucks = t["truck_load"].where(F.col("to_no").startswith(WMS_KEY_PREFIX)).select(
         F.col("to_no").alias("_truck_to_no"), "load_status", "unload_closed_at"
