@@ -13,10 +13,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.functions.quantities import all_posted
+from crossledger.functions.quantities import all_posted_sql
 from crossledger.functions.rules import decode_code, label_status
 from crossledger.functions.text import (
     code_is,
+    code_is_sql,
     fold,
     fold_sql,
     has_text_sql,
@@ -56,15 +57,13 @@ def replenishment_entries(t: Mapping[str, DataFrame], start=None, end=None) -> D
     ``entry_pos`` is the entry's position in the header's list.
     """
     headers = t["replen_order"].where(date_range_condition("created_at", start, end))
-    return headers.select(
+    return headers.selectExpr(
         "replen_id", "replen_no", "counter_code", "replen_status", "created_at", "modified_at",
-        F.posexplode("details").alias("entry_pos", "d"),
-    ).select(
-        "*",
-        F.col("d.wms_order_key").alias("wms_order_key"),
-        F.col("d.wms_status").alias("wms_status"),
-        F.col("d.erp_transfer_no").alias("erp_transfer_no"),
-    ).drop("d")
+        "posexplode(details) AS (entry_pos, d)",
+    ).selectExpr(
+        "replen_id", "replen_no", "counter_code", "replen_status", "created_at", "modified_at", "entry_pos",
+        "d.wms_order_key AS wms_order_key", "d.wms_status AS wms_status", "d.erp_transfer_no AS erp_transfer_no",
+    )
 
 
 def replenishment_create_errors(t: Mapping[str, DataFrame], start, end) -> DataFrame:
@@ -192,32 +191,28 @@ def _transfer_posting_error_loads(t: Mapping[str, DataFrame], start, end) -> Dat
     so a row matching both counts once (no nested-loop join).
     """
     loads = t["truck_load"].where(
-        code_is("source_from", "TO")
-        & F.col("unload_closed_at").isNotNull()
-        & date_range_condition("created_at", start, end)
-    )
+        f"{code_is_sql('source_from', 'TO')} AND unload_closed_at IS NOT NULL"
+    ).where(date_range_condition("created_at", start, end))
     errors = error_rows(t["integration_log"], [LOG_POST_SHIP, LOG_POST_RECEIPT_TRANSFER])
     pairs = join_any_key(
         loads, errors,
         [(fold_sql("to_no"), fold_sql("wms_order_key")), ("truck_load_id", "ref_header_id")],
         "truck_load_id", "log_id",
-    ).select("truck_load_id", "log_id")
-    messages = pairs.join(errors.select("log_id", "log_type", "log_msg"), "log_id").select(
+    ).selectExpr("truck_load_id", "log_id")
+    messages = pairs.join(errors.selectExpr("log_id", "log_type", "log_msg"), "log_id").selectExpr(
         "truck_load_id",
-        F.when(code_is("log_type", LOG_POST_SHIP), F.lit("ship")).otherwise(F.lit("receipt")).alias("_role"),
+        f"CASE WHEN {code_is_sql('log_type', LOG_POST_SHIP)} THEN 'ship' ELSE 'receipt' END AS _role",
         "log_msg",
     ).distinct()
-    ship = messages.where(F.col("_role") == "ship").select(
-        F.col("truck_load_id").alias("_ship_id"), F.col("log_msg").alias("ship_error_msg"),
-        F.lit(True).alias("_has_ship"),
+    ship = messages.where("_role = 'ship'").selectExpr(
+        "truck_load_id AS _ship_id", "log_msg AS ship_error_msg", "true AS _has_ship"
     )
-    receipt = messages.where(F.col("_role") == "receipt").select(
-        F.col("truck_load_id").alias("_receipt_id"), F.col("log_msg").alias("receipt_error_msg"),
-        F.lit(True).alias("_has_receipt"),
+    receipt = messages.where("_role = 'receipt'").selectExpr(
+        "truck_load_id AS _receipt_id", "log_msg AS receipt_error_msg", "true AS _has_receipt"
     )
-    out = loads.join(ship, F.col("truck_load_id") == F.col("_ship_id"), "left")
-    out = out.join(receipt, F.col("truck_load_id") == F.col("_receipt_id"), "left")
-    return out.where(F.coalesce("_has_ship", "_has_receipt", F.lit(False))).select(
+    out = loads.join(ship, F.expr("truck_load_id = _ship_id"), "left")
+    out = out.join(receipt, F.expr("truck_load_id = _receipt_id"), "left")
+    return out.where("coalesce(_has_ship, _has_receipt, false)").selectExpr(
         "ship_error_msg", "receipt_error_msg", "to_no", "host_header_no", "load_status",
         "unload_closed_at", "created_at",
     )
@@ -233,16 +228,19 @@ def transfer_posting_errors(
     ``match_nulls`` a missing number matches a missing number, in the join and the flags.
     """
     start, end = check_range(start, end)
-    transfers = t["transfer_doc"].where(
-        F.col("status").isin(list(TRANSFER_STATUS)) & date_range_condition("posting_date", start, end)
+    statuses = ", ".join(str(code) for code in TRANSFER_STATUS)
+    transfers = t["transfer_doc"].where(f"status IN ({statuses})").where(
+        date_range_condition("posting_date", start, end)
     ).select(
         "transfer_no",
         decode_code("status", TRANSFER_STATUS).alias("status"),
         normalize_key("ext_doc_no", "upper").alias("ext_doc_no"),
         "from_code", "to_code", "posting_date",
     )
-    loads = _transfer_posting_error_loads(t, start, end).withColumn(
-        "host_header_no", normalize_key("host_header_no", "upper")
+    loads = _transfer_posting_error_loads(t, start, end).selectExpr(
+        "ship_error_msg", "receipt_error_msg", "to_no",
+        f"{normalize_key_sql('host_header_no', 'upper')} AS host_header_no",
+        "load_status", "unload_closed_at", "created_at",
     )
     joined = join_on_keys(transfers, loads, ["ext_doc_no"], ["host_header_no"], "inner", match_nulls)
     posted = t["posted_transfer"].where(date_range_condition("posting_date", start, end))
@@ -253,11 +251,11 @@ def transfer_posting_errors(
     joined = flag_exists(
         joined, posted.where(code_is("doc_kind", "receipt")), "ext_doc_no", key, "is_posted_receipt", match_nulls
     )
-    return joined.select(
+    return joined.selectExpr(
         "ship_error_msg", "receipt_error_msg", "transfer_no", "status", "ext_doc_no", "from_code",
         "to_code", "posting_date", "to_no", "host_header_no", "load_status", "unload_closed_at",
         "created_at", "is_posted_shipment", "is_posted_receipt",
-        all_posted("is_posted_shipment", "is_posted_receipt").alias("is_fully_posted"),
+        f"{all_posted_sql('is_posted_shipment', 'is_posted_receipt')} AS is_fully_posted",
     ).distinct()
 
 
