@@ -13,9 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.functions.documents import return_document_no, sales_document_no, store_document_no
+from crossledger.functions.documents import (
+    return_document_no,
+    sales_document_no,
+    sales_document_no_sql,
+    store_document_no,
+)
 from crossledger.functions.text import code_in, code_is
-from crossledger.functions.time import check_range, format_timestamp, lookback_start, to_date
+from crossledger.functions.time import check_range, lookback_start, to_date
 from crossledger.operators.filters import date_range_condition
 from crossledger.operators.joins import error_rows, find_unposted, flag_exists, join_on_keys, scan_by_keys
 
@@ -30,8 +35,8 @@ def sale_entries(t: Mapping[str, DataFrame]) -> DataFrame:
     """Document numbers of the ledger's sale entries (one row per entry, NULLs dropped)."""
     return (
         t["item_ledger"]
-        .where((F.col("entry_type") == SALE_ENTRY_TYPE) & F.col("document_no").isNotNull())
-        .select("document_no")
+        .where(f"entry_type = {SALE_ENTRY_TYPE} AND document_no IS NOT NULL")
+        .selectExpr("document_no")
     )
 
 
@@ -73,16 +78,16 @@ def ledger_document_lookup(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def _sales_lines(t: Mapping[str, DataFrame], start=None, end=None) -> DataFrame:
     docs = t["store_document"].where(code_is("doc_kind", "SO") & date_range_condition("doc_at", start, end))
-    return docs.select("doc_id", F.explode("lines").alias("l")).select("doc_id", F.col("l.line_id").alias("line_id"))
+    return docs.selectExpr("doc_id", "explode(lines) AS l").selectExpr("doc_id", "l.line_id AS line_id")
 
 
 def _failing_errors(lines: DataFrame, log: DataFrame, types: Sequence[str] | None) -> DataFrame:
     """Error rows of the given types pointing at one of ``lines`` (each log row once)."""
-    errors = error_rows(log, types).where(F.col("ref_header_id").isNotNull() & F.col("ref_detail_id").isNotNull())
+    errors = error_rows(log, types).where("ref_header_id IS NOT NULL AND ref_detail_id IS NOT NULL")
     return join_on_keys(
-        errors, lines.select("doc_id", "line_id"),
+        errors, lines.selectExpr("doc_id", "line_id"),
         ["ref_header_id", "ref_detail_id"], ["doc_id", "line_id"], "left_semi",
-    ).withColumnsRenamed({"ref_header_id": "doc_id", "ref_detail_id": "line_id"})
+    ).selectExpr("log_id", "log_type", "log_status", "log_msg", "ref_header_id AS doc_id", "ref_detail_id AS line_id")
 
 
 def _first_failure(errors: DataFrame) -> DataFrame:
@@ -91,15 +96,15 @@ def _first_failure(errors: DataFrame) -> DataFrame:
     Reduced per line first, then per document; both steps aggregate map-side.
     """
     per_line = errors.groupBy("doc_id", "line_id").agg(
-        F.min(F.struct("log_id", "log_msg", "log_status")).alias("_first"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.struct("log_id", "log_msg")).alias("_lowest_log"),
+        F.expr("min(struct(log_id, log_msg, log_status)) AS _first"),
+        F.expr("count(1) AS _rows"),
+        F.expr("min(struct(log_id, log_msg)) AS _lowest_log"),
     )
     return per_line.groupBy("doc_id").agg(
-        F.min(F.struct("line_id", "_first")).alias("_line"),
-        F.count(F.lit(1)).alias("failing_lines"),
-        F.sum("_rows").alias("error_rows"),
-        F.min("_lowest_log").alias("_lowest_log"),
+        F.expr("min(struct(line_id, _first)) AS _line"),
+        F.expr("count(1) AS failing_lines"),
+        F.expr("sum(_rows) AS error_rows"),
+        F.expr("min(_lowest_log) AS _lowest_log"),
     )
 
 
@@ -136,17 +141,12 @@ def unposted_sales(t: Mapping[str, DataFrame], start=None, end=None) -> DataFram
     docs = t["store_document"].where(code_is("doc_kind", "SO") & date_range_condition("doc_at", start, end))
     errors = _failing_errors(_sales_lines(t, start, end), t["integration_log"], [LOG_ITEM_JOURNAL])
     first = _first_failure(errors).select("doc_id", "_line")
-    orders = docs.join(first, "doc_id").withColumn("document_no", sales_document_no("doc_no"))
+    orders = docs.join(first, "doc_id").selectExpr("*", f"{sales_document_no_sql('doc_no')} AS document_no")
     unposted = find_unposted(orders, sale_entries(t), "document_no", "document_no")
-    return unposted.select(
-        F.col("doc_id").alias("sales_id"),
-        F.col("_line._first.log_msg").alias("log_msg"),
-        F.col("doc_no").alias("sales_no"),
-        "sales_type",
-        format_timestamp("doc_at").alias("sold_at"),
-        F.col("_line._first.log_status").alias("log_status"),
-        "document_no",
-        F.lit(NOT_POSTED).alias("posting_status"),
+    return unposted.selectExpr(
+        "doc_id AS sales_id", "_line._first.log_msg AS log_msg", "doc_no AS sales_no", "sales_type",
+        "date_format(doc_at, 'yyyy-MM-dd HH:mm:ss') AS sold_at", "_line._first.log_status AS log_status",
+        "document_no", f"'{NOT_POSTED}' AS posting_status",
     )
 
 
