@@ -20,7 +20,7 @@ from crossledger.functions.rules import (
     transfer_actions,
     transfer_completion,
 )
-from crossledger.functions.text import code_is, fold_sql
+from crossledger.functions.text import code_is, code_is_sql, fold_sql
 from crossledger.functions.time import check_range, duration_parts
 from crossledger.operators.filters import date_range_condition
 from crossledger.operators.joins import join_on_keys
@@ -130,19 +130,19 @@ def replenishment_status(
         entries,
         ["replen_no", "wms_order_key"],
         ["modified_at DESC NULLS LAST", "replen_id DESC", "entry_pos ASC"],
-    ).select("replen_no", "counter_code", "created_at", "wms_order_key", "wms_status")
-    trucks = t["truck_load"].where(F.col("to_no").startswith(WMS_KEY_PREFIX)).select(
-        F.col("to_no").alias("_truck_to_no"), "load_status", "unload_closed_at"
+    ).selectExpr("replen_no", "counter_code", "created_at", "wms_order_key", "wms_status")
+    trucks = t["truck_load"].where(f"startswith(to_no, '{WMS_KEY_PREFIX}')").selectExpr(
+        "to_no AS _truck_to_no", "load_status", "unload_closed_at"
     )
     rows = join_on_keys(latest, trucks, [fold_sql("wms_order_key")], [fold_sql("_truck_to_no")]).drop("_truck_to_no")
-    receipts = t["goods_receipt"].where(F.col("wms_order_no").isNotNull()).select(
-        F.col("wms_order_no").alias("_receipt_key"), "receipt_status", F.explode("details").alias("_d")
-    ).select("_receipt_key", "receipt_status", F.col("_d.receive_closed_at").alias("receive_closed_at"))
+    receipts = t["goods_receipt"].where("wms_order_no IS NOT NULL").selectExpr(
+        "wms_order_no AS _receipt_key", "receipt_status", "explode(details) AS _d"
+    ).selectExpr("_receipt_key", "receipt_status", "_d.receive_closed_at AS receive_closed_at")
     rows = join_on_keys(rows, receipts, [fold_sql("wms_order_key")], [fold_sql("_receipt_key")], "left").drop(
         "_receipt_key"
     )
-    posted = t["posted_transfer"].where(code_is("doc_kind", "receipt") & F.col("ext_doc_no").isNotNull()).select(
-        "transfer_no", "ext_doc_no", F.lit(True).alias("_posted")
+    posted = t["posted_transfer"].where(f"{code_is_sql('doc_kind', 'receipt')} AND ext_doc_no IS NOT NULL").selectExpr(
+        "transfer_no", "ext_doc_no", "true AS _posted"
     )
     rows = join_on_keys(rows, posted, ["wms_order_key"], ["ext_doc_no"], "left")
     rows = rows.select(
@@ -152,8 +152,8 @@ def replenishment_status(
     )
     rows = rows.withColumn("action", replenishment_action("unload_status", "receipt_status", "posted_receipt"))
     if not keep_completed:
-        rows = rows.where(F.col("action") != ACTION_COMPLETED)
-    return rows.select(*REPLENISHMENT_STATUS_COLUMNS)
+        rows = rows.where(f"action <> '{ACTION_COMPLETED}'")
+    return rows.selectExpr(*REPLENISHMENT_STATUS_COLUMNS)
 
 
 def replenishment_action_summary(t: Mapping[str, DataFrame], start, end) -> DataFrame:
@@ -179,23 +179,21 @@ def transfer_status(
     unless ``keep_completed``.
     """
     start, end = check_range(start, end)
-    orders = t["transfer_order"].select("to_no", "to_status")
-    loads = t["truck_load"].where(
-        code_is("source_from", "TO") & date_range_condition("created_at", start, end)
-    ).select(
-        F.col("to_no").alias("_load_to_no"), "load_status", "load_closed_at", "unload_closed_at", "host_header_no"
-    )
+    orders = t["transfer_order"].selectExpr("to_no", "to_status")
+    loads = t["truck_load"].where(code_is_sql("source_from", "TO")).where(
+        date_range_condition("created_at", start, end)
+    ).selectExpr("to_no AS _load_to_no", "load_status", "load_closed_at", "unload_closed_at", "host_header_no")
     rows = join_on_keys(orders, loads, [fold_sql("to_no")], [fold_sql("_load_to_no")]).drop("_load_to_no")
     posted = t["posted_transfer"]
-    shipments = posted.where(code_is("doc_kind", "shipment") & F.col("ext_doc_no").isNotNull()).select(
-        F.col("ext_doc_no").alias("shipment_ext_doc_no"), F.col("ext_doc_no_2").alias("shipment_ext_doc_no_2")
+    shipments = posted.where(f"{code_is_sql('doc_kind', 'shipment')} AND ext_doc_no IS NOT NULL").selectExpr(
+        "ext_doc_no AS shipment_ext_doc_no", "ext_doc_no_2 AS shipment_ext_doc_no_2"
     )
     # Only shipments some selected load refers to can reach the report: reduce to them
     # before pairing shipments with receipts, so a busy external number that no load in the
     # range carries never multiplies.
     wanted = loads.selectExpr("host_header_no AS _wanted").where("_wanted IS NOT NULL").distinct()
     shipments = join_on_keys(shipments, wanted, ["shipment_ext_doc_no"], ["_wanted"], "left_semi")
-    receipts = posted.where(code_is("doc_kind", "receipt")).select(F.col("ext_doc_no").alias("_receipt_ext"))
+    receipts = posted.where(code_is_sql("doc_kind", "receipt")).selectExpr("ext_doc_no AS _receipt_ext")
     pairs = join_on_keys(shipments, receipts, [fold_sql("shipment_ext_doc_no")], [fold_sql("_receipt_ext")], "left")
     rows = join_on_keys(rows, pairs, ["host_header_no"], ["shipment_ext_doc_no"], "left")
     shipped = "(shipment_ext_doc_no IS NOT NULL)"
@@ -209,8 +207,8 @@ def transfer_status(
         ),
     )
     if not keep_completed:
-        rows = rows.where(F.col("completion_status") != TRANSFER_COMPLETED)
-    return rows.select(*TRANSFER_STATUS_COLUMNS)
+        rows = rows.where(f"completion_status <> '{TRANSFER_COMPLETED}'")
+    return rows.selectExpr(*TRANSFER_STATUS_COLUMNS)
 
 
 def completion_status_summary(t: Mapping[str, DataFrame], start, end) -> DataFrame:
