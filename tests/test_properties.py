@@ -1,7 +1,9 @@
-"""Document-number derivation against a plain-Python statement of the rules."""
+"""Document numbers and durations against plain-Python statements of their rules."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,3 +46,30 @@ def test_derivations_follow_the_rules(spark, batch):
         doc_no = batch[row.i]
         assert row.s == expected_sales(doc_no), doc_no
         assert row.r == expected_return(doc_no), doc_no
+
+
+def expected_parts(start, end):
+    if start is None or end is None:
+        return (None, None, None)
+    delta = end - start
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    day, hour, minute = 86_400_000_000, 3_600_000_000, 60_000_000
+    return (micros // day, (micros % day) // hour, (micros % hour) // minute)
+
+
+moments = st.one_of(
+    st.none(),
+    st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 12, 31)),
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(moments, moments), min_size=50, max_size=200))
+def test_duration_parts_floor_like_integer_division(spark, pairs):
+    from crossledger.functions.time import duration_parts
+
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a timestamp_ntz, b timestamp_ntz")
+    days, hours, minutes = duration_parts("a", "b")
+    for row in df.select("i", days.alias("d"), hours.alias("h"), minutes.alias("m")).collect():
+        a, b = pairs[row.i]
+        assert (row.d, row.h, row.m) == expected_parts(a, b), (a, b)
