@@ -12,6 +12,7 @@ from crossledger.functions.rules import replenishment_action, transfer_actions,
 from crossledger.functions.text import code_in, code_is, fold, has_text, is_blank, is_space_only, normalize_key
 from crossledger.functions.time import check_range, duration_parts, lookback_start, month_start, prior_month_end
 
+# Made-up store document numbers, valid and malformed, with the ledger numbers they derive to.
 SALES_CASES = [
     ("SO_ABCD1234_20240131_101500", "ABCD1234240131101500"),
     ("SO_A_19991231_1", "A199912311"),
@@ -149,6 +150,7 @@ def test_replenishment_action_rules_first_match(spark):
 
 
 def test_transfer_action_and_completion_rules(spark):
+    # Made-up status spellings, padded and in mixed case as the ops system writes them.
     cases = [
         # order, load, unload, shipped, received -> action, completion
         ("New", " Invalid ", "New", True, True, "TOInvalid", "Invalid"),
