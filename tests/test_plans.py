@@ -54,3 +54,20 @@ def test_every_job_takes_session_and_folder():
     for name, fn in jobs.REPORTS.items():
         params = list(inspect.signature(fn).parameters)
         assert params[:2] == ["spark", "tables_dir"], name
+
+
+def test_shortage_rows_are_repartitioned_once_without_broadcasts(spark, data_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.stock_shortages(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # In the formatted plan each exchange's arguments are listed once.
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["replenishment_create_errors", "latest_replenishment_version", "replenishment_status"])
+def test_top_one_choices_limit_groups_before_the_shuffle(spark, data_dir, name):
+    assert "WindowGroupLimit" in _plan(jobs.REPORTS[name](spark, str(data_dir / "sf0.001")))
