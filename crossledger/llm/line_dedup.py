@@ -1,6 +1,7 @@
 """Repeated passages: align documents that share lines, and delete what the later one repeats.
 
-A text is cut at line breaks and sentence ends; these pieces are its lines. The n-th occurrence
+A text is cut at line breaks and sentence ends, and long sentences at commas; these pieces are
+its lines. The n-th occurrence
 of a line gets a hash of its own, so every hash is unique within its document, which is what
 patience diff needs of its anchors. A document is aligned with each earlier one that was the
 first to hold one of its lines. So a line in a million documents gives a million pairs with its
@@ -29,14 +30,21 @@ ANCHOR_WORDS = 3
 #: A block of aligned lines is deleted if it has at least this many words.
 BLOCK_WORDS = 25
 
+#: Sentences of more characters are cut at commas as well.
+LONG_SENTENCE = 120
+
+_COMMAS = re.compile(r",\s+")
 _ENDS = re.compile(r"[.!?]\s+|\n\s*")
 
 
+def _cut(text: str, at: re.Pattern) -> list[str]:
+    ends = [m.end() for m in at.finditer(text)]
+    return [x for x in (text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True)) if x]
+
+
 def lines(text: str) -> list[str]:
-    """The text's lines and sentences with the white space behind them; joined they give the text."""
-    ends = [m.end() for m in _ENDS.finditer(text)]
-    found = [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True)]
-    return [x for x in found if x]
+    """The text's lines, sentences and clauses with the white space behind them; joined they give the text."""
+    return [x for s in _cut(text, _ENDS) for x in ([s] if len(s) <= LONG_SENTENCE else _cut(s, _COMMAS))]
 
 
 def anchors(text: str) -> tuple[list[int], list[int]]:

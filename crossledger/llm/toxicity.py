@@ -1,7 +1,8 @@
 """Toxicity scores: gradient-boosted trees over dense features, calibrated by isotonic regression.
 
-The lexicon is learned from labelled texts: words and word beginnings that toxic texts use and
-others hardly do. It works in any language that the labels cover, and for inflected forms. The
+A short list of English insults starts the lexicon. The rest is learned from labelled texts: words
+and word beginnings that toxic texts use and others hardly do, in any language that the labels
+cover. The
 trees then see how dense such words are, how close they stand to "you", and how a text uses
 capitals, punctuation and disguised spellings.
 """
@@ -24,6 +25,8 @@ from crossledger.llm.labelled import MAX_ROWS, labelled_rows
 
 #: Second-person words in English, German, French and Spanish.
 YOU = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes vosotros".split())
+#: English insults that count without any label.
+INSULTS = frozenset("bastard bitch clown creep disgusting dumb fool idiot imbecile loser moron pathetic scum shit stupid trash ugly vermin worthless".split())
 #: Signs and digits that stand for letters in disguised words.
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 STEMS = (4, 5, 6)
@@ -52,7 +55,8 @@ def features(text: str, lexicon: frozenset[str], known: dict[str, bool]) -> list
 
     words = _WORD.findall(text.lower())
     n, chars = max(1, len(words)), max(1, len(text))
-    hits = [i for i, w in enumerate(words) if toxic(w)]
+    insults = sum(w in INSULTS for w in words)
+    hits = [i for i, w in enumerate(words) if w in INSULTS or toxic(w)]
     you = np.array([i for i, w in enumerate(words) if w in YOU])
     near = 0
     if len(you) and hits:
@@ -63,6 +67,7 @@ def features(text: str, lexicon: frozenset[str], known: dict[str, bool]) -> list
     plain = ["".join(_WORD.findall(h.lower().translate(DISGUISE))) for h in hidden]
     tokens = len(text.split())
     return [
+        insults / n,
         len(hits) / n,
         float(np.log1p(len(hits))),
         len({words[i] for i in hits}) / n,
@@ -77,24 +82,31 @@ def features(text: str, lexicon: frozenset[str], known: dict[str, bool]) -> list
     ]
 
 
-def learn_lexicon(rows: DataFrame, max_words: int = MAX_LEXICON) -> frozenset[str]:
-    """Forms that at least five toxic texts hold and that are 20 times likelier in toxic texts.
+def learn_lexicons(rows: DataFrame, max_words: int = MAX_LEXICON) -> tuple[frozenset[str], ...]:
+    """Lexicons from all ``rows`` (text, label, half) and from the halves 0 and 1 alone.
 
-    Every text counts a form once. Only the ``max_words`` most frequent ones reach the driver.
+    A form counts once a text. It is taken if toxic texts hold it ten times as often as others do
+    and at least five of them hold it, three in a half. Only the ``max_words`` most frequent
+    candidates reach the driver.
     """
 
     @F.pandas_udf("array<string>")
     def found(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list({f for w in set(_WORD.findall(t.lower())) for f in forms(w)}))
 
-    totals = dict(rows.groupBy("label").count().collect())
-    if len(totals) < 2:
-        return frozenset()
-    counted = rows.select("label", F.explode(found("text")).alias("form")).groupBy("form")
-    counted = counted.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
-    likelier = (F.col("toxic") / totals[1.0]) / ((F.col("other") + 0.5) / totals[0.0])
-    chosen = counted.where((F.col("toxic") >= MIN_TEXTS) & (likelier >= 20)).orderBy(F.desc("toxic"), "form")
-    return frozenset(r["form"] for r in chosen.limit(max_words).collect())
+    cells = [(0, 0.0), (0, 1.0), (1, 0.0), (1, 1.0)]
+    texts = dict.fromkeys(cells, 0) | {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
+    counted = rows.select("label", "half", F.explode(found("text")).alias("form")).groupBy("form")
+    counted = counted.agg(*[F.count_if((F.col("half") == h) & (F.col("label") == k)).alias(f"n{h}{k:.0f}") for h, k in cells])
+    chosen = counted.where(f"n01 + n11 >= {MIN_TEXTS} AND n01 + n11 > n00 + n10").orderBy(F.desc(F.expr("n01 + n11")), "form")
+    candidates = chosen.limit(max_words).collect()
+
+    def lexicon(halves: tuple[int, ...], least: int) -> frozenset[str]:
+        n = [max(1, sum(texts[h, k] for h in halves)) for k in (0.0, 1.0)]
+        held = ((r["form"], sum(r[f"n{h}0"] for h in halves), sum(r[f"n{h}1"] for h in halves)) for r in candidates)
+        return frozenset(form for form, other, toxic in held if toxic >= least and toxic / n[1] >= 10 * (other + 0.5) / n[0])
+
+    return lexicon((0, 1), MIN_TEXTS), lexicon((0,), 3), lexicon((1,), 3)
 
 
 @dataclass
@@ -129,21 +141,24 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Learn from labelled rows that aren't held out, ``max_rows`` at most.
 
-    Half of them give the lexicon, a third the trees and a sixth the calibration, so that no step
-    judges rows that an earlier one has learned by heart.
+    Each half of them gets its features by the lexicon of the other half, and the calibration has
+    rows of its own, so that no step judges rows that an earlier one has learned by heart.
     """
     rows = labelled_rows(docs, labels, "toxic", max_rows)
-    part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(6))
+    part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(6)).cast("int")
+    rows = rows.withColumn("part", part).withColumn("half", part % 2)
     share = rows.agg(F.avg("label")).first()[0] or 0.0
-    model = ToxicityModel(learn_lexicon(rows.where(part < 3)), None, None, share)
-    dense = cut(model.with_features(rows.where(part >= 3).withColumn("part", part), "text").drop("text"))
-    counts = dense.where("part < 5").groupBy("label").count().collect()
-    if len(counts) < 2 or not dense.where("part = 5").take(1):
+    lexicon, *by_half = learn_lexicons(rows)
+    model = ToxicityModel(lexicon, None, None, share)
+    other = [ToxicityModel(by_half[1 - h], None, None, share).with_features(rows.where(f"half = {h}"), "text") for h in (0, 1)]
+    dense = cut(other[0].union(other[1]).drop("text"))
+    kinds = [dense.where(f"part {sign} 4").select("label").distinct().count() for sign in ("<", ">=")]
+    if kinds[0] < 2 or not kinds[1]:
         return model
-    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(dense.where("part < 5"))
-    judged = trees.transform(dense.where("part = 5")).withColumn("margin", vector_to_array("probability")[1])
+    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(dense.where("part < 4"))
+    judged = trees.transform(dense.where("part >= 4")).withColumn("margin", vector_to_array("probability")[1])
     isotonic = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated")
-    return ToxicityModel(model.lexicon, trees, isotonic.fit(judged.select("margin", "label")), share)
+    return ToxicityModel(lexicon, trees, isotonic.fit(judged.select("margin", "label")), share)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
