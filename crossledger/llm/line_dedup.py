@@ -131,7 +131,7 @@ def _cleaned(texts: pd.Series, matches: pd.Series) -> pd.DataFrame:
 def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, result): every row of ``docs`` and what is left of its text."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).where("id IS NOT NULL")
-    held = texts.mapInArrow(_anchor_rows, "id long, places array<int>, hashes array<long>")
+    held = cut(texts.mapInArrow(_anchor_rows, "id long, places array<int>, hashes array<long>"))
     held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash")
     first = held.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
     first = first.where("last > first.id").selectExpr("hash", "first.id AS owner", "first.place AS owner_place")

@@ -8,7 +8,9 @@ documents skips all other stripes and row groups by this metadata alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from crossledger.llm.bpe import WORD
+from crossledger.llm.bpe import WORD, byte_letters
 from crossledger.llm.common import Memo, whole
 
 TEXTS_AT_ONCE = 500
+WORD_ENTRIES = 250_000
+# str.split() takes these for white space, the vocabulary doesn't.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
 ORC_OPTIONS = {
     "compression": "zlib",
     "orc.stripe.size": str(64 << 20),
@@ -36,22 +41,45 @@ ORC_OPTIONS = {
 class Encoder:
     """The tokenizers library, asked once for every different word.
 
-    Holds for vocabularies that drop white space and split at it, so that a text's ids are those
-    of its words in a row.
+    Holds for vocabularies that ignore case, drop white space, and split at it and between letters
+    and punctuation. A text's ids are then those of its words in a row, and a word's are those of
+    its lower-case stem and of the punctuation behind it.
     """
 
+    TAILS = ".,!?;:*$%&#|"
+
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(source)
-        self.words = Memo(None)
+        self.model, self.letters = self.library.model, byte_letters()
+        self.words = Memo(None, WORD_ENTRIES)
+        self.parts = Memo(None)
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        stem = word.rstrip(self.TAILS)
+        if not stem or not stem[-1].lower().isalnum():
+            stem = word
+        # Python and the library agree on the lower case of Latin letters; others are left to it.
+        return stem.lower() if stem.isascii() or max(stem) < "\u0250" else stem, word[len(stem) :]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
         self.words.trim()
-        split = [WORD.findall(t) for t in texts]
-        new = list({w for words in split for w in words if w not in self.words})
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        self.parts.trim()
+        split = [WORD.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
+        new = {word: self._parts(word) for word in set().union(*split).difference(self.words)}
+        others = []
+        for part in {p for pair in new.values() for p in pair}.difference(self.parts):
+            if part.isalpha() and max(part) < "\u0250" and part == part.lower():
+                # Nothing to normalise or split: the library's BPE model takes the word as it is.
+                found = self.model.tokenize("".join(map(self.letters.__getitem__, part.encode())))
+                self.parts[part] = array("I", [t.id for t in found]).tobytes()
+            else:
+                others.append(part)
+        for part, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.parts[part] = array("I", found.ids).tobytes()
+        for word, (stem, tail) in new.items():
+            self.words[word] = self.parts[stem] + self.parts[tail]
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
