@@ -47,9 +47,9 @@ def lookback_start(as_of, days: int | None = 90, months: int | None = None) -> d
     return as_of - dt.timedelta(days=days)
 
 
-def format_timestamp(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp as text (``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``)."""
-    return F.date_format(_col(c), pattern)
+def format_timestamp(c: str) -> str:
+    """SQL for a zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text, whatever the session's time zone."""
+    return f"substring(CAST({c} AS STRING), 1, 19)"
 
 
 def month_start(c: Column | str) -> Column:
@@ -67,7 +67,10 @@ def prior_month_end(c: Column | str) -> Column:
 
 
 def duration_parts_sql(start: str, end: str) -> tuple[str, str, str]:
-    u = f"timestampdiff(MICROSECOND, {start}, {end})"
+    # Subtracting zone-less timestamps gives an interval that no clock change in the session's zone can touch.
+    i = f"({end} - {start})"
+    whole = f"(extract(DAY FROM {i}) * 86400L + extract(HOUR FROM {i}) * 3600 + extract(MINUTE FROM {i}) * 60)"
+    u = f"({whole} * 1000000 + CAST(extract(SECOND FROM {i}) * 1000000 AS BIGINT))"
     day_rem = f"pmod({u}, {MICROS_PER_DAY})"
     days = f"CAST(({u} - {day_rem}) div {MICROS_PER_DAY} AS INT)"
     hours = f"CAST({day_rem} div {MICROS_PER_HOUR} AS INT)"

@@ -220,10 +220,11 @@ def replenishment_status_refresh(spark: SparkSession, tables_dir: str) -> DataFr
 def unposted_sales_on_log_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the whole integration log and return the unposted sales it kept current."""
     base = refresh.stream_location(spark, "unposted_sales_on_log_arrival", tables_dir, START, END)
+    current = tables(spark, tables_dir)
     refresh.maintain_unposted_sales(
-        tables(spark, tables_dir), _log_path(tables_dir), START, END, f"{base}/state", f"{base}/checkpoint"
+        current, _log_path(tables_dir), START, END, f"{base}/state", f"{base}/checkpoint"
     )
-    return refresh.read_unposted_sales(spark, f"{base}/state")
+    return refresh.read_unposted_sales(current, f"{base}/state")
 
 
 REPORTS = {

@@ -20,7 +20,7 @@ from crossledger.functions.documents import (
     store_document_no,
 )
 from crossledger.functions.text import code_in, code_is
-from crossledger.functions.time import check_range, lookback_start, to_date
+from crossledger.functions.time import check_range, format_timestamp, lookback_start, to_date
 from crossledger.operators.filters import date_range_condition
 from crossledger.operators.joins import error_rows, find_unposted, flag_exists, join_on_keys, scan_by_keys
 
@@ -145,7 +145,7 @@ def unposted_sales(t: Mapping[str, DataFrame], start=None, end=None) -> DataFram
     unposted = find_unposted(orders, sale_entries(t), "document_no", "document_no")
     return unposted.selectExpr(
         "doc_id AS sales_id", "_line._first.log_msg AS log_msg", "doc_no AS sales_no", "sales_type",
-        "date_format(doc_at, 'yyyy-MM-dd HH:mm:ss') AS sold_at", "_line._first.log_status AS log_status",
+        f"{format_timestamp('doc_at')} AS sold_at", "_line._first.log_status AS log_status",
         "document_no", f"'{NOT_POSTED}' AS posting_status",
     )
 

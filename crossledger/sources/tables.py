@@ -111,7 +111,8 @@ class Tables(Mapping):
         self.spark = spark
         self.default = default
         self.sources = dict(sources or {})
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given: dict[str, DataFrame] = dict(frames or {})
+        self._frames = dict(self._given)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -127,6 +128,10 @@ class Tables(Mapping):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def fresh(self) -> "Tables":
+        """The same tables opened anew: a DataFrame keeps the list of files it was made from."""
+        return Tables(self.spark, self.default, self.sources, self._given)
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy in which some tables are replaced by the given DataFrames."""
         merged = dict(self._frames)

@@ -11,32 +11,25 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from crossledger.functions.documents import sales_document_no
-from crossledger.functions.text import code_is
-from crossledger.functions.time import check_range, format_timestamp
-from crossledger.operators.filters import date_range_condition
-from crossledger.operators.joins import error_rows, find_unposted, join_on_keys
+from crossledger.functions.time import check_range
+from crossledger.operators.joins import error_rows
 from crossledger.plans.logistics import replenishment_status
-from crossledger.plans.posting import LOG_ITEM_JOURNAL, NOT_POSTED, sale_entries
+from crossledger.plans.posting import LOG_ITEM_JOURNAL, unposted_sales
 from crossledger.schemas import SCHEMAS
 from crossledger.session import checkpoint_root
-from crossledger.sources.sinks import read_text_partitions, new_build_id, read_snapshot, write_snapshot
-
-# Number of hash buckets the stored unposted-sales result is split into; a micro-batch
-# rewrites only the buckets of the orders it touches.
-RESULT_BUCKETS = 64
-
+from crossledger.sources.sinks import new_build_id, read_snapshot, write_snapshot
+from crossledger.sources.tables import Tables
 
 # Version of the layout of stored results and stream progress. Stream progress and the
 # results it produced belong together, so both live under one folder per layout version:
-# a new layout starts from scratch instead of misreading or resuming an older one.
-STORE_LAYOUT = "v2"
+# a new layout starts from scratch instead of misreading or resuming an older one. A change to a
+# stored report's rules needs a new version too.
+STORE_LAYOUT = "v3"
 
 
 def stream_location(spark: SparkSession, job: str, *identity: object) -> str:
@@ -108,7 +101,7 @@ def read_refreshed(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
 
 
 def refresh_replenishment_status(
-    t: Mapping[str, DataFrame],
+    t: Tables,
     log_path: str,
     start,
     end,
@@ -118,27 +111,13 @@ def refresh_replenishment_status(
 ):
     """Keep the stored replenishment status for (start, end) current as log rows arrive."""
     start, end = check_range(start, end)
-    spark = t["replen_order"].sparkSession
     return refresh_on_arrival(
-        spark, log_path, lambda: replenishment_status(t, start, end), snapshot_path, checkpoint, available_now
+        t.spark, log_path, lambda: replenishment_status(t.fresh(), start, end), snapshot_path, checkpoint, available_now
     )
 
 
-UNPOSTED_SALES_COLUMNS = [
-    "sales_id", "log_msg", "sales_no", "sales_type", "sold_at", "log_status", "document_no", "posting_status",
-]
-UNPOSTED_SALES_SCHEMA = (
-    "sales_id bigint, log_msg string, sales_no string, sales_type string, sold_at string, log_status string, "
-    "document_no string, posting_status string"
-)
-
-
-def _bucket(c: str):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(RESULT_BUCKETS)).cast("int")
-
-
 def maintain_unposted_sales(
-    t: Mapping[str, DataFrame],
+    t: Tables,
     log_path: str,
     start,
     end,
@@ -148,79 +127,45 @@ def maintain_unposted_sales(
 ):
     """Keep the stored unposted-sales result current as item-journal errors stream in.
 
-    Per micro-batch: the batch's failing lines are reduced to one candidate per order
-    (lowest line, then lowest log id) and appended under the batch id; a replayed batch
-    appends the same candidates again, which cannot change a minimum. The orders of the
-    hash buckets the batch touched are then re-derived from all their stored candidates,
-    so a late row that names a lower line replaces the stored one, and the touched buckets
-    are appended as a new version with a marker row each (an emptied bucket is a version
-    too). Only touched buckets are rebuilt.
+    The state holds the first error row of every failing line, whether or not its sales order has
+    arrived yet. Each batch is merged into it and the whole state is stored as a new build, so a
+    replayed batch changes nothing. The result is the batch report over this state instead of the
+    log, and over the other tables as they stand at that moment: late orders appear, and orders
+    posted since then go. A run over what is available ends with such a result even if no row
+    arrived.
     """
     start, end = check_range(start, end)
-    spark = t["store_document"].sparkSession
-    candidates_path = f"{state_path}/candidates"
-    result_path = f"{state_path}/result"
-    docs = t["store_document"].where(code_is("doc_kind", "SO") & date_range_condition("doc_at", start, end))
-    lines = docs.select("doc_id", F.explode("lines").alias("l")).select("doc_id", F.col("l.line_id").alias("line_id"))
+    errors_path, result_path = f"{state_path}/errors", f"{state_path}/result"
+
+    def store(rows: DataFrame, path: str, prefix: str) -> None:
+        built_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        write_snapshot(rows, path, {}, built_at, new_build_id(built_at, prefix))
+
+    def derive(prefix: str) -> None:
+        errors, _ = read_snapshot(t.spark, errors_path, {})
+        if errors is not None:
+            store(unposted_sales(t.fresh().with_frames(integration_log=errors), start, end), result_path, prefix)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        errors = error_rows(batch, [LOG_ITEM_JOURNAL]).where(
-            F.col("ref_header_id").isNotNull() & F.col("ref_detail_id").isNotNull()
-        )
-        failing = join_on_keys(errors, lines, ["ref_header_id", "ref_detail_id"], ["doc_id", "line_id"], "left_semi")
-        reduced = failing.groupBy(F.col("ref_header_id").alias("doc_id")).agg(
-            F.min(F.struct(
-                F.col("ref_detail_id").alias("line_id"), "log_id", "log_msg", "log_status"
-            )).alias("first")
-        ).select("doc_id", "first", _bucket("doc_id").alias("bucket"), F.lit(batch_id).alias("batch_id"))
-        reduced.write.mode("append").partitionBy("batch_id", "bucket").parquet(candidates_path)
-        try:
-            candidates = spark.read.parquet(candidates_path)
-        except AnalysisException:
-            return
-        touched = candidates.where(F.col("batch_id") == batch_id).select("bucket").distinct()
-        stored = candidates.join(touched, "bucket", "left_semi")
-        best = stored.groupBy("bucket", "doc_id").agg(F.min("first").alias("first"))
-        orders = docs.join(best, "doc_id").withColumn("document_no", sales_document_no("doc_no"))
-        unposted = find_unposted(orders, sale_entries(t), "document_no", "document_no")
-        version = new_build_id(dt.datetime.now(dt.timezone.utc), f"{batch_id:012d}-")
-        rows = unposted.select(
-            F.col("doc_id").alias("sales_id"),
-            F.col("first.log_msg").alias("log_msg"),
-            F.col("doc_no").alias("sales_no"),
-            "sales_type",
-            format_timestamp("doc_at").alias("sold_at"),
-            F.col("first.log_status").alias("log_status"),
-            "document_no",
-            F.lit(NOT_POSTED).alias("posting_status"),
-            "bucket",
-            F.lit("row").alias("_row_kind"),
-        )
-        markers = touched.select(
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in UNPOSTED_SALES_COLUMNS],
-            "bucket", F.lit("bucket").alias("_row_kind"),
-        )
-        out = rows.unionByName(markers).withColumn("version", F.lit(version))
-        out.write.mode("append").partitionBy("bucket", "version").parquet(result_path)
-
-    stream = log_stream(spark, log_path)
-    return _run(stream.writeStream.foreachBatch(update), checkpoint, available_now)
-
-
-def read_unposted_sales(spark: SparkSession, state_path: str) -> DataFrame:
-    """The stored unposted-sales result kept by ``maintain_unposted_sales``.
-
-    For each bucket, the rows of its newest version (one row per bucket and version marks
-    a version complete; at most ``RESULT_BUCKETS`` such rows take part in the choice).
-    """
-    stored = read_text_partitions(spark, f"{state_path}/result")
-    if stored is None:
-        # Nothing stored yet: no failing sales order has arrived.
-        return spark.createDataFrame([], UNPOSTED_SALES_SCHEMA)
-    newest = (
-        stored.where(F.col("_row_kind") == "bucket")
-        .groupBy("bucket")
-        .agg(F.max("version").alias("version"))
-    )
-    current = stored.where(F.col("_row_kind") == "row").join(F.broadcast(newest), ["bucket", "version"], "left_semi")
-    return current.select(*UNPOSTED_SALES_COLUMNS)
+        failing = error_rows(batch, [LOG_ITEM_JOURNAL]).where("ref_header_id IS NOT NULL AND ref_detail_id IS NOT NULL")
+        failing = failing.select(*SCHEMAS["integration_log"].names)
+        known, _ = read_snapshot(t.spark, errors_path, {})
+        merged = failing if known is None else failing.unionByName(known)
+        first = merged.groupBy("ref_header_id", "ref_detail_id").agg(F.min_by(F.struct("*"), "log_id").alias("row"))
+        store(first.select("row.*"), errors_path, f"{batch_id:012d}-")
+        derive(f"{batch_id:012d}-")
+
+    stream = log_stream(t.spark, log_path)
+    query = _run(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+    if available_now:
+        derive("current-")
+    return query
+
+
+def read_unposted_sales(t: Tables, state_path: str) -> DataFrame:
+    """The newest result stored by ``maintain_unposted_sales``; no rows before the first arrival."""
+    rows, _ = read_snapshot(t.spark, f"{state_path}/result", {})
+    if rows is None:
+        nothing = t.spark.createDataFrame([], SCHEMAS["integration_log"])
+        return unposted_sales(t.with_frames(integration_log=nothing), None, None)
+    return rows

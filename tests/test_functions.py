@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossledger.functions.documents import return_document_no, sales_document_no, store_document_no
 from crossledger.functions.rules import replenishment_action, transfer_actions, transfer_completion
 from crossledger.functions.text import code_in, code_is, fold, has_text, is_blank, is_space_only, normalize_key
-from crossledger.functions.time import check_range, duration_parts, lookback_start, month_start, prior_month_end
+from crossledger.functions.time import check_range, duration_parts, format_timestamp, lookback_start, month_start, prior_month_end
 
 # Made-up store document numbers, valid and malformed, with the ledger numbers they derive to.
 SALES_CASES = [
@@ -171,3 +171,16 @@ def test_transfer_action_and_completion_rules(spark):
         transfer_actions("o", "l", "u"), transfer_completion("o", "l", "u", "s", "r")
     ).collect()
     assert [tuple(r) for r in rows] == [(c[5], c[6]) for c in cases]
+
+
+def test_times_ignore_the_session_zone(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00' AS a, TIMESTAMP_NTZ '2025-03-09 04:00:00.5' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Clocks there went from 02:00 to 03:00 on that day.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert tuple(df.select(*duration_parts("a", "b")).first()) == (0, 1, 30)
+        texts = df.selectExpr(format_timestamp("a"), format_timestamp("b")).first()
+        assert tuple(texts) == ("2025-03-09 02:30:00", "2025-03-09 04:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -86,16 +86,70 @@ def test_unposted_sales_stream_equals_batch_with_late_rows_and_restart(spark, da
         _arrive(chunks, incoming, upto)
         refresh.maintain_unposted_sales(t, str(incoming), START, END, state, checkpoint)
     # A restart with nothing new changes nothing; then the last rows arrive.
-    before = rows_of(refresh.read_unposted_sales(spark, state))
+    before = rows_of(refresh.read_unposted_sales(t, state))
     refresh.maintain_unposted_sales(t, str(incoming), START, END, state, checkpoint)
-    assert rows_of(refresh.read_unposted_sales(spark, state)) == before
+    assert rows_of(refresh.read_unposted_sales(t, state)) == before
     _arrive(chunks, incoming, 4)
     refresh.maintain_unposted_sales(t, str(incoming), START, END, state, checkpoint)
-    stored = refresh.read_unposted_sales(spark, state).collect()
+    stored = refresh.read_unposted_sales(t, state).collect()
     expected = posting.unposted_sales(t, START, END).collect()
     assert not diff_rows(stored, expected), diff_rows(stored, expected)
 
 
+def test_unposted_sales_stream_finds_late_orders_and_drops_posted_ones(spark, data_dir, scratch):
+    source = data_dir / "sf0.01"
+    folder = Path(scratch) / "tables"
+    for name in ("store_document", "item_ledger"):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+    documents, ledger = (pq.read_table(source / f"{n}.parquet") for n in ("store_document", "item_ledger"))
+    half = documents.num_rows // 2
+    pq.write_table(documents.slice(0, half), folder / "store_document.parquet" / "a.parquet")
+    pq.write_table(ledger.slice(0, ledger.num_rows // 2), folder / "item_ledger.parquet" / "a.parquet")
+    t = Tables(spark, str(folder))
+    log = str(source / "integration_log.parque[t]")
+    state, checkpoint = f"{scratch}/state", f"{scratch}/checkpoint"
+    refresh.maintain_unposted_sales(t, log, START, END, state, checkpoint)
+    early = refresh.read_unposted_sales(t, state).count()
+    # The log is through; now the other orders and postings arrive, and the stream restarts.
+    pq.write_table(documents.slice(half), folder / "store_document.parquet" / "b.parquet")
+    pq.write_table(ledger.slice(ledger.num_rows // 2), folder / "item_ledger.parquet" / "b.parquet")
+    refresh.maintain_unposted_sales(t, log, START, END, state, checkpoint)
+    stored = refresh.read_unposted_sales(t, state).collect()
+    expected = posting.unposted_sales(Tables(spark, str(source)), START, END).collect()
+    assert not diff_rows(stored, expected), diff_rows(stored, expected)
+    assert early and len(stored) != early
+
+
+def test_status_refresh_reads_files_added_while_it_runs(spark, data_dir, scratch):
+    source, folder = data_dir / "sf0.01", Path(scratch) / "tables"
+    for name in ("replen_order", "truck_load", "goods_receipt", "posted_transfer"):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        rows = pq.read_table(source / f"{name}.parquet")
+        pq.write_table(rows.slice(0, rows.num_rows // 2), folder / f"{name}.parquet" / "a.parquet")
+    staged, incoming = Path(scratch) / "staged", Path(scratch) / "incoming"
+    staged.mkdir()
+    incoming.mkdir()
+    chunks = _split_log(data_dir, staged, 2)
+    t, snapshot = Tables(spark, str(folder)), f"{scratch}/snapshot"
+    _arrive(chunks, incoming, 1)
+    query = refresh.refresh_replenishment_status(
+        t, str(incoming), START, END, snapshot, f"{scratch}/checkpoint", available_now=False
+    )
+    try:
+        query.processAllAvailable()
+        before = refresh.read_refreshed(spark, snapshot).count()
+        for name in ("replen_order", "truck_load", "goods_receipt", "posted_transfer"):
+            rows = pq.read_table(source / f"{name}.parquet")
+            pq.write_table(rows.slice(rows.num_rows // 2), folder / f"{name}.parquet" / "b.parquet")
+        _arrive(chunks, incoming, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = refresh.read_refreshed(spark, snapshot).collect()
+    assert not diff_rows(stored, logistics.replenishment_status(Tables(spark, str(source)), START, END).collect())
+    assert before < len(stored)
+
+
 def test_status_refresh_rebuilds_on_arrival(spark, data_dir, scratch):
     t = Tables(spark, str(data_dir / "sf0.01"))
     staged, incoming = Path(scratch) / "staged", Path(scratch) / "incoming"
