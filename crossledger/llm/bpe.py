@@ -25,7 +25,7 @@ from crossledger.llm.common import Memo, whole
 
 NONE = np.int64(1) << 62
 TEXTS_AT_ONCE = 500
-CELLS = 1 << 21
+CELLS = 1 << 18
 
 # Unicode's White_Space characters, at which the vocabulary's normaliser puts plain spaces.
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

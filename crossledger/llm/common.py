@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crossledger.session import checkpoint_root
 
-MEMO_ENTRIES = 400_000
+#: Some 40 MB. Workers keep such dictionaries while they serve other operators.
+MEMO_ENTRIES = 200_000
 
 
 def cut(df: DataFrame) -> DataFrame:

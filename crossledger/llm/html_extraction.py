@@ -155,7 +155,7 @@ class Potentials:
 
     def __init__(self, counts: dict[str, tuple[float, float]]):
         # A few assumed elements let collections without labels start, and keep every chance above zero.
-        assumed = {"links 2": (3, 1), "words 3": (1, 3), "parent 0": (5, 1), "parent 1": (1, 9), "parent around": (200, 1)}
+        assumed = {"links 2": (3, 1), "words 3": (1, 9), "sentence True": (1, 5), "parent 0": (5, 1), "parent 1": (1, 9), "parent around": (200, 1)}
         total = [sum(counts.get(f"around {v}", (0, 0))[k] for v in (True, False)) + 10 for k in (0, 1)]
         seen = {
             look: [counts.get(look, (0, 0))[k] + assumed.get(look, (0, 0))[k] for k in (0, 1)] for look in {*counts, *assumed}

@@ -26,7 +26,7 @@ from crossledger.llm.bpe import WORD, byte_letters
 from crossledger.llm.common import Memo, whole
 
 TEXTS_AT_ONCE = 500
-WORD_ENTRIES = 250_000
+WORD_ENTRIES, PART_ENTRIES = 250_000, 400_000
 # str.split() takes these for white space, the vocabulary doesn't.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 ORC_OPTIONS = {
@@ -53,7 +53,7 @@ class Encoder:
         self.library = Tokenizer.from_str(source)
         self.model, self.letters = self.library.model, byte_letters()
         self.words = Memo(None, WORD_ENTRIES)
-        self.parts = Memo(None)
+        self.parts = Memo(None, PART_ENTRIES)
 
     def _parts(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(self.TAILS)

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.llm.common import cut, held_out, whole
+from crossledger.llm.common import Memo, cut, held_out, whole
 from crossledger.llm.labelled import MAX_ROWS, labelled_rows
 
 #: Second-person words in English, German, French and Spanish.
@@ -44,19 +44,18 @@ def forms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
 
 
-def features(text: str, lexicon: frozenset[str], known: dict[str, bool]) -> list[float]:
-    """Dense features of a whole text; an empty one has zeros."""
+def toxic_words(lexicon: frozenset[str]) -> Memo:
+    """Whether a word has a form in the lexicon."""
+    return Memo(lambda word: any(f in lexicon for f in forms(word)))
 
-    def toxic(word: str) -> bool:
-        found = known.get(word)
-        if found is None:
-            found = known[word] = any(f in lexicon for f in forms(word))
-        return found
 
+def features(text: str, known: Memo) -> list[float]:
+    """Dense features of a whole text by its `toxic_words`; an empty one has zeros."""
+    known.trim()
     words = _WORD.findall(text.lower())
     n, chars = max(1, len(words)), max(1, len(text))
     insults = sum(w in INSULTS for w in words)
-    hits = [i for i, w in enumerate(words) if w in INSULTS or toxic(w)]
+    hits = [i for i, w in enumerate(words) if w in INSULTS or known[w]]
     you = np.array([i for i, w in enumerate(words) if w in YOU])
     near = 0
     if len(you) and hits:
@@ -77,7 +76,7 @@ def features(text: str, lexicon: frozenset[str], known: dict[str, bool]) -> list
         (text.count("!") + text.count("?")) / chars,
         sum(map(text.count, ".,;:*#%&$|")) / chars,
         len(hidden) / n,
-        sum(map(toxic, plain)) / n,
+        sum(map(known.__getitem__, plain)) / n,
         float(np.log1p(tokens)),
     ]
 
@@ -123,8 +122,8 @@ class ToxicityModel:
 
         @F.pandas_udf("array<double>")
         def dense(texts: pd.Series) -> pd.Series:
-            known: dict[str, bool] = {}
-            return texts.map(lambda t: features(t, shared.value, known))
+            known = toxic_words(shared.value)
+            return texts.map(lambda t: features(t, known))
 
         return rows.withColumn("features", array_to_vector(dense(text)))
 
