@@ -40,6 +40,19 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+# str.split() takes these for white space, the vocabulary doesn't.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: Signs that end words and are a part of their own behind letters.
+TAILS = ".,!?;:*$%&#|"
+#: Some 150 MB, freed when a task ends.
+KNOWN_WORDS = 400_000
+
+
+def split_words(texts: list[str]) -> list[list[str]]:
+    """The words between white space of each text."""
+    return [WORD.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
+
+
 class Codec:
     """Encoder and decoder of a BPE file of the tokenizers library with byte-level letters and word ends."""
 
@@ -62,8 +75,8 @@ class Codec:
         pairs = [(vocab[a] << 32 | vocab[b], rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])]
         table = np.array(sorted(pairs), np.int64).T.copy()
         self.keys, self.ranks, self.made = table
-        self.words = Memo(None)
-        self.parts = Memo(None)
+        self.words = Memo(None, KNOWN_WORDS)
+        self.parts = Memo(None, KNOWN_WORDS)
 
     def pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged id of token pairs; `NONE` where they don't merge."""
@@ -138,6 +151,9 @@ class Codec:
 
     def split(self, word: str) -> list[bytes]:
         """The parts of a word that merge on their own, normalised, as bytes."""
+        stem = word.rstrip(TAILS)
+        if stem.isalpha() and max(stem) < "\u0250" and (low := stem.lower()).isalpha():
+            return [low.encode(), word[len(stem) :].encode()] if len(stem) < len(word) else [low.encode()]
         if word.isascii():
             return [p.encode() for p in self.pieces.findall(word.lower())]
         if max(word) < "\u0250":
@@ -148,15 +164,15 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts, packed as little-endian 32-bit integers."""
-        split = [WORD.findall(t) for t in texts]
+        split = split_words(texts)
         self.words.trim()
         self.parts.trim()
-        new = {w for words in split for w in words if w not in self.words}
+        new = set().union(*split).difference(self.words)
         cut: dict[str, list] = {}
         for word in new:
             runs = self.special.split(word) if self.special and "<" in word else [word]
             cut[word] = [x for r in runs if r for x in ([self.added[r]] if r in self.added else self.split(r))]
-        parts = list({p for found in cut.values() for p in found if isinstance(p, bytes) and p not in self.parts})
+        parts = [p for p in {p for found in cut.values() for p in found}.difference(self.parts) if isinstance(p, bytes)]
         self.parts.update(zip(parts, self.merge(parts), strict=True))
         for word, found in cut.items():
             self.words[word] = b"".join(self.parts[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in found)

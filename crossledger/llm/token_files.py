@@ -8,7 +8,6 @@ documents skips all other stripes and row groups by this metadata alone.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,13 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from crossledger.llm.bpe import WORD, byte_letters
+from crossledger.llm.bpe import TAILS, byte_letters, split_words
 from crossledger.llm.common import Memo, whole
 
 TEXTS_AT_ONCE = 500
 WORD_ENTRIES, PART_ENTRIES = 250_000, 400_000
-# str.split() takes these for white space, the vocabulary doesn't.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
 ORC_OPTIONS = {
     "compression": "zlib",
     "orc.stripe.size": str(64 << 20),
@@ -46,8 +43,6 @@ class Encoder:
     its lower-case stem and of the punctuation behind it.
     """
 
-    TAILS = ".,!?;:*$%&#|"
-
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(source)
@@ -56,7 +51,7 @@ class Encoder:
         self.parts = Memo(None, PART_ENTRIES)
 
     def _parts(self, word: str) -> tuple[str, str]:
-        stem = word.rstrip(self.TAILS)
+        stem = word.rstrip(TAILS)
         if not stem or not stem[-1].lower().isalnum():
             stem = word
         # Python and the library agree on the lower case of Latin letters; others are left to it.
@@ -66,7 +61,7 @@ class Encoder:
         """Packed little-endian 32-bit ids of each text."""
         self.words.trim()
         self.parts.trim()
-        split = [WORD.findall(t) if SEPARATORS.search(t) else t.split() for t in texts]
+        split = split_words(texts)
         new = {word: self._parts(word) for word in set().union(*split).difference(self.words)}
         others = []
         for part in {p for pair in new.values() for p in pair}.difference(self.parts):
