@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crossledger.llm.common import Memo, whole
+from crossledger.llm.common import TEXTS_AT_ONCE, Memo, whole
 
 NONE = np.int64(1) << 62
-TEXTS_AT_ONCE = 500
 CELLS = 1 << 18
 
 # Unicode's White_Space characters, at which the vocabulary's normaliser puts plain spaces.

@@ -11,6 +11,8 @@ from crossledger.session import checkpoint_root
 
 #: Some 40 MB. Workers keep such dictionaries while they serve other operators.
 MEMO_ENTRIES = 200_000
+#: Texts of a batch whose Python objects exist at the same time, where these outweigh the texts.
+TEXTS_AT_ONCE = 500
 
 
 def cut(df: DataFrame) -> DataFrame:

@@ -16,14 +16,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crossledger.llm.common import cut, whole
+from crossledger.llm.common import TEXTS_AT_ONCE, cut, whole
 
 #: Shorter lines are no anchors. They are deleted only between two aligned lines.
 ANCHOR_WORDS = 3
@@ -106,7 +105,20 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "places", "hashes"])
 
 
-@F.pandas_udf(
+_CLEANED = pa.struct([("text", pa.string()), ("removed_words", pa.int64()), ("repeats", pa.list_(pa.int64()))])
+
+
+def _clean(text: str | None, found: list[dict] | None) -> tuple[str | None, int, list[int]]:
+    """What is left of a text, the number of words deleted, and the documents that hold them."""
+    if found is None or text is None:
+        return text, 0, []
+    parts = lines(text)
+    gone, owners = repeated_lines(parts, found)
+    left = "".join(p for i, p in enumerate(parts) if i not in gone) if gone else text
+    return left, sum(len(parts[i].split()) for i in gone), sorted(owners)
+
+
+@F.arrow_udf(
     T.StructType(
         [
             T.StructField("text", T.StringType()),
@@ -115,17 +127,13 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
     )
 )
-def _cleaned(texts: pd.Series, matches: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, found in zip(texts, matches, strict=True):
-        if found is None or text is None:
-            rows.append((text, 0, []))
-            continue
-        parts = lines(text)
-        gone, owners = repeated_lines(parts, found)
-        left = "".join(p for i, p in enumerate(parts) if i not in gone) if gone else text
-        rows.append((left, sum(len(parts[i].split()) for i in gone), sorted(owners)))
-    return pd.DataFrame(rows, columns=["text", "removed_words", "repeats"])
+def _cleaned(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    done = [pa.array([], _CLEANED)]
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        pairs = zip(texts.slice(at, TEXTS_AT_ONCE), matches.slice(at, TEXTS_AT_ONCE), strict=True)
+        rows = [_clean(text.as_py(), found.as_py()) for text, found in pairs]
+        done.append(pa.array([dict(zip(_CLEANED.names, row, strict=True)) for row in rows], _CLEANED))
+    return pa.concat_arrays(done)
 
 
 def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -10,17 +10,19 @@ capitals, punctuation and disguised spellings.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.llm.common import Memo, cut, held_out, whole
+from crossledger.llm.common import TEXTS_AT_ONCE, Memo, cut, held_out, whole
 from crossledger.llm.labelled import MAX_ROWS, labelled_rows
 
 #: Second-person words in English, German, French and Spanish.
@@ -81,6 +83,15 @@ def features(text: str, known: Memo) -> list[float]:
     ]
 
 
+def _text_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(label, half, forms) for (label, half, text); few texts at once, as their forms outweigh them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            label, half, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+            found = [list({f for w in set(_WORD.findall(t.lower())) for f in forms(w)}) for t in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([label, half, pa.array(found, pa.list_(pa.string()))], ["label", "half", "forms"])
+
+
 def learn_lexicons(rows: DataFrame, max_words: int = MAX_LEXICON) -> tuple[frozenset[str], ...]:
     """Lexicons from all ``rows`` (text, label, half) and from the halves 0 and 1 alone.
 
@@ -89,13 +100,10 @@ def learn_lexicons(rows: DataFrame, max_words: int = MAX_LEXICON) -> tuple[froze
     candidates reach the driver.
     """
 
-    @F.pandas_udf("array<string>")
-    def found(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({f for w in set(_WORD.findall(t.lower())) for f in forms(w)}))
-
     cells = [(0, 0.0), (0, 1.0), (1, 0.0), (1, 1.0)]
     texts = dict.fromkeys(cells, 0) | {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
-    counted = rows.select("label", "half", F.explode(found("text")).alias("form")).groupBy("form")
+    held = rows.select("label", "half", "text").mapInArrow(_text_forms, "label double, half int, forms array<string>")
+    counted = held.select("label", "half", F.explode("forms").alias("form")).groupBy("form")
     counted = counted.agg(*[F.count_if((F.col("half") == h) & (F.col("label") == k)).alias(f"n{h}{k:.0f}") for h, k in cells])
     chosen = counted.where(f"n01 + n11 >= {MIN_TEXTS} AND n01 + n11 > n00 + n10").orderBy(F.desc(F.expr("n01 + n11")), "form")
     candidates = chosen.limit(max_words).collect()
