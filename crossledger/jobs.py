@@ -1,6 +1,6 @@
 """Report jobs over a folder of source tables, and a command line to run and export them.
 
-Each job takes a Spark session and a folder holding the twelve source tables as
+Each job takes a Spark session and a folder holding the source tables as
 ``<name>.parquet`` and returns the report as a lazy DataFrame. Jobs run over the whole
 history (``WHOLE_HISTORY``) unless a narrower range is given; the reports' own
 parameters keep their defaults.
@@ -17,7 +17,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossledger.plans import integration, inventory, lifecycle, logistics, overview, posting, serving
+from crossledger.plans import audit, integration, inventory, lifecycle, logistics, overview, posting, serving
 from crossledger.sources.tables import ParquetSource, Tables
 from crossledger.streaming import refresh
 
@@ -189,6 +189,22 @@ def replenishment_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.replenishment_lifecycle(tables(spark, tables_dir))
 
 
+def ledger_sales_without_store_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.ledger_sales_without_store_document(tables(spark, tables_dir))
+
+
+def counted_stock_against_erp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.counted_stock_against_erp(tables(spark, tables_dir))
+
+
+def error_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.error_message_patterns(tables(spark, tables_dir))
+
+
+def store_postings_by_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.store_postings_by_counter(tables(spark, tables_dir))
+
+
 def exception_counts(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return overview.exception_counts(tables(spark, tables_dir), start, end)
 

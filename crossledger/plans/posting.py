@@ -108,6 +108,15 @@ def _first_failure(errors: DataFrame) -> DataFrame:
     )
 
 
+def failed_documents(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Ids of store documents whose posting logged an error: sales by item-journal errors on their
+    lines, returns by errors of any type on lines of the followed return types."""
+    log = t["integration_log"]
+    sales = _failing_errors(_sales_lines(t), log, [LOG_ITEM_JOURNAL])
+    returns = _failing_errors(_return_lines(t).select("doc_id", "line_id"), log, None)
+    return sales.select("doc_id").union(returns.select("doc_id")).distinct()
+
+
 def first_failing_sales_line(t: Mapping[str, DataFrame]) -> DataFrame:
     """For every sales order with a failed item-journal line: its lowest failing line and message."""
     errors = _failing_errors(_sales_lines(t), t["integration_log"], [LOG_ITEM_JOURNAL])

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables.
+"""Declared schemas of the source tables.
 
 Reports read every table through these schemas instead of inferring one, so a source that
 drifts (a renamed or retyped column) fails at the scan rather than deep inside a report.
@@ -37,6 +37,11 @@ COUNT_LINE = _struct(
     ("location", S), ("sku", S), ("qty_counted", QTY), ("system_qty", QTY), ("qty_adjusted", QTY)
 )
 
+LEDGER_ENTRY = _struct(
+    ("entry_no", L), ("item_no", S), ("location_code", S), ("posting_date", TS),
+    ("entry_type", I), ("document_no", S), ("quantity", QTY), ("remaining_qty", QTY),
+)
+
 SCHEMAS: dict[str, StructType] = {
     # ERP side
     "transfer_doc": _struct(
@@ -44,10 +49,9 @@ SCHEMAS: dict[str, StructType] = {
         ("posting_date", TS), ("ext_doc_no", S), ("ext_doc_no_2", S),
         ("created_by_ws", I), ("created_by", S), ("lines", ArrayType(TRANSFER_LINE, True)),
     ),
-    "item_ledger": _struct(
-        ("entry_no", L), ("item_no", S), ("location_code", S), ("posting_date", TS),
-        ("entry_type", I), ("document_no", S), ("quantity", QTY), ("remaining_qty", QTY),
-    ),
+    "item_ledger": LEDGER_ENTRY,
+    # Entries posted or changed since item_ledger was extracted.
+    "ledger_delta": LEDGER_ENTRY,
     "reservation": _struct(
         ("reservation_id", L), ("source_id", S), ("source_line_no", I),
         ("quantity", QTY), ("positive", I),
@@ -78,6 +82,7 @@ SCHEMAS: dict[str, StructType] = {
         ("doc_id", L), ("doc_kind", S), ("doc_no", S), ("sales_type", S), ("doc_at", TS),
         ("closed_at", TS), ("lines", ArrayType(STORE_LINE, True)),
     ),
+    "document_counter": _struct(("doc_id", L), ("counter_code", S)),
     "integration_log": _struct(
         ("log_id", L), ("log_type", S), ("log_status", S), ("log_msg", S),
         ("wms_order_key", S), ("ref_header_id", L), ("ref_detail_id", L), ("created_at", TS),
