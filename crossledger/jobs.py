@@ -205,6 +205,14 @@ def store_postings_by_counter(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit.store_postings_by_counter(tables(spark, tables_dir))
 
 
+def key_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.key_link_audit(tables(spark, tables_dir))
+
+
+def unknown_link_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.unknown_link_keys(tables(spark, tables_dir))
+
+
 def exception_counts(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return overview.exception_counts(tables(spark, tables_dir), start, end)
 
