@@ -14,6 +14,7 @@ exports the report as Parquet under ``/data/reports/stock_shortages/<start>_<end
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -267,12 +268,14 @@ def main(argv=None) -> None:
     parser.add_argument("--end", default=None)
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
+    job = REPORTS[args.report]
+    if (args.start or args.end) and "start" not in inspect.signature(job).parameters:
+        parser.error(f"{args.report} covers all dates and takes no --start or --end")
 
     from crossledger.session import build_session
     from crossledger.sources.sinks import report_stamp, sink_report
 
     spark = build_session()
-    job = REPORTS[args.report]
     if args.start or args.end:
         df = job(spark, args.tables, start=args.start or START, end=args.end or END)
     else:

@@ -32,14 +32,9 @@ CSV_OPTIONS = {
 }
 
 
-def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a report as UTF-8 CSV with a header; the target must not exist yet.
-
-    ``single_file`` funnels the rows through one task and should only be used for
-    reports known to be small; by default every task writes its own part file.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def sink_csv(df: DataFrame, path: str) -> None:
+    """Write a report as UTF-8 CSV part files with a header; the target must not exist yet."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def report_stamp(start=None, end=None, run_at: dt.datetime | None = None) -> str:

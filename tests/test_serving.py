@@ -7,8 +7,10 @@ import glob
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import diff_rows, normalize_rows
+from crossledger import jobs
 from crossledger.plans import logistics, posting, serving
 from crossledger.sources.sinks import CSV_OPTIONS, report_snapshot, sink_csv, sink_report
 from crossledger.sources.tables import Tables
@@ -167,7 +169,7 @@ def test_status_refresh_rebuilds_on_arrival(spark, data_dir, scratch):
 def test_csv_export_keeps_padding_and_quotes(spark, scratch):
     # Made-up report rows with quotes, padding and a NULL.
     df = spark.createDataFrame([("a \"quoted\" msg", "  padded "), (None, "")], "msg string, code string")
-    sink_csv(df, f"{scratch}/csv", single_file=True)
+    sink_csv(df.coalesce(1), f"{scratch}/csv")
     (part,) = glob.glob(f"{scratch}/csv/part-*.csv")
     text = Path(part).read_text(encoding="utf-8")
     assert text.splitlines() == ['msg,code', '"a ""quoted"" msg",  padded ', ',']
@@ -184,7 +186,6 @@ def test_published_report_round_trips(spark, data_dir, scratch):
 
 
 def test_command_line_exports_a_report(spark, data_dir, scratch):
-    from crossledger import jobs
 
     tables_dir = str(data_dir / "sf0.001")
     jobs.main(["delivery_delays", "--tables", tables_dir, "--out", scratch, "--start", "2025-01-01",
@@ -194,3 +195,9 @@ def test_command_line_exports_a_report(spark, data_dir, scratch):
     assert rows_of(exported.select(*expected.columns)) == rows_of(expected)
     jobs.main(["load_durations", "--tables", tables_dir, "--out", scratch, "--format", "csv"])
     assert glob.glob(f"{scratch}/load_durations/*/part-*.csv")
+
+
+def test_command_line_refuses_dates_that_a_report_does_not_take(capsys):
+    with pytest.raises(SystemExit):
+        jobs.main(["load_durations", "--tables", "t", "--out", "o", "--start", "2025-01-01"])
+    assert "takes no --start" in capsys.readouterr().err
