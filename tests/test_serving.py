@@ -186,7 +186,6 @@ def test_published_report_round_trips(spark, data_dir, scratch):
 
 
 def test_command_line_exports_a_report(spark, data_dir, scratch):
-
     tables_dir = str(data_dir / "sf0.001")
     jobs.main(["delivery_delays", "--tables", tables_dir, "--out", scratch, "--start", "2025-01-01",
                "--end", "2025-12-31"])
