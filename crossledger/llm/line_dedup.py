@@ -1,11 +1,12 @@
 """Repeated passages: align documents that share lines, and delete what the later one repeats.
 
 A text is cut at line breaks and sentence ends, and long sentences at commas; these pieces are
-its lines. The n-th occurrence
-of a line gets a hash of its own, so every hash is unique within its document, which is what
-patience diff needs of its anchors. A document is aligned with each earlier one that was the
-first to hold one of its lines. So a line in a million documents gives a million pairs with its
-first holder, not a million times a million. The longest run of anchors in the same order on both
+its lines. Its anchors are every two neighbouring lines, so short lines count as well and common
+ones are told apart by their surroundings, and every line that is long enough to go alone. The
+n-th occurrence of an anchor gets a hash of its own, so every hash is unique within its document,
+which is what patience diff needs. A document is aligned with each earlier one that was the first
+to hold one of its anchors. So an anchor in a million documents gives a million pairs with its
+first holder, not a million times a million. The longest run of lines in the same order on both
 sides is aligned; blocks of aligned lines are deleted from the later document.
 """
 
@@ -24,16 +25,21 @@ from pyspark.sql import types as T
 
 from crossledger.llm.common import TEXTS_AT_ONCE, cut, whole
 
-#: Shorter lines are no anchors. They are deleted only between two aligned lines.
-ANCHOR_WORDS = 3
+#: Shorter lines are always deleted between two aligned lines.
+BRIDGE_WORDS = 3
 #: A block of aligned lines is deleted if it has at least this many words.
 BLOCK_WORDS = 25
 
 #: Sentences of more characters are cut at commas as well.
 LONG_SENTENCE = 120
 
-_COMMAS = re.compile(r",\s+")
-_ENDS = re.compile(r"[.!?]\s+|\n\s*")
+_ENDS, _COMMAS = re.compile(r"[.!?]\s+|\n\s*"), re.compile(r",\s+")
+#: The same for texts that hold one of these marks, which need no space behind them.
+_WIDE = "。！？，、"
+_WIDE_ENDS, _WIDE_COMMAS = re.compile(r"[.!?]\s+|\n\s*|[。！？]\s*"), re.compile(r",\s+|[，、]\s*")
+#: Letters of scripts without spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_MASK, _STEP = (1 << 64) - 1, 0x9E3779B97F4A7C15
 
 
 def _cut(text: str, at: re.Pattern) -> list[str]:
@@ -43,25 +49,36 @@ def _cut(text: str, at: re.Pattern) -> list[str]:
 
 def lines(text: str) -> list[str]:
     """The text's lines, sentences and clauses with the white space behind them; joined they give the text."""
-    return [x for s in _cut(text, _ENDS) for x in ([s] if len(s) <= LONG_SENTENCE else _cut(s, _COMMAS))]
+    ends, commas = (_WIDE_ENDS, _WIDE_COMMAS) if any(mark in text for mark in _WIDE) else (_ENDS, _COMMAS)
+    return [x for s in _cut(text, ends) for x in ([s] if len(s) <= LONG_SENTENCE else _cut(s, commas))]
+
+
+def size(line: str) -> int:
+    """Number of words; where the script puts no spaces between them, two letters count as one."""
+    return len(line.split()) + (0 if line.isascii() else len(_UNSPACED.findall(line)) // 2)
 
 
 def anchors(text: str) -> tuple[list[int], list[int]]:
-    """Positions and hashes of the lines that can anchor an alignment."""
-    places, hashes, seen = [], [], Counter()
-    for i, line in enumerate(lines(text)):
-        words = line.split()
-        if len(words) >= ANCHOR_WORDS:
-            key = " ".join(words)
-            places.append(i)
-            hashes.append(xxhash.xxh64_intdigest(key.encode(), seen[key]) - (1 << 63))
-            seen[key] += 1
-    return places, hashes
+    """Places and hashes of the anchors: 2i for line i alone, 2i + 1 for line i with the next one."""
+    keys = [" ".join(line.split()) for line in lines(text)]
+    values = [xxhash.xxh64_intdigest(key.encode()) for key in keys]
+    found = [(3 * a + b) & _MASK for a, b in zip(values, values[1:], strict=False)]
+    places = list(range(1, 2 * len(found), 2))
+    for i, key in enumerate(keys):
+        if len(key) >= 2 * BLOCK_WORDS - 1 and (key.count(" ") >= BLOCK_WORDS - 1 or size(key) >= BLOCK_WORDS):
+            places.append(2 * i)
+            found.append(values[i])
+    if len(set(found)) < len(found):
+        seen: Counter[int] = Counter()
+        for i, value in enumerate(found):
+            found[i] = (value + seen[value] * _STEP) & _MASK
+            seen[value] += 1
+    return places, [value - (1 << 63) for value in found]
 
 
 def in_order(pairs: list[tuple[int, int]]) -> list[int]:
     """Places of the longest run of (place, other place) that rises on both sides (patience sorting)."""
-    pairs = sorted(set(pairs))
+    pairs = sorted(set(pairs), key=lambda p: (p[0], -p[1]))  # so a place is taken once
     tops, at, back = [], [], []
     for i, (_, other) in enumerate(pairs):
         pile = bisect_left(tops, other)
@@ -75,18 +92,19 @@ def in_order(pairs: list[tuple[int, int]]) -> list[int]:
 
 
 def repeated_lines(parts: list[str], matches: list[dict], block_words: int = BLOCK_WORDS) -> tuple[set[int], set]:
-    """Lines to delete and the earlier documents that hold them, from matches (place, owner, owner_place)."""
+    """Lines to delete and the earlier documents that hold them, from matches (place, owner, owner_place) of anchors."""
     by_owner: dict = {}
     for m in matches:
-        by_owner.setdefault(m["owner"], []).append((m["place"], m["owner_place"]))
+        (place, two), other = divmod(m["place"], 2), m["owner_place"] // 2
+        by_owner.setdefault(m["owner"], []).extend((place + k, other + k) for k in range(two + 1))
     source: dict[int, set] = {}
     for owner, pairs in by_owner.items():
         for place in in_order(pairs):
             source.setdefault(place, set()).add(owner)
     gone, owners, block = set(), set(), []
-    sizes = [len(p.split()) for p in parts]
+    sizes = [size(p) for p in parts]
     for i in range(len(parts) + 1):
-        if i < len(parts) and (i in source or (block and sizes[i] < ANCHOR_WORDS)):
+        if i < len(parts) and (i in source or (block and sizes[i] < BRIDGE_WORDS)):
             block.append(i)
             continue
         while block and block[-1] not in source:

@@ -136,6 +136,17 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert in_order([(0, 5), (1, 1), (2, 2), (3, 9), (4, 3)]) == [1, 2, 4]
 
 
+def test_short_lines_belong_to_the_passage_around_them(spark):
+    copy = "Indeed.\n" + ". ".join(words(i, 12) for i in range(4)) + ". Really."
+    menu = "\n".join(f"Item {i}" for i in range(20)) + "\n"
+    unspaced = "".join(chr(0x4E00 + 37 * i % 5000) + "。" * (i % 20 == 19) for i in range(100))
+    own = [words(i, 40) + ".\n" for i in (21, 22, 23)]
+    rows = docs(spark, [(1, copy), (2, copy), (3, own[0] + menu), (4, menu + own[1]), (5, unspaced), (6, own[2] + unspaced), (7, "Indeed. Really.")])
+    got = {r.doc_id: r.text for r in line_report(rows).collect()}
+    assert got[1] == copy and got[2] == "" and got[3] == own[0] + menu and got[4] == own[1]
+    assert got[5] == unspaced and got[6] == own[2] and got[7] == "Indeed. Really."
+
+
 def labelled(spark, bad, good, label):
     rng = random.Random(3)
     texts = [(i, bad(rng) if i % 4 == 0 else good(rng)) for i in range(600)]
