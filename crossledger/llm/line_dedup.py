@@ -6,16 +6,19 @@ ones are told apart by their surroundings, and every line that is long enough to
 n-th occurrence of an anchor gets a hash of its own, so every hash is unique within its document,
 which is what patience diff needs. A document is aligned with each earlier one that was the first
 to hold one of its anchors. So an anchor in a million documents gives a million pairs with its
-first holder, not a million times a million. The longest run of lines in the same order on both
-sides is aligned; blocks of aligned lines are deleted from the later document.
+first holder, not a million times a million. Further occurrences also match the first one, for
+passages that the later document holds more often. The longest run of lines in the same order on
+both sides is aligned, and so is every other run of a block's size, for passages in another order;
+blocks of aligned lines are deleted from the later document.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -59,19 +62,25 @@ def size(line: str) -> int:
 
 
 def anchors(text: str) -> tuple[list[int], list[int]]:
-    """Places and hashes of the anchors: 2i for line i alone, 2i + 1 for line i with the next one."""
+    """Places and hashes of the anchors: 4i for line i alone, 4i + 1 for line i with the next one.
+
+    A further occurrence has a second hash, that of the first one, and there its place is 2 higher.
+    """
     keys = [" ".join(line.split()) for line in lines(text)]
     values = [xxhash.xxh64_intdigest(key.encode()) for key in keys]
     found = [(3 * a + b) & _MASK for a, b in zip(values, values[1:], strict=False)]
-    places = list(range(1, 2 * len(found), 2))
+    places = list(range(1, 4 * len(found), 4))
     for i, key in enumerate(keys):
         if len(key) >= 2 * BLOCK_WORDS - 1 and (key.count(" ") >= BLOCK_WORDS - 1 or size(key) >= BLOCK_WORDS):
-            places.append(2 * i)
+            places.append(4 * i)
             found.append(values[i])
     if len(set(found)) < len(found):
         seen: Counter[int] = Counter()
-        for i, value in enumerate(found):
-            found[i] = (value + seen[value] * _STEP) & _MASK
+        for i, value in enumerate(found[:]):
+            if seen[value]:
+                places.append(places[i])
+                found.append((value + seen[value] * _STEP) & _MASK)
+                places[i] += 2
             seen[value] += 1
     return places, [value - (1 << 63) for value in found]
 
@@ -91,18 +100,42 @@ def in_order(pairs: list[tuple[int, int]]) -> list[int]:
     return found[::-1]
 
 
+def runs(pairs: list[tuple[int, int]]) -> list[list[int]]:
+    """Places of all (place, other place), dealt to runs that rise on both sides.
+
+    Each pair continues the run that ended closest before it on the other side, so a passage stays
+    in one run wherever it stands.
+    """
+    tops, found = [], []
+    for place, other in sorted(set(pairs), key=lambda p: (p[0], -p[1])):
+        at = bisect_left(tops, other) - 1
+        run = found.pop(at) if at >= 0 else []
+        if at >= 0:
+            del tops[at]
+        run.append(place)
+        at = bisect_right(tops, other)
+        tops.insert(at, other)
+        found.insert(at, run)
+    return found
+
+
 def repeated_lines(parts: list[str], matches: list[dict], block_words: int = BLOCK_WORDS) -> tuple[set[int], set]:
     """Lines to delete and the earlier documents that hold them, from matches (place, owner, owner_place) of anchors."""
     by_owner: dict = {}
     for m in matches:
-        (place, two), other = divmod(m["place"], 2), m["owner_place"] // 2
-        by_owner.setdefault(m["owner"], []).extend((place + k, other + k) for k in range(two + 1))
+        (place, kind), other = divmod(m["place"], 4), m["owner_place"] // 4
+        pairs = [(place + k, other + k) for k in range(kind % 2 + 1)]
+        counted, every = by_owner.setdefault(m["owner"], ([], []))
+        every += pairs
+        if kind < 2:
+            counted += pairs
     source: dict[int, set] = {}
-    for owner, pairs in by_owner.items():
-        for place in in_order(pairs):
+    sizes = [size(p) for p in parts]
+    for owner, (counted, every) in by_owner.items():
+        others = [run for run in runs(every) if sum(sizes[i] for i in run) >= block_words]
+        for place in chain(in_order(counted), *others):
             source.setdefault(place, set()).add(owner)
     gone, owners, block = set(), set(), []
-    sizes = [size(p) for p in parts]
     for i in range(len(parts) + 1):
         if i < len(parts) and (i in source or (block and sizes[i] < BRIDGE_WORDS)):
             block.append(i)

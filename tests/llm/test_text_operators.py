@@ -147,6 +147,14 @@ def test_short_lines_belong_to_the_passage_around_them(spark):
     assert got[5] == unspaced and got[6] == own[2] and got[7] == "Indeed. Really."
 
 
+def test_passages_go_in_any_order_and_number(spark):
+    long, short = (". ".join(words(seed + i, 12) for i in range(n)) + ".\n" for seed, n in ((40, 6), (50, 3)))
+    own = [words(i, 40) + ".\n" for i in (31, 32, 33)]
+    rows = docs(spark, [(1, long + own[0] + short), (2, short + own[1] + long), (3, short + long), (4, short + own[2] + short + long + short)])
+    got = {r.doc_id: r.text for r in line_report(rows).collect()}
+    assert got == {1: long + own[0] + short, 2: own[1], 3: "", 4: own[2]}
+
+
 def labelled(spark, bad, good, label):
     rng = random.Random(3)
     texts = [(i, bad(rng) if i % 4 == 0 else good(rng)) for i in range(600)]
