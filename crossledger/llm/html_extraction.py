@@ -26,6 +26,8 @@ MAX_PAGES = 5000
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Their text is never shown. If one isn't closed, only code hides the rest of the page.
+CODE = frozenset("script style".split())
 HIDDEN = frozenset("script style template noscript title svg iframe object select button textarea".split())
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SAME_CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -37,6 +39,8 @@ AROUND = frozenset(
     "cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo recommended related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Odds of content for an element with such a word as a whole name. As a part of a name it is a look like others.
+NAMED_ODDS = 1e-4
 #: Words that name the article.
 ARTICLE = frozenset("article main articlebody story".split())
 
@@ -50,10 +54,11 @@ class Page:
     """The block elements of a page in document order, and its text in pieces that name their element."""
 
     def __init__(self, html: str):
-        self.parents, self.tags, self.around, self.article = [-1], ["html"], [False], [False]
+        self.parents, self.tags, self.around, self.article = [-1], ["html"], [0], [False]
         self.own: list[list[str]] = [[]]
         self.links = [0]
         self.pieces: list[tuple[int, list[str]]] = []
+        unclosed: set[str] = set()
         stack, at, linked, end = [0], 0, False, len(_OPEN_END.sub("", html[-5000:])) + max(0, len(html) - 5000)
         while at < end:
             tag = _TAG.search(html, at, end)
@@ -74,27 +79,34 @@ class Page:
                     linked = False
                 continue
             if name in HIDDEN:
+                if name in unclosed or tag[3].endswith("/"):
+                    continue
                 close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at, end)
-                at = close.end() if close else end
+                if close or name in CODE:
+                    at = close.end() if close else end
+                else:
+                    unclosed.add(name)
                 continue
             if name in VOID:
                 self._text(stack[-1], "\n", linked)
                 continue
-            words = set()
+            names, words = {name}, {name}
             if tag[3]:
-                words = {w for m in _NAMES.finditer(tag[3]) for w in _LETTERS.findall((m[1] or m[2] or m[3] or "").lower())}
-            if name in INLINE and not words & AROUND:
+                found = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(tag[3])).lower()
+                names.update(found.split())
+                words.update(_LETTERS.findall(found))
+            around = 2 if names & AROUND else 1 if words & AROUND else 0
+            if name in INLINE and not around:
                 continue
             shut = SAME_CLOSES.get(name, ("p",) if name in CLOSES_P else ())
             if shut and self.tags[stack[-1]] in shut:
                 stack.pop()
                 if name == "tr" and self.tags[stack[-1]] == "tr":
                     stack.pop()
-            words.add(name)
             self.parents.append(stack[-1])
             self.tags.append(name)
-            self.around.append(bool(words & AROUND))
-            self.article.append(bool(words & ARTICLE))
+            self.around.append(around)
+            self.article.append(bool((names if around else words) & ARTICLE) and around < 2)
             self.own.append([])
             self.links.append(0)
             stack.append(len(self.tags) - 1)
@@ -133,7 +145,7 @@ class Page:
             return None
         found: list[bool] = []
         for i, parent in enumerate(self.parents):
-            found.append(not self.around[i] and (self.article[i] or (parent >= 0 and found[parent])))
+            found.append(self.around[i] < 2 and (self.article[i] or (parent >= 0 and found[parent])))
         return found
 
     def text(self, content: list[bool]) -> str:
@@ -149,14 +161,14 @@ def _bounded(odds: float) -> float:
 class Potentials:
     """Odds of content for every look, and the chances of a child's state given its parent's.
 
-    An element whose names say that it surrounds the article is taken at its word: its state is
-    known, and its neighbours learn nothing from each other through it.
+    An element whose whole name says that it surrounds the article has low odds, but much text
+    in it can outweigh them.
     """
 
     def __init__(self, counts: dict[str, tuple[float, float]]):
         # A few assumed elements let collections without labels start, and keep every chance above zero.
-        assumed = {"links 2": (3, 1), "words 3": (1, 9), "sentence True": (1, 5), "parent 0": (5, 1), "parent 1": (1, 9), "parent around": (200, 1)}
-        total = [sum(counts.get(f"around {v}", (0, 0))[k] for v in (True, False)) + 10 for k in (0, 1)]
+        assumed = {"links 2": (3, 1), "words 3": (1, 9), "sentence True": (1, 5), "parent 0": (5, 1), "parent 1": (1, 9)}
+        total = [sum(counts.get(f"around {v}", (0, 0))[k] for v in (0, 1, 2)) + 10 for k in (0, 1)]
         seen = {
             look: [counts.get(look, (0, 0))[k] + assumed.get(look, (0, 0))[k] for k in (0, 1)] for look in {*counts, *assumed}
         }
@@ -164,7 +176,9 @@ class Potentials:
         # step[parent][child]; no parent decides alone.
         rows = [seen["parent 0"], seen["parent 1"]]
         self.step = [[min(0.98, max(0.02, n / sum(row))) for n in row] for row in rows]
-        self.under_around = seen["parent around"][1] / seen["parent around"][0]
+
+        # What surrounds the article by name rarely holds a part of it.
+        self.under_named = (0.98, 0.02)
 
     def own_odds(self, page: Page) -> list[float]:
         """Odds of content by an element's own looks. They depend on each other, so together they count ten to one at most."""
@@ -172,26 +186,24 @@ class Potentials:
         for looks, around, article in zip(page.looks(), page.around, page.article, strict=True):
             odds = 1.0
             for look in looks:
-                odds *= self.odds.get(look, 1.0)
-            found.append(0.0 if around else min(10.0, max(0.1, odds)) * (1e9 if article else 1))
+                odds *= 1.0 if look == "around 2" else self.odds.get(look, 1.0)
+            found.append(min(10.0, max(0.1, odds)) * (1e9 if article else NAMED_ODDS if around == 2 else 1))
         return found
 
     def marginals(self, page: Page) -> list[float]:
         """The chance of each element to be content, by messages up and then down the tree."""
-        (t00, t01), (t10, t11) = self.step
+        t10, t11 = self.step[1]
         belief, up = self.own_odds(page), [1.0] * len(page.tags)
         for i in range(len(belief) - 1, 0, -1):
             parent = page.parents[i]
-            if not (page.around[i] or page.around[parent]):
-                up[i] = (t10 + t11 * belief[i]) / (t00 + t01 * belief[i])
-                belief[parent] = _bounded(belief[parent] * up[i])
+            t00, t01 = self.under_named if page.around[parent] == 2 else self.step[0]
+            up[i] = (t10 + t11 * belief[i]) / (t00 + t01 * belief[i])
+            belief[parent] = _bounded(belief[parent] * up[i])
         for i in range(1, len(belief)):
             parent = page.parents[i]
-            if page.around[parent]:
-                belief[i] *= self.under_around
-            elif not page.around[i]:
-                rest = _bounded(belief[parent] / up[i])
-                belief[i] = _bounded(belief[i] * (t01 + t11 * rest) / (t00 + t10 * rest))
+            t00, t01 = self.under_named if page.around[parent] == 2 else self.step[0]
+            rest = _bounded(belief[parent] / up[i])
+            belief[i] = _bounded(belief[i] * (t01 + t11 * rest) / (t00 + t10 * rest))
         return [b / (1 + b) for b in belief]
 
 
@@ -204,9 +216,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if labels:
                 for i, looks in enumerate(page.looks()):
                     seen.update((look, labels[i]) for look in looks)
-                    if i and not page.around[i]:
-                        parent = page.parents[i]
-                        seen[f"parent {'around' if page.around[parent] else int(labels[parent])}", labels[i]] += 1
+                    if i and page.around[i] < 2:
+                        seen[f"parent {int(labels[page.parents[i]])}", labels[i]] += 1
     rows = [(look, n * (not label), n * label) for (look, label), n in seen.items()]
     kinds = (pa.string(), pa.int64(), pa.int64())
     columns = [pa.array([int(r[i]) if i else r[i] for r in rows], kind) for i, kind in enumerate(kinds)]

@@ -208,6 +208,16 @@ def test_main_text_of_pages(spark):
     assert got[2:] == ["Cut off", "", ""]
 
 
+def test_names_alone_do_not_hide_an_article(spark):
+    # Made-up pages whose layout names hold words like "sidebar", and hidden elements that never end.
+    says = "This sentence is a part of the article, and it has more than twenty words, so that its length speaks for it as well."
+    names = ("post with-sidebar", "elementor-widget-container", "content share-enabled")
+    pages = [f"<nav><a>Home</a></nav><article><div class='{n}'><p>{says}<p>{says}</div></article>" for n in names]
+    pages += [f"<article><p>{says}</p>{tag}<p>{says}</p></article>" for tag in ("<svg/>", "<button>", "<object>")]
+    rows = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert [r.text for r in extract_text(rows).collect()] == [f"{says} {says}"] * 6
+
+
 def test_replies_are_linked_by_quotes(spark):
     # Made-up conversation.
     turns = [
