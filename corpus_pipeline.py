@@ -38,8 +38,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Keep one document of each group of near duplicates: texts with 80 % of their shingles in common."""
+    dropped = near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -2,8 +2,9 @@
 
 1. Every text becomes its set of 5-word shingles. Texts with equal sets are one node from here on.
 2. Min-max hashing keeps the smallest and the largest value under each permutation, so 144
-   permutations give 288 signature values. These form 36 bands of 8. Two sets with a similarity
-   of 0.85 share no band with a probability of about 0.00001.
+   permutations give 288 signature values. These form bands, 36 of 8 values for a similarity of
+   0.85 and 38 of 6 for 0.80: two sets that are just similar enough share no band with a
+   probability of about 0.00001, whatever the similarity asked for.
 3. Every holder of a band links to the band's smallest id. The connected clusters contain all
    true links, and no group is ever expanded into pairs.
 4. Clusters are confirmed on the whole sets. A search starts at one text, takes out of the
@@ -26,16 +27,25 @@ from pyspark.sql import functions as F
 from crossledger.llm.common import components, cut, mix, whole, word_hashes, word_memo
 
 SHINGLE_WORDS = 5
-BANDS, BAND_VALUES = 36, 8
-PERMUTATIONS = BANDS * BAND_VALUES // 2
+#: Signature values, unless a very low similarity needs more; values of a band at most; chance to miss a link.
+VALUES, BAND_VALUES, MISSED = 288, 8, 1.1e-5
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 1_000_000
 
 _random = np.random.default_rng(20240229)
-_FACTORS = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
+_FACTORS, _OFFSETS = _random.integers(0, 1 << 63, (2, 600), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _random.integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and values in each, so that hardly any pair of ``percent`` similarity is missed."""
+    for rows in range(BAND_VALUES, 0, -1):
+        shared = min(0.99999, (percent / 100) ** rows)
+        bands = math.ceil(math.log(MISSED) / math.log(1 - shared))
+        if bands * rows <= VALUES:
+            break
+    return bands, rows
+
+
 def shingles(text: str, memo, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles.
 
@@ -53,35 +63,43 @@ def shingles(text: str, memo, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """Smallest and largest value of a set under every permutation."""
-    low, high = np.full(PERMUTATIONS, ~np.uint64(0)), np.zeros(PERMUTATIONS, np.uint64)
+def signature(hashes: np.ndarray, values: int = VALUES) -> np.ndarray:
+    """Smallest and largest value of a set under every permutation, ``values`` in all."""
+    n = (values + 1) // 2
+    low, high = np.full(n, ~np.uint64(0)), np.zeros(n, np.uint64)
     for at in range(0, len(hashes), 4096):
-        values = np.multiply.outer(_FACTORS, hashes[at : at + 4096]) + _OFFSETS[:, None]
-        np.minimum(low, values.min(axis=1), out=low)
-        np.maximum(high, values.max(axis=1), out=high)
-    return np.concatenate([low, high])
+        moved = np.multiply.outer(_FACTORS[:n], hashes[at : at + 4096]) + _OFFSETS[:n, None]
+        np.minimum(low, moved.min(axis=1), out=low)
+        np.maximum(high, moved.max(axis=1), out=high)
+    return np.concatenate([low, high])[:values]
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
+def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
     """One hash per band of signature values; equal values in different bands differ."""
-    rows = values.reshape(BANDS, BAND_VALUES) * _PLACES[:BAND_VALUES]
-    return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    rows = values.reshape(bands, -1)
+    rows = rows * _PLACES[: rows.shape[1]]
+    return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo = word_memo()
-    for batch in batches:
-        sizes, digests, bands = [], [], []
-        for text in batch.column(1):
-            found = shingles(text.as_py(), memo)
-            sizes.append(len(found))
-            digests.append(xxhash.xxh128_digest(found.tobytes()))
-            bands.append(band_keys(signature(found)) if len(found) else [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["id", "size", "digest", "bands"],
-        )
+def _sketch(percent: int):
+    """Texts to the size, digest and band hashes of their shingle sets."""
+    n_bands, rows = band_shape(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = word_memo()
+        for batch in batches:
+            sizes, digests, bands = [], [], []
+            for text in batch.column(1):
+                found = shingles(text.as_py(), memo)
+                sizes.append(len(found))
+                digests.append(xxhash.xxh128_digest(found.tobytes()))
+                bands.append(band_keys(signature(found, n_bands * rows), n_bands) if len(found) else [])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "size", "digest", "bands"],
+            )
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +206,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept. An empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text"))
-    sketches = cut(texts.mapInArrow(_sketch, "id long, size long, digest binary, bands array<long>"))
+    sketches = cut(texts.mapInArrow(_sketch(percent), "id long, size long, digest binary, bands array<long>"))
     sets = cut(
         sketches.where("id IS NOT NULL AND size > 0")
         .groupBy("digest")

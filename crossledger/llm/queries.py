@@ -45,7 +45,7 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
-    return near_duplicates(table(spark, sf_dir, "documents"))
+    return near_duplicates(table(spark, sf_dir, "documents"), percent=85)
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

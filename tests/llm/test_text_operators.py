@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import near_dedup
 from crossledger.llm.bpe import bpe_round_trip
 from crossledger.llm.decontamination import contamination, decontaminate
 from crossledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crossledger.llm.html_extraction import extract_text
 from crossledger.llm.line_dedup import dedup_lines, in_order, line_report
-from crossledger.llm.near_dedup import linked_pairs, near_duplicates
+from crossledger.llm.near_dedup import band_shape, linked_pairs, near_duplicates
 from crossledger.llm.quality import quality_scores
 from crossledger.llm.quoted_replies import reply_ordered
 from crossledger.llm.token_files import ids_crc32, read_tokens, write_tokens
@@ -93,6 +94,21 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_bands_fit_every_similarity():
+    assert band_shape(85) == (36, 8)
+    for percent in range(1, 101):
+        bands, rows = band_shape(percent)
+        assert (1 - (percent / 100) ** rows) ** bands < 0.000012 and bands * rows <= 1200
+
+
+def test_the_pipeline_drops_near_copies_from_80_percent(spark):
+    text = words(7, 200).split()
+    changed = [w if i not in (40, 90, 140, 190) else "other" for i, w in enumerate(text)]  # 176 of 216 shingles shared
+    rows = docs(spark, [(1, " ".join(text)), (2, " ".join(changed))])
+    assert [r.doc_id for r in near_dedup(spark, rows, "").collect()] == [1]
+    assert all(r.kept for r in near_duplicates(rows, percent=85).collect())
+
+
 def test_tokens_match_the_library_in_memory_and_in_files(spark, vocabulary, scratch):
     texts = [(3, "Hello, WORLD's don't"), (1, None), (2, "<|endoftext|>é ½ 日本\x1cİ."), (8, "ab" * 3000), (5, words(1, 2000))]
     library = Tokenizer.from_str(vocabulary)
