@@ -13,8 +13,10 @@ from crossledger.llm.bpe import bpe_round_trip
 from crossledger.llm.decontamination import contamination, contamination_report
 from crossledger.llm.exact_dedup import exact_duplicates
 from crossledger.llm.html_extraction import extract_text
+from crossledger.llm.lexical_search import ranked_search
 from crossledger.llm.line_dedup import line_report
 from crossledger.llm.near_dedup import near_duplicates
+from crossledger.llm.personal_data import personal_data, personal_data_report
 from crossledger.llm.quality import quality_scores
 from crossledger.llm.token_files import ids_crc32, read_tokens, write_tokens
 from crossledger.llm.toxicity import toxicity_scores
@@ -89,3 +91,13 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = posixpath.join(checkpoint_root(spark), "tokens", uuid.uuid4().hex)
     write_tokens(table(spark, sf_dir, "documents"), path, vocabulary(), END_ID)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds e-mail or IP addresses, card or phone numbers."""
+    return personal_data_report(personal_data(table(spark, sf_dir, "documents")))
