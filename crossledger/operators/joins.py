@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.functions.text import code_in_sql, normalize_key_sql
+from crossledger.functions.text import code_in_sql, fold_sql, normalize_key_sql
 
 KeySpec = str | Column
 
@@ -88,15 +88,15 @@ def join_optional_where(left: DataFrame, right: DataFrame, on, condition: Column
 
 
 def join_stock(lines: DataFrame, stock: DataFrame, item: str, location: str, out: str) -> DataFrame:
-    """Attach pre-aggregated stock on (item, location); no stock becomes 0.
+    """Attach stock on (item, location), ignoring case and trailing spaces; no stock becomes 0.
 
-    ``stock`` has one row per key (``stock_on_hand``), so the join never multiplies lines.
+    Stock under several spellings of one key is summed first, so the join never multiplies lines.
     """
-    s = stock.selectExpr("item_no AS _s_item", "location_code AS _s_loc", "remaining_qty AS _s_qty")
-    joined = lines.join(s, F.expr(f"{item} = _s_item AND {location} = _s_loc"), "left")
-    return joined.selectExpr("*", f"coalesce(_s_qty, CAST(0 AS DECIMAL(18, 5))) AS {out}").drop(
-        "_s_item", "_s_loc", "_s_qty"
+    s = stock.groupBy(F.expr(f"{fold_sql('item_no')} AS _s_item"), F.expr(f"{fold_sql('location_code')} AS _s_loc")).agg(
+        F.expr("sum(remaining_qty) AS _s_qty")
     )
+    joined = join_on_keys(lines, s, [fold_sql(item), fold_sql(location)], ["_s_item", "_s_loc"], "left")
+    return joined.selectExpr("*", f"CAST(coalesce(_s_qty, 0) AS DECIMAL(18, 5)) AS {out}").drop("_s_item", "_s_loc", "_s_qty")
 
 
 def error_rows(log: DataFrame, types: Sequence[str] | None = None) -> DataFrame:

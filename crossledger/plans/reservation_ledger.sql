@@ -11,10 +11,10 @@ lines AS (
     FROM headers
 ),
 stock AS (
-    SELECT item_no, location_code, sum(remaining_qty) AS remaining_qty
+    SELECT lower(rtrim(item_no)) AS item_no, lower(rtrim(location_code)) AS location_code, sum(remaining_qty) AS remaining_qty
     FROM item_ledger
     WHERE entry_type IN (0, 1, 2, 4) AND remaining_qty > 0
-    GROUP BY item_no, location_code
+    GROUP BY ALL
 ),
 reservations AS (
     SELECT * FROM reservation WHERE source_id IS NOT NULL AND trim(source_id) <> ''
@@ -26,17 +26,17 @@ joined AS (
            CAST(coalesce(s.remaining_qty, 0) AS DECIMAL(18, 5)) AS initial_stock,
            r.reservation_id, r.quantity AS reserved_qty, r.source_id, r.source_line_no, r.positive
     FROM lines l
-    LEFT JOIN stock s ON l.line.item_no = s.item_no AND l.from_code = s.location_code
-    LEFT JOIN reservations r ON l.transfer_no = r.source_id AND l.line.line_no = r.source_line_no
+    LEFT JOIN stock s ON lower(rtrim(l.line.item_no)) = s.item_no AND lower(rtrim(l.from_code)) = s.location_code
+    LEFT JOIN reservations r ON lower(rtrim(l.transfer_no)) = lower(rtrim(r.source_id)) AND l.line.line_no = r.source_line_no
 ),
 running AS (
     SELECT *,
         CAST(transfer_qty - sum(abs(coalesce(reserved_qty, 0))) OVER (
-            PARTITION BY transfer_no, item_no, line_no
+            PARTITION BY lower(rtrim(transfer_no)), lower(rtrim(item_no)), line_no
             ORDER BY reservation_id NULLS FIRST, line_pos
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18, 5)) AS unreserved_qty,
         CAST(initial_stock + sum(coalesce(reserved_qty, 0)) OVER (
-            PARTITION BY item_no, from_code
+            PARTITION BY lower(rtrim(item_no)), lower(rtrim(from_code))
             ORDER BY posting_date, transfer_no, line_no, reservation_id NULLS FIRST, line_pos
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18, 5)) AS available_qty
     FROM joined

@@ -187,3 +187,31 @@ def test_shortage_aging_bands(spark):
         ("L1", "0-7", 2, Decimal(8)), ("L1", "8-30", 1, Decimal(5))]
     newest = inventory.shortage_aging(t, "2024-01-01", "2024-01-31", ACCOUNT).collect()
     assert [(r.age_band, r.shortages, r.balance_to_reserve) for r in newest] == [("0-7", 3, Decimal(13))]
+
+
+def test_keys_ignore_case_and_trailing_spaces(spark):
+    """One item and one transfer under several spellings, in the ledger and in the reports built on it."""
+    transfers = [
+        {"transfer_no": "TR1", "from_code": "c1", "to_code": "C9", "status": 0, "posting_date": dt.datetime(2024, 1, 1),
+         "created_by": ACCOUNT, "ext_doc_no": "H", "ext_doc_no_2": "X",
+         "lines": [{"line_no": 1, "item_no": "IT1", "outstanding_qty": 5}]},
+        {"transfer_no": "TR2", "from_code": "C1 ", "to_code": "C9", "status": 0, "posting_date": dt.datetime(2024, 1, 2),
+         "created_by": ACCOUNT, "ext_doc_no": "H", "ext_doc_no_2": "X",
+         "lines": [{"line_no": 1, "item_no": "it1 ", "outstanding_qty": 4}]},
+    ]
+    ledger = [
+        {"entry_no": i, "item_no": item, "location_code": place, "entry_type": 0, "remaining_qty": 1, "quantity": 1}
+        for i, (item, place) in enumerate([("it1", "C1"), ("IT1 ", "C1"), ("IT1", "c1 ")])
+    ]
+    reservations = [{"reservation_id": 1, "source_id": "tr1 ", "source_line_no": 1, "quantity": -3, "positive": 0}]
+    t = tables(spark, transfer_doc=transfers, item_ledger=ledger, reservation=reservations)
+    rows = {r.transfer_no: r for r in inventory.reservation_ledger(t, account=ACCOUNT).collect()}
+    assert len(rows) == 2
+    assert (rows["TR1"].initial_stock, rows["TR1"].unreserved_qty, rows["TR1"].available_qty) == (3, 2, 0)
+    assert (rows["TR2"].initial_stock, rows["TR2"].available_qty, rows["TR2"].balance_to_reserve) == (3, 0, 4)
+    short = inventory.stock_shortages(t, account=ACCOUNT).collect()
+    assert [(r.transfer_no, r.item_no, r.balance_to_reserve) for r in short] == [("TR2", "it1 ", 4)]
+    assert [r.row_no for r in inventory.numbered_shortages(t, account=ACCOUNT).collect()] == [1]
+    for keep in (True, False):
+        months = inventory.monthly_shortages(t, account=ACCOUNT, drop_null_keys=keep).collect()
+        assert [(r.location_code, r.balance_to_reserve) for r in months] == [("C1 ", 4)]
