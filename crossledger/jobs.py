@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossledger.plans import audit, integration, inventory, lifecycle, logistics, overview, posting, serving
+from crossledger.plans import audit, delivery, integration, inventory, lifecycle, logistics, overview, posting, serving
+from crossledger.session import checkpoint_root
 from crossledger.sources.tables import ParquetSource, Tables
-from crossledger.streaming import refresh
+from crossledger.streaming import refresh, stock
 
 # A range that holds every date a report can meet, for runs over the whole history.
 WHOLE_HISTORY = ("1900-01-01", "9999-12-31")
@@ -214,6 +216,16 @@ def unknown_link_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.unknown_link_keys(tables(spark, tables_dir))
 
 
+def posting_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posting.posting_backlog_by_day(tables(spark, tables_dir))
+
+
+def report_delivery(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Deliver the reports of the last months to a new folder under the checkpoint root."""
+    out = f"{checkpoint_root(spark)}/deliveries/{uuid.uuid4().hex}"
+    return delivery.report_delivery(spark, tables(spark, tables_dir), out, as_of)
+
+
 def exception_counts(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return overview.exception_counts(tables(spark, tables_dir), start, end)
 
@@ -228,16 +240,16 @@ def replenishment_status_snapshot(spark: SparkSession, tables_dir: str) -> DataF
     return serving.replenishment_status_snapshot(tables(spark, tables_dir), path, START, END)
 
 
-def _log_path(tables_dir: str) -> str:
-    # A glob matches the log whether it is one Parquet file or a folder of them.
-    return f"{tables_dir.rstrip('/')}/integration_log.parque[t]"
+def _stream_path(tables_dir: str, name: str) -> str:
+    # A glob matches a table whether it is one Parquet file or a folder of them.
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def replenishment_status_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the whole integration log and return the snapshot it kept current."""
     base = refresh.stream_location(spark, "replenishment_status_refresh", tables_dir, START, END)
     refresh.refresh_replenishment_status(
-        tables(spark, tables_dir), _log_path(tables_dir), START, END, f"{base}/snapshot", f"{base}/checkpoint"
+        tables(spark, tables_dir), _stream_path(tables_dir, "integration_log"), START, END, f"{base}/snapshot", f"{base}/checkpoint"
     )
     return refresh.read_refreshed(spark, f"{base}/snapshot")
 
@@ -247,11 +259,20 @@ def unposted_sales_on_log_arrival(spark: SparkSession, tables_dir: str) -> DataF
     base = refresh.stream_location(spark, "unposted_sales_on_log_arrival", tables_dir, START, END)
     current = tables(spark, tables_dir)
     refresh.maintain_unposted_sales(
-        current, _log_path(tables_dir), START, END, f"{base}/state", f"{base}/checkpoint"
+        current, _stream_path(tables_dir, "integration_log"), START, END, f"{base}/state", f"{base}/checkpoint"
     )
     return refresh.read_unposted_sales(current, f"{base}/state")
 
 
+def stock_on_ledger_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all arriving ledger entries and return the stock that they leave."""
+    base = refresh.stream_location(spark, "stock_on_ledger_arrival", tables_dir)
+    stock.maintain_stock(
+        tables(spark, tables_dir), _stream_path(tables_dir, "ledger_delta"), f"{base}/stock", f"{base}/checkpoint"
+    )
+    return stock.read_stock(spark, f"{base}/stock")
+
+
 REPORTS = {
     name: fn
     for name, fn in dict(globals()).items()

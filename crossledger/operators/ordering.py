@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def sort_report(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Multi-key sort in mixed directions; NULLs sort lowest (first ascending, last descending)."""
-    return df.orderBy(*order)
+    """Multi-key sort in mixed directions, by column names (``"-name"`` descends) or Columns.
+
+    NULLs sort lowest: first ascending, last descending.
+    """
+    keys = [F.desc_nulls_last(o[1:]) if isinstance(o, str) and o.startswith("-") else o for o in order]
+    return df.orderBy(*keys)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], out: str = "row_no") -> DataFrame:

@@ -87,7 +87,9 @@ def _failing_errors(lines: DataFrame, log: DataFrame, types: Sequence[str] | Non
     return join_on_keys(
         errors, lines.selectExpr("doc_id", "line_id"),
         ["ref_header_id", "ref_detail_id"], ["doc_id", "line_id"], "left_semi",
-    ).selectExpr("log_id", "log_type", "log_status", "log_msg", "ref_header_id AS doc_id", "ref_detail_id AS line_id")
+    ).selectExpr(
+        "log_id", "log_type", "log_status", "log_msg", "ref_header_id AS doc_id", "ref_detail_id AS line_id", "created_at"
+    )
 
 
 def _first_failure(errors: DataFrame) -> DataFrame:
@@ -108,13 +110,43 @@ def _first_failure(errors: DataFrame) -> DataFrame:
     )
 
 
-def failed_documents(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Ids of store documents whose posting logged an error: sales by item-journal errors on their
-    lines, returns by errors of any type on lines of the followed return types."""
+def document_errors(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Error rows of store documents: item-journal errors on the lines of sales, and errors of any type
+    on lines of the followed return types."""
     log = t["integration_log"]
     sales = _failing_errors(_sales_lines(t), log, [LOG_ITEM_JOURNAL])
-    returns = _failing_errors(_return_lines(t).select("doc_id", "line_id"), log, None)
-    return sales.select("doc_id").union(returns.select("doc_id")).distinct()
+    return sales.union(_failing_errors(_return_lines(t).select("doc_id", "line_id"), log, None))
+
+
+def failed_documents(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Ids of store documents whose posting logged an error."""
+    return document_errors(t).select("doc_id").distinct()
+
+
+def posting_backlog_by_day(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Store documents between their first failed and their successful posting, for every calendar day.
+
+    A document counts from the day of its first error until the day of its first sale entry in the
+    ledger. Documents posted no later than they failed never count. Days without change are listed
+    too, from the first change to the last.
+    """
+    failed = document_errors(t).groupBy("doc_id").agg(F.expr("to_date(min(created_at)) AS failed_on"))
+    numbers = t["store_document"].select("doc_id", store_document_no("doc_kind", "doc_no").alias("number"))
+    entries = t["item_ledger"].where(f"entry_type = {SALE_ENTRY_TYPE}").select("document_no", "posting_date")
+    # Only failed documents meet the ledger; the few that are found there are joined back by id.
+    found = failed.join(numbers, "doc_id").join(entries, F.expr("number = document_no"))
+    posted = found.groupBy("doc_id").agg(F.expr("to_date(min(posting_date)) AS posted_on"))
+    stuck = failed.join(posted, "doc_id", "left").where("posted_on IS NULL OR posted_on > failed_on")
+    changes = stuck.selectExpr("stack(2, failed_on, 1L, 0L, posted_on, 0L, 1L) AS (day, opened, cleared)")
+    changes = changes.where("day IS NOT NULL").groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("cleared").alias("cleared"))
+    # From here on there is one row a day, so the running balance of all history is small.
+    days = changes.selectExpr("min(day) AS first", "max(day) AS last").selectExpr("explode(sequence(first, last)) AS day")
+    return days.join(changes, "day", "left").selectExpr(
+        "day",
+        "coalesce(opened, 0L) AS opened",
+        "coalesce(cleared, 0L) AS cleared",
+        "sum(coalesce(opened, 0L) - coalesce(cleared, 0L)) OVER (ORDER BY day) AS open_documents",
+    )
 
 
 def first_failing_sales_line(t: Mapping[str, DataFrame]) -> DataFrame:

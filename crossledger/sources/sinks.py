@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -28,13 +28,22 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Write a report as UTF-8 CSV part files with a header; the target must not exist yet."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def sink_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Write a report as UTF-8 CSV part files with a header, and return the number of rows written.
+
+    Rows are counted on their way to the files. The target must not exist yet. Texts may hold line
+    breaks, so readers need a parser for quoted fields of several lines (``multiLine`` in Spark).
+    Times are written with the fractions of a second that they have.
+    """
+    counted = Observation()
+    times = {name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    observed = df.withColumns(times).observe(counted, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("errorifexists").options(**CSV_OPTIONS)
+    (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
+    return counted.get["rows"]
 
 
 def report_stamp(start=None, end=None, run_at: dt.datetime | None = None) -> str:
@@ -58,13 +67,13 @@ def sink_report(
     a re-run publishes under a new stamp.
     """
     path = f"{root.rstrip('/')}/{name}/{stamp}"
+    if fmt == "csv":
+        sink_csv(df, path, partition_by)
+        return path
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    else:
-        writer.format(fmt).save(path)
+    writer.format(fmt).save(path)
     return path
 
 
@@ -150,6 +159,16 @@ def read_snapshot(spark: SparkSession, path: str, params: Mapping[str, object]):
     return rows.select(*report_columns), latest[BUILT_AT]
 
 
+def read_builds(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest complete build of every parameter set, with their ``param_`` columns; None if absent."""
+    table = read_text_partitions(spark, path)
+    if table is None or ROW_KIND not in table.columns:
+        return None
+    params = [c for c in table.columns if c.startswith(PARAM_PREFIX)]
+    newest = table.where(F.col(ROW_KIND) == "build").groupBy(*params).agg(F.max_by(BUILD_ID, F.struct(BUILT_AT, BUILD_ID)).alias(BUILD_ID))
+    return table.where(F.col(ROW_KIND) == "row").join(newest, [*params, BUILD_ID], "left_semi").drop(ROW_KIND, BUILT_AT, BUILD_ID)
+
+
 def report_snapshot(
     spark: SparkSession,
     build: Callable[[], DataFrame],

@@ -12,8 +12,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crossledger.schemas import SCHEMAS
+from crossledger.sources.flat import DOCUMENT_LINES, FlatSource, flat_schemas, nest_lines
 
 
 @dataclass(frozen=True)
@@ -42,22 +44,32 @@ class JdbcSource:
     table_names: Mapping[str, str] = field(default_factory=dict)
 
 
-def _conform(df: DataFrame, name: str) -> DataFrame:
+def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast to the declared schema, in declared column order."""
-    schema = SCHEMAS[name]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def scan_table(spark: SparkSession, source: ParquetSource | JdbcSource, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, source: ParquetSource | JdbcSource | FlatSource, name: str) -> DataFrame:
     """Read one source table with its declared schema.
 
     Parquet scans get column pruning and filter pushdown from Catalyst. JDBC scans are
-    split on a numeric column when ``partitioning`` names one for the table.
+    split on a numeric column when ``partitioning`` names one for the table. A flat source's
+    documents are nested from their header and line tables.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
+    if not isinstance(source, FlatSource):
+        return _scan(spark, source, name, SCHEMAS[name])
+    if name not in DOCUMENT_LINES:
+        return _scan(spark, source.source, name, SCHEMAS[name])
+    header, line = flat_schemas(name)
+    headers, lines = _scan(spark, source.source, f"{name}_header", header), _scan(spark, source.source, f"{name}_line", line)
+    return nest_lines(headers, lines, name)
+
+
+def _scan(spark: SparkSession, source: ParquetSource | JdbcSource, name: str, schema: StructType) -> DataFrame:
     if isinstance(source, ParquetSource):
-        return spark.read.schema(SCHEMAS[name]).parquet(source.path(name))
+        return spark.read.schema(schema).parquet(source.path(name))
     db_table = source.table_names.get(name, name)
     reader = spark.read.format("jdbc").option("url", source.url).option("dbtable", db_table)
     for key, value in source.properties.items():
@@ -70,7 +82,7 @@ def scan_table(spark: SparkSession, source: ParquetSource | JdbcSource, name: st
             .option("upperBound", str(upper))
             .option("numPartitions", str(partitions))
         )
-    return _conform(reader.load(), name)
+    return _conform(reader.load(), schema)
 
 
 def scan_date_bounded(
@@ -102,8 +114,8 @@ class Tables(Mapping):
     def __init__(
         self,
         spark: SparkSession,
-        default: ParquetSource | JdbcSource | str | None = None,
-        sources: Mapping[str, ParquetSource | JdbcSource] | None = None,
+        default: ParquetSource | JdbcSource | FlatSource | str | None = None,
+        sources: Mapping[str, ParquetSource | JdbcSource | FlatSource] | None = None,
         frames: Mapping[str, DataFrame] | None = None,
     ):
         if isinstance(default, str):
@@ -140,7 +152,7 @@ class Tables(Mapping):
 
 
 def scan_federated(
-    spark: SparkSession, sources: Mapping[str, ParquetSource | JdbcSource | str]
+    spark: SparkSession, sources: Mapping[str, ParquetSource | JdbcSource | FlatSource | str]
 ) -> Tables:
     """One table map over several systems: ``{table name: source}``."""
     resolved = {

@@ -46,7 +46,7 @@ def log_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int |
     return reader.parquet(log_path)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool):
+def run_stream(query_builder, checkpoint: str, available_now: bool):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -88,7 +88,7 @@ def refresh_on_arrival(
     if not available_now:
         bootstrap()
     stream = log_stream(spark, log_path).select("log_id")
-    query = _run(stream.writeStream.foreachBatch(rebuild), checkpoint, available_now)
+    query = run_stream(stream.writeStream.foreachBatch(rebuild), checkpoint, available_now)
     if available_now:
         bootstrap()
     return query
@@ -156,7 +156,7 @@ def maintain_unposted_sales(
         derive(f"{batch_id:012d}-")
 
     stream = log_stream(t.spark, log_path)
-    query = _run(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+    query = run_stream(stream.writeStream.foreachBatch(update), checkpoint, available_now)
     if available_now:
         derive("current-")
     return query
