@@ -129,24 +129,30 @@ def repeated_lines(parts: list[str], matches: list[dict], block_words: int = BLO
         every += pairs
         if kind < 2:
             counted += pairs
-    source: dict[int, set] = {}
     sizes = [size(p) for p in parts]
+    source: dict[int, set] = {}
+    sure: set[int] = set()
     for owner, (counted, every) in by_owner.items():
         others = [run for run in runs(every) if sum(sizes[i] for i in run) >= block_words]
-        for place in chain(in_order(counted), *others):
+        aligned = set(chain(in_order(counted), *others))
+        for place in aligned:
             source.setdefault(place, set()).add(owner)
-    gone, owners, block = set(), set(), []
-    for i in range(len(parts) + 1):
-        if i < len(parts) and (i in source or (block and sizes[i] < BRIDGE_WORDS)):
-            block.append(i)
-            continue
-        while block and block[-1] not in source:
-            block.pop()
-        if sum(sizes[j] for j in block) >= block_words:
-            gone.update(block)
-            owners.update(*(source[j] for j in block if j in source))
-        block = []
-    return gone, owners
+        sure.update(*blocks(aligned, sizes, block_words))
+    # Repeated lines beside a block go with it, whichever earlier document was the first to hold them.
+    gone = {i for block in blocks(set(source), sizes, block_words) if not sure.isdisjoint(block) for i in block}
+    return gone, set().union(*(source[i] for i in gone if i in source))
+
+
+def blocks(aligned: set[int], sizes: list[int], block_words: int) -> list[list[int]]:
+    """Blocks of ``block_words`` words or more: aligned lines, and very short ones between them."""
+    found: list[list[int]] = [[]]
+    for i in sorted(aligned):
+        between = range(found[-1][-1] + 1, i) if found[-1] else ()
+        if any(sizes[j] >= BRIDGE_WORDS for j in between):
+            found.append([])
+            between = ()
+        found[-1] += [*between, i]
+    return [block for block in found if sum(sizes[j] for j in block) >= block_words]
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +197,8 @@ def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, result): every row of ``docs`` and what is left of its text."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).where("id IS NOT NULL")
     held = cut(texts.mapInArrow(_anchor_rows, "id long, places array<int>, hashes array<long>"))
-    held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash")
+    # Dealt out once: finding the first holders and joining them both read the same shuffle.
+    held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash").repartition("hash")
     first = held.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
     first = first.where("last > first.id").selectExpr("hash", "first.id AS owner", "first.place AS owner_place")
     matches = (
@@ -208,8 +215,8 @@ def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages deleted from all but the document with the smallest id.
 
-    A passage is a block of lines or sentences that an earlier document holds in the same order,
-    of 25 words or more in all; shorter repeats stay. A full copy is left with an empty text. All
+    A passage is a block of lines or sentences, 25 words or more of which one earlier document holds
+    in the same order; repeated lines right beside them go too. Shorter repeats stay. A full copy is left with an empty text. All
     rows and columns stay; NULL and empty texts and rows without an id are left alone. Rows with
     the same id count as one document and never repeat each other.
     """

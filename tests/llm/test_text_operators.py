@@ -250,3 +250,10 @@ def test_replies_are_linked_by_quotes(spark):
     assert [got[1, i].reply_to for i in range(5)] == [None, 0, 0, 1, None]
     assert [got[1, i].depth for i in range(5)] == [0, 1, 1, 2, 0] and got[1, 3].thread == 0
     assert got[1, 3].text == "Good." and got[2, 0].text == "" and got[None, 0].n_quoted == 1
+
+
+def test_passage_stitched_from_two_documents_stays(spark):
+    one, other, own = (". ".join(words(seed, 7) for _ in range(2)) + ". " for seed in (71, 72, 73))
+    texts = [(1, words(74, 30) + ". " + one), (2, words(75, 30) + ". " + other), (3, own + one + other + words(76, 20)), (4, own + one + other + words(76, 20))]
+    left = {r.doc_id: r.text for r in dedup_lines(docs(spark, texts)).collect()}
+    assert left[3] == texts[2][1] and left[4] == ""
