@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
@@ -42,10 +44,12 @@ class Memo(dict):
         value = self[key] = self.make(key)
         return value
 
-    def trim(self) -> None:
-        """Start afresh once the limit is passed; call it between texts."""
+    def trim(self, keep: Iterable = ()) -> None:
+        """Start afresh once the limit is passed, but for the keys to ``keep``; call it between texts."""
         if len(self) > self.limit:
+            kept = {key: self[key] for key in keep if key in self}
             self.clear()
+            self.update(kept)
 
 
 def word_memo() -> Memo:

@@ -27,7 +27,7 @@ from crossledger.llm.common import Memo, whole
 TEXTS_AT_ONCE = 500
 WORD_ENTRIES, PART_ENTRIES = 250_000, 400_000
 ORC_OPTIONS = {
-    "compression": "zlib",
+    "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
     "orc.row.index.stride": "5000",
     "orc.bloom.filter.columns": "doc_id",
@@ -50,32 +50,43 @@ class Encoder:
         self.words = Memo(None, WORD_ENTRIES)
         self.parts = Memo(None, PART_ENTRIES)
 
+    def _letters(self, low: str) -> bytes:
+        """Ids of lower-case Latin letters: nothing to normalise or split, so the library's model takes them as they are."""
+        found = self.model.tokenize(low if low.isascii() else "".join(map(self.letters.__getitem__, low.encode())))
+        return array("I", [t.id for t in found]).tobytes()
+
     def _parts(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(TAILS)
-        if not stem or not stem[-1].lower().isalnum():
-            stem = word
-        # Python and the library agree on the lower case of Latin letters; others are left to it.
-        return stem.lower() if stem.isascii() or max(stem) < "\u0250" else stem, word[len(stem) :]
+        return (word, "") if not stem or not stem[-1].lower().isalnum() else (stem, word[len(stem) :])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        self.words.trim()
-        self.parts.trim()
         split = split_words(texts)
-        new = {word: self._parts(word) for word in set().union(*split).difference(self.words)}
-        others = []
-        for part in {p for pair in new.values() for p in pair}.difference(self.parts):
-            if part.isalpha() and max(part) < "\u0250" and part == part.lower():
-                # Nothing to normalise or split: the library's BPE model takes the word as it is.
-                found = self.model.tokenize("".join(map(self.letters.__getitem__, part.encode())))
-                self.parts[part] = array("I", [t.id for t in found]).tobytes()
-            else:
-                others.append(part)
-        for part, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.parts[part] = array("I", found.ids).tobytes()
-        for word, (stem, tail) in new.items():
-            self.words[word] = self.parts[stem] + self.parts[tail]
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        used = set().union(*split)
+        # Frequent words are in almost any group of texts, so they outlive the others.
+        self.words.trim(keep=used)
+        self.parts.trim()
+        words, parts, others = self.words, self.parts, []
+        for word in used.difference(words):
+            stem = word if word.isalpha() else word.rstrip(TAILS)
+            low = stem.lower()
+            # Python and the library agree on the lower case of Latin letters; others are left to it.
+            if low.isalpha() and max(stem) < "\u0250":
+                ids = parts.get(low)
+                if ids is None:
+                    ids = parts[low] = self._letters(low)
+                tail = word[len(stem) :]
+                if not tail or tail in parts:
+                    words[word] = ids + parts[tail] if tail else ids
+                    continue
+            others.append(word)
+        cut = {word: self._parts(word) for word in others}
+        new = list({p for pair in cut.values() for p in pair}.difference(parts))
+        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            parts[part] = array("I", found.ids).tobytes()
+        for word, (stem, tail) in cut.items():
+            words[word] = parts[stem] + parts[tail]
+        return [b"".join(map(words.__getitem__, found)) for found in split]
 
 
 @lru_cache(maxsize=1)
