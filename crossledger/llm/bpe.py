@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crossledger.llm.common import TEXTS_AT_ONCE, Memo, whole
+from crossledger.llm.common import TEXTS_AT_ONCE, Memo, tidy, whole
 
 NONE = np.int64(1) << 62
 CELLS = 1 << 18
@@ -202,4 +202,4 @@ def bpe_round_trip(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, ids binary, decoded string")
+    return rows.mapInArrow(tidy(run), f"doc_id {kind}, ids binary, decoded string")

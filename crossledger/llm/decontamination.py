@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.llm.common import mix, whole
+from crossledger.llm.common import mix, tidy, whole
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_CHARS = 50_000_000
@@ -93,7 +93,7 @@ def _scan(docs: DataFrame, items: list[tuple]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "hits", "items"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, n_words long, hits array<long>, items array<string>")
+    return docs.mapInArrow(tidy(run), f"doc_id {kind}, n_words long, hits array<long>, items array<string>")
 
 
 def contamination(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossledger.llm.common import cut, whole, word_hashes, word_memo
+from crossledger.llm.common import cut, tidy, whole, word_hashes, word_memo
 from crossledger.llm.decontamination import words
 
 #: Terms that this share of all documents hold or more belong to the next stage.
@@ -165,7 +165,7 @@ def ranked_search(
     bits[at["bit"].to_numpy()] = True  # no more rows than the filter has bits
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).withColumn("print", F.xxhash64("text"))
     index = cut(
-        rows.mapInArrow(_index(context.broadcast(np.packbits(bits).tobytes())), "id long, n long, terms array<long>, counts array<int>, print long").where("n > 0")
+        rows.mapInArrow(tidy(_index(context.broadcast(np.packbits(bits).tobytes()))), "id long, n long, terms array<long>, counts array<int>, print long").where("n > 0")
     )
     n_docs, n_terms, with_id = index.selectExpr("count(*)", "coalesce(sum(n), 0)", "count(id)").first()
 

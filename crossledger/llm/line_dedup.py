@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crossledger.llm.common import TEXTS_AT_ONCE, cut, whole
+from crossledger.llm.common import TEXTS_AT_ONCE, cut, give_back, tidy, whole
 
 #: Shorter lines are always deleted between two aligned lines.
 BRIDGE_WORDS = 3
@@ -190,13 +190,15 @@ def _cleaned(texts: pa.Array, matches: pa.Array) -> pa.Array:
         pairs = zip(texts.slice(at, TEXTS_AT_ONCE), matches.slice(at, TEXTS_AT_ONCE), strict=True)
         rows = [_clean(text.as_py(), found.as_py()) for text, found in pairs]
         done.append(pa.array([dict(zip(_CLEANED.names, row, strict=True)) for row in rows], _CLEANED))
+        del rows, pairs
+    give_back()
     return pa.concat_arrays(done)
 
 
 def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, result): every row of ``docs`` and what is left of its text."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).where("id IS NOT NULL")
-    held = cut(texts.mapInArrow(_anchor_rows, "id long, places array<int>, hashes array<long>"))
+    held = cut(texts.mapInArrow(tidy(_anchor_rows), "id long, places array<int>, hashes array<long>"))
     # Dealt out once: finding the first holders and joining them both read the same shuffle.
     held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash").repartition("hash")
     first = held.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))

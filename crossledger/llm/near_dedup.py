@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.llm.common import components, cut, mix, whole, word_hashes, word_memo
+from crossledger.llm.common import components, cut, mix, tidy, whole, word_hashes, word_memo
 
 SHINGLE_WORDS = 5
 #: Signature values, unless a very low similarity needs more; values of a band at most; chance to miss a link.
@@ -206,7 +206,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept. An empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text"))
-    sketches = cut(texts.mapInArrow(_sketch(percent), "id long, size long, digest binary, bands array<long>"))
+    sketches = cut(texts.mapInArrow(tidy(_sketch(percent)), "id long, size long, digest binary, bands array<long>"))
     sets = cut(
         sketches.where("id IS NOT NULL AND size > 0")
         .groupBy("digest")
@@ -217,9 +217,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     clusters = components(bands.join(heads, "band").selectExpr("id AS a", "head AS b"))
 
     members = cut(sets.select("id", "size").join(clusters.withColumnRenamed("node", "id"), "id"))
-    hashes = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id long, hashes array<long>")
+    hashes = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(tidy(_sets), "id long, hashes array<long>")
     tasks = hashes.where("size(hashes) > 0").join(_tasks(members, percent), "id").select("task", "id", "hashes")
-    links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_confirm(percent), "a long, b long")
+    links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(tidy(_confirm(percent)), "a long, b long")
 
     found = components(links)
     named = sets.select("digest", "id").join(found.withColumnRenamed("node", "id"), "id", "left")

@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.llm.common import TEXTS_AT_ONCE, Memo, cut, held_out, whole
+from crossledger.llm.common import TEXTS_AT_ONCE, Memo, cut, held_out, tidy, whole
 from crossledger.llm.labelled import MAX_ROWS, labelled_rows
 
 #: Second-person words in English, German, French and Spanish.
@@ -33,7 +33,6 @@ INSULTS = frozenset("bastard bitch clown creep disgusting dumb fool idiot imbeci
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 STEMS = (4, 5, 6)
 NEAR_WORDS = 5
-MAX_LEXICON = 5000
 MIN_TEXTS = 5
 
 _TOKEN = re.compile(r"\S+")
@@ -92,28 +91,28 @@ def _text_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([label, half, pa.array(found, pa.list_(pa.string()))], ["label", "half", "forms"])
 
 
-def learn_lexicons(rows: DataFrame, max_words: int = MAX_LEXICON) -> tuple[frozenset[str], ...]:
+def learn_lexicons(rows: DataFrame) -> tuple[frozenset[str], ...]:
     """Lexicons from all ``rows`` (text, label, half) and from the halves 0 and 1 alone.
 
-    A form counts once a text. It is taken if toxic texts hold it ten times as often as others do
-    and at least five of them hold it, three in a half. Only the ``max_words`` most frequent
-    candidates reach the driver.
+    A form counts once a text. It is taken if the share of toxic texts that hold it is ten times
+    that of the others, and at least five toxic texts hold it, three in a half. All such forms
+    reach the driver; the limit on labelled rows bounds them.
     """
-
     cells = [(0, 0.0), (0, 1.0), (1, 0.0), (1, 1.0)]
     texts = dict.fromkeys(cells, 0) | {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
-    held = rows.select("label", "half", "text").mapInArrow(_text_forms, "label double, half int, forms array<string>")
+    held = rows.select("label", "half", "text").mapInArrow(tidy(_text_forms), "label double, half int, forms array<string>")
     counted = held.select("label", "half", F.explode("forms").alias("form")).groupBy("form")
     counted = counted.agg(*[F.count_if((F.col("half") == h) & (F.col("label") == k)).alias(f"n{h}{k:.0f}") for h, k in cells])
-    chosen = counted.where(f"n01 + n11 >= {MIN_TEXTS} AND n01 + n11 > n00 + n10").orderBy(F.desc(F.expr("n01 + n11")), "form")
-    candidates = chosen.limit(max_words).collect()
 
-    def lexicon(halves: tuple[int, ...], least: int) -> frozenset[str]:
+    def typical(halves: tuple[int, ...], least: int) -> str:
+        other, toxic = (" + ".join(f"n{h}{k}" for h in halves) for k in (0, 1))
         n = [max(1, sum(texts[h, k] for h in halves)) for k in (0.0, 1.0)]
-        held = ((r["form"], sum(r[f"n{h}0"] for h in halves), sum(r[f"n{h}1"] for h in halves)) for r in candidates)
-        return frozenset(form for form, other, toxic in held if toxic >= least and toxic / n[1] >= 10 * (other + 0.5) / n[0])
+        return f"({toxic}) >= {least} AND ({toxic}) / {n[1]}D >= 10 * (({other}) + 0.5D) / {n[0]}D"
 
-    return lexicon((0, 1), MIN_TEXTS), lexicon((0,), 3), lexicon((1,), 3)
+    kinds = [typical((0, 1), MIN_TEXTS), typical((0,), 3), typical((1,), 3)]
+    marked = counted.where(f"n01 + n11 >= {MIN_TEXTS}").selectExpr("form", *[f"{kind} AS k{i}" for i, kind in enumerate(kinds)])
+    chosen = marked.where("k0 OR k1 OR k2").collect()
+    return tuple(frozenset(r["form"] for r in chosen if r[f"k{i}"]) for i in range(3))
 
 
 @dataclass
@@ -128,10 +127,14 @@ class ToxicityModel:
     def with_features(self, rows: DataFrame, text: str) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(self.lexicon)
 
-        @F.pandas_udf("array<double>")
-        def dense(texts: pd.Series) -> pd.Series:
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             known = toxic_words(shared.value)
-            return texts.map(lambda t: features(t, known))
+            for texts in batches:
+                yield texts.map(lambda t: features(t, known))
+
+        @F.pandas_udf("array<double>")
+        def dense(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            yield from tidy(run)(batches)
 
         return rows.withColumn("features", array_to_vector(dense(text)))
 
