@@ -22,7 +22,7 @@ from itertools import chain
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,15 +199,14 @@ def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, result): every row of ``docs`` and what is left of its text."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).where("id IS NOT NULL")
     held = cut(texts.mapInArrow(tidy(_anchor_rows), "id long, places array<int>, hashes array<long>"))
-    # Dealt out once: finding the first holders and joining them both read the same shuffle.
-    held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash").repartition("hash")
-    first = held.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-    first = first.where("last > first.id").selectExpr("hash", "first.id AS owner", "first.place AS owner_place")
+    held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash")
+    # A window sees each line's first holder beside every other one, so the lines are shuffled once.
+    first = F.min(F.struct("id", "place")).over(Window.partitionBy("hash"))
     matches = (
-        held.join(first, "hash")
-        .where("id > owner")
+        held.withColumn("first", first)
+        .where("id > first.id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("place", "owner", "owner_place")).alias("matches"))
+        .agg(F.collect_list(F.expr("struct(place, first.id AS owner, first.place AS owner_place)")).alias("matches"))
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"))
     rows = rows.join(cut(matches), "id", "left")
