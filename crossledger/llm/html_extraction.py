@@ -44,7 +44,7 @@ NAMED_ODDS = 1e-4
 #: Words that name the article.
 ARTICLE = frozenset("article main articlebody story".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 _OPEN_END = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -60,22 +60,29 @@ class Page:
         self.pieces: list[tuple[int, list[str]]] = []
         unclosed: set[str] = set()
         stack, at, linked, end = [0], 0, False, len(_OPEN_END.sub("", html[-5000:])) + max(0, len(html) - 5000)
-        while at < end:
-            tag = _TAG.search(html, at, end)
+        # Tags end before this place, so the search never runs on to the end of the page for nothing.
+        tags_end = html.rfind(">", 0, end) + 1
+        opened: Counter[str] = Counter()  # open elements by name, as the stack may be deep
+
+        def shut_from(depth: int) -> None:
+            opened.subtract(self.tags[i] for i in stack[depth:])
+            del stack[depth:]
+
+        while at < tags_end:
+            tag = _TAG.search(html, at, tags_end)
             if not tag:
                 break
             self._text(stack[-1], html[at : tag.start()], linked)
             at, mark, name = tag.end(), tag[1], (tag[2] or "").lower()
             if not name:
+                if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                    at = end
                 continue
             if name == "a":
                 linked = not mark
             if mark == "/":
-                if name == "p" and name not in (self.tags[i] for i in stack):
-                    continue
-                depth = next((d for d in range(len(stack) - 1, 0, -1) if self.tags[stack[d]] == name), 0)
-                if depth:
-                    del stack[depth:]
+                if opened[name] > 0:
+                    shut_from(next(d for d in range(len(stack) - 1, 0, -1) if self.tags[stack[d]] == name))
                     linked = False
                 continue
             if name in HIDDEN:
@@ -100,9 +107,9 @@ class Page:
                 continue
             shut = SAME_CLOSES.get(name, ("p",) if name in CLOSES_P else ())
             if shut and self.tags[stack[-1]] in shut:
-                stack.pop()
+                shut_from(len(stack) - 1)
                 if name == "tr" and self.tags[stack[-1]] == "tr":
-                    stack.pop()
+                    shut_from(len(stack) - 1)
             self.parents.append(stack[-1])
             self.tags.append(name)
             self.around.append(around)
@@ -110,7 +117,8 @@ class Page:
             self.own.append([])
             self.links.append(0)
             stack.append(len(self.tags) - 1)
-        self._text(stack[-1], html[at:end], linked)
+            opened[name] += 1
+        self._text(stack[-1], html[at:end].split("<!--")[0], linked)
 
     def _text(self, node: int, text: str, linked: bool) -> None:
         if text:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from corpus_pipeline import near_dedup
 from crossledger.llm.bpe import bpe_round_trip
 from crossledger.llm.decontamination import contamination, decontaminate
 from crossledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from crossledger.llm.html_extraction import extract_text
+from crossledger.llm.html_extraction import Page, extract_text
 from crossledger.llm.line_dedup import dedup_lines, in_order, line_report
 from crossledger.llm.near_dedup import band_shape, linked_pairs, near_duplicates
 from crossledger.llm.quality import quality_scores
@@ -257,3 +258,14 @@ def test_passage_stitched_from_two_documents_stays(spark):
     texts = [(1, words(74, 30) + ". " + one), (2, words(75, 30) + ". " + other), (3, own + one + other + words(76, 20)), (4, own + one + other + words(76, 20))]
     left = {r.doc_id: r.text for r in dedup_lines(docs(spark, texts)).collect()}
     assert left[3] == texts[2][1] and left[4] == ""
+
+
+def test_broken_pages_are_read_in_linear_time():
+    article = "<article><p>" + "The text of the page. " * 20 + "</p></article>"
+    started = time.monotonic()
+    for part in ("<b ", "<!x ", "<b '", '<b "', "</p>", "<!-- ", "<", "<style ", "<p>", "<li></ul>"):
+        Page(article + part * (1_000_000 // len(part)))
+    nested = Page("<div>" * 100_000 + "deep" + "</b></section>" * 50_000)
+    assert nested.pieces[-1][1] == ["deep"]
+    assert time.monotonic() - started < 60
+    assert Page("a <!-- b > c").pieces == Page("a <!-- b").pieces == Page("a ").pieces
