@@ -1,9 +1,4 @@
-"""Overview reports: how many exceptions each reconciliation report finds.
-
-All reports of one overview are combined into a single plan (a union of per-report
-counts), so they run as one Spark job and sub-plans two reports share are computed once
-where Spark can reuse their shuffles.
-"""
+"""Overview reports: how many exceptions each reconciliation report finds."""
 
 from __future__ import annotations
 
