@@ -198,7 +198,7 @@ def _cleaned(texts: pa.Array, matches: pa.Array) -> pa.Array:
 def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, result): every row of ``docs`` and what is left of its text."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).where("id IS NOT NULL")
-    held = cut(texts.mapInArrow(tidy(_anchor_rows), "id long, places array<int>, hashes array<long>"))
+    held = texts.mapInArrow(tidy(_anchor_rows), "id long, places array<int>, hashes array<long>")
     held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash")
     # A window sees each line's first holder beside every other one, so the lines are shuffled once.
     first = F.min(F.struct("id", "place")).over(Window.partitionBy("hash"))
