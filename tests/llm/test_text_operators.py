@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_dedup
@@ -236,21 +237,45 @@ def test_names_alone_do_not_hide_an_article(spark):
 
 
 def test_replies_are_linked_by_quotes(spark):
-    # Made-up conversation.
-    turns = [
-        (1, 0, "user", "How are you?\nAnd the cat?"),
-        (1, 1, "assistant", "> and the  CAT?\nAsleep."),
-        (1, 2, "user", "> how are you?\nI asked first."),
-        (1, 3, "user", ">> And the cat?\n> Asleep.\n\nGood."),
-        (1, 4, "user", "> never written\nHello"),
-        (2, 0, "user", None),
-        (None, 0, "user", "> x"),
+    # Made-up mails of two conversations at the same time; "Asleep." is written in both.
+    mails = [
+        (10, "ann", "How are you?\nAnd the cat?"),
+        (11, "eve", "Where is the dog?"),
+        (12, "bob", "> and the  CAT?\nAsleep."),
+        (13, "dan", "> Where is the dog?\r\nAsleep."),
+        (14, "ann", "> how are you?\nI asked first."),
+        (15, "ann", ">> And the cat?\n> Asleep.\n\nGood."),
+        (16, "eve", ">> Where is the dog?\n> Asleep.\nPoor dog."),
+        (17, "eve", "> never written\nHello"),
+        (18, "bob", None),
+        (18, "bob", None),
+        (None, "bob", "> How are you?"),
     ]
-    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    got = {(r.conv_id, r.turn): r for r in reply_ordered(rows).collect()}
-    assert [got[1, i].reply_to for i in range(5)] == [None, 0, 0, 1, None]
-    assert [got[1, i].depth for i in range(5)] == [0, 1, 1, 2, 0] and got[1, 3].thread == 0
-    assert got[1, 3].text == "Good." and got[2, 0].text == "" and got[None, 0].n_quoted == 1
+    rows = spark.createDataFrame(mails, "message_id int, role string, text string").withColumn("depth", F.lit("own"))
+    found = reply_ordered(rows).collect()
+    got = {r.message_id: r for r in found}
+    assert len(found) == len(mails) and got[12].text == "Asleep." and got[15].text == "Good." and got[18].text == ""
+    assert {i: r.reply_to for i, r in got.items() if r.reply_to} == {12: 10, 13: 11, 14: 10, 15: 12, 16: 13}
+    assert [(got[i].conversation, got[i].depth) for i in (10, 15, 16, 17)] == [(10, 0), (10, 2), (11, 2), (17, 0)]
+    assert got[None].conversation is None and got[None].n_quoted == 1
+    assert [r.message_id for r in found if r.conversation == 10] == [10, 12, 14, 15]
+    assert reply_ordered(rows.limit(0)).count() == 0
+
+
+def test_many_conversations_are_told_apart_without_their_ids(spark):
+    # Made-up mails: half of them only say "Thanks.", and every mail quotes the one before it with its quotes.
+    rng, mails = random.Random(5), []
+    threads = {start: (start, "") for start in range(300)}
+    for number in range(3000):
+        start = number if number < 300 else rng.randrange(300)
+        own = "Thanks." if number >= 300 and rng.random() < 0.5 else words(number, 5)
+        last = threads[start][1]
+        text = "\n".join([">" + line for line in last.split("\n") if line] + [own])
+        mails.append((number, start, text))
+        threads[start] = (number, text)
+    rows = spark.createDataFrame(mails, "message_id long, expected long, text string")
+    got = {r.message_id: r.conversation for r in reply_ordered(rows.withColumn("role", F.lit("x"))).collect()}
+    assert got == {number: start for number, start, _ in mails}
 
 
 def test_passage_stitched_from_two_documents_stays(spark):
