@@ -19,8 +19,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crossledger.plans import audit, delivery, integration, inventory, lifecycle, logistics, overview, posting, serving
+from crossledger.plans import audit, delivery, followup, integration, inventory, lifecycle, logistics, overview, posting, serving
 from crossledger.session import checkpoint_root
+from crossledger.sources.sinks import sink_report
 from crossledger.sources.tables import ParquetSource, Tables
 from crossledger.streaming import refresh, stock
 
@@ -209,13 +210,34 @@ def store_postings_by_counter(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def key_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.key_link_audit(tables(spark, tables_dir))
+    """The audit; the keys that it counts as unknown are written as a table under the checkpoint root."""
+    t = tables(spark, tables_dir)
+    sink_report(audit.unknown_link_keys(t), checkpoint_root(spark), "unknown_link_keys", uuid.uuid4().hex)
+    return audit.key_link_audit(t)
 
 
 def unknown_link_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.unknown_link_keys(tables(spark, tables_dir))
 
 
+def interface_error_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.interface_error_runs(tables(spark, tables_dir))
+
+
+def replenishment_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.replenishment_timeline(tables(spark, tables_dir))
+
+
+def exceptions_after_ledger_update(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return followup.exceptions_after_ledger_update(tables(spark, tables_dir), start, end)
+
+
+def counter_worklist(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Write every store's list to a new folder under the checkpoint root, and return all lists."""
+    out = f"{checkpoint_root(spark)}/worklists/{uuid.uuid4().hex}"
+    return followup.write_worklists(followup.counter_worklist(tables(spark, tables_dir), start, end), out)
+
+
 def posting_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posting.posting_backlog_by_day(tables(spark, tables_dir))
 
@@ -294,7 +316,7 @@ def main(argv=None) -> None:
         parser.error(f"{args.report} covers all dates and takes no --start or --end")
 
     from crossledger.session import build_session
-    from crossledger.sources.sinks import report_stamp, sink_report
+    from crossledger.sources.sinks import report_stamp
 
     spark = build_session()
     if args.start or args.end:
