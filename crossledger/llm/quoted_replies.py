@@ -38,6 +38,7 @@ def _sources(passages: DataFrame) -> DataFrame:
 
     Writers are first looked for in the message's own block, then in the newest block before it.
     """
+    passages = passages.repartition("hash", "block")  # One exchange for both steps, so texts are parsed once.
     order = Window.partitionBy("hash", "block").orderBy("message", F.col("level") == 0)
     writer = F.when(F.col("level") == 0, F.col("message"))
     near = F.max(writer).over(order.rowsBetween(Window.unboundedPreceding, -1))
