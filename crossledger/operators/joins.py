@@ -138,29 +138,25 @@ def join_any_key(
     left: DataFrame,
     right: DataFrame,
     key_pairs: Sequence[tuple[str, str]],
-    left_id: str,
-    right_id: str,
+    left_columns: Sequence[str],
+    right_columns: Sequence[str],
 ) -> DataFrame:
-    """Pairs ``(left_id, right_id)`` where ANY of the key pairs match, each pair once.
+    """Rows of both sides where ANY of the key pairs match: the given columns, and ``matched``.
 
-    Written directly, an OR condition plans as a nested-loop join. Instead each key pair
-    (SQL text on each side) is its own equi-join; the results are unioned and
-    de-duplicated on the id pair. Each returned pair carries ``_match_<i>`` flags telling
-    which key pairs matched. NULL keys never match.
+    Written directly, an OR condition plans as a nested-loop join, and one join per key pair reads
+    both sides once each. Instead every row lists its keys with the number of their pair, so a
+    single equi-join serves them all. A pair of rows comes once per matching key, and ``matched``
+    is its number (from 0); group or de-duplicate by what the report counts. Keys are SQL text on
+    each side and compare as text. NULL keys never match.
     """
-    parts = []
-    n = len(key_pairs)
-    for i, (lk, rk) in enumerate(key_pairs):
-        lsel = left.selectExpr(f"{left_id} AS _lid", f"{lk} AS _key").where("_key IS NOT NULL")
-        rsel = right.selectExpr(f"{right_id} AS _rid", f"{rk} AS _key").where("_key IS NOT NULL")
-        flags = [f"{'true' if j == i else 'false'} AS _match_{j}" for j in range(n)]
-        parts.append(lsel.join(rsel, "_key").selectExpr("_lid", "_rid", *flags))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("_lid", "_rid").agg(
-        *[F.expr(f"max(_match_{j}) AS _match_{j}") for j in range(n)]
-    ).selectExpr(f"_lid AS {left_id}", f"_rid AS {right_id}", *[f"_match_{j}" for j in range(n)])
+
+    def keyed(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        listed = ", ".join(f"{i}, CAST({key} AS string)" for i, key in enumerate(keys))
+        return df.selectExpr(*columns, f"stack({len(keys)}, {listed}) AS (matched, _key)").where("_key IS NOT NULL")
+
+    lefts = keyed(left, [lk for lk, _ in key_pairs], left_columns)
+    rights = keyed(right, [rk for _, rk in key_pairs], right_columns)
+    return lefts.join(rights, ["matched", "_key"]).select(*left_columns, *right_columns, "matched")
 
 
 def join_prior_month_end(

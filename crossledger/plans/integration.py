@@ -50,6 +50,9 @@ CREATE_ERROR_COLUMNS = [
     "creation_status", "wms_order_key", "wms_status",
 ]
 
+# What links a counter transfer load to a log row: its transfer number or its id.
+TRANSFER_LOG_KEYS = [(fold_sql("to_no"), fold_sql("wms_order_key")), ("truck_load_id", "ref_header_id")]
+
 
 def replenishment_entries(t: Mapping[str, DataFrame], start=None, end=None) -> DataFrame:
     """Replenishment header versions created in the range, one row per details entry.
@@ -187,33 +190,24 @@ def _transfer_posting_error_loads(t: Mapping[str, DataFrame], start, end) -> Dat
     """Unloaded counter transfer loads with their distinct ship and receipt posting errors.
 
     A log row belongs to a load when its WMS key matches the load's transfer number OR its
-    header id is the load id; the two equi-joins are unioned and de-duplicated per pair,
-    so a row matching both counts once (no nested-loop join).
+    header id is the load id. Messages are gathered per load and role, so retries count once and
+    the log is read once.
     """
     loads = t["truck_load"].where(
         f"{code_is_sql('source_from', 'TO')} AND unload_closed_at IS NOT NULL"
     ).where(date_range_condition("created_at", start, end))
-    errors = error_rows(t["integration_log"], [LOG_POST_SHIP, LOG_POST_RECEIPT_TRANSFER])
-    pairs = join_any_key(
-        loads, errors,
-        [(fold_sql("to_no"), fold_sql("wms_order_key")), ("truck_load_id", "ref_header_id")],
-        "truck_load_id", "log_id",
-    ).selectExpr("truck_load_id", "log_id")
-    messages = pairs.join(errors.selectExpr("log_id", "log_type", "log_msg"), "log_id").selectExpr(
-        "truck_load_id",
-        f"CASE WHEN {code_is_sql('log_type', LOG_POST_SHIP)} THEN 'ship' ELSE 'receipt' END AS _role",
-        "log_msg",
-    ).distinct()
-    ship = messages.where("_role = 'ship'").selectExpr(
-        "truck_load_id AS _ship_id", "log_msg AS ship_error_msg", "true AS _has_ship"
+    errors = error_rows(t["integration_log"], [LOG_POST_SHIP, LOG_POST_RECEIPT_TRANSFER]).selectExpr(
+        "wms_order_key", "ref_header_id", "struct(log_msg) AS message", f"{code_is_sql('log_type', LOG_POST_SHIP)} AS is_ship"
     )
-    receipt = messages.where("_role = 'receipt'").selectExpr(
-        "truck_load_id AS _receipt_id", "log_msg AS receipt_error_msg", "true AS _has_receipt"
+    found = join_any_key(loads, errors, TRANSFER_LOG_KEYS, ["truck_load_id"], ["message", "is_ship"])
+    # Wrapped in a struct, a missing message is kept as one of its own.
+    messages = found.groupBy("truck_load_id").agg(
+        F.expr("collect_set(CASE WHEN is_ship THEN message END) AS ship"),
+        F.expr("collect_set(CASE WHEN NOT is_ship THEN message END) AS receipt"),
     )
-    out = loads.join(ship, F.expr("truck_load_id = _ship_id"), "left")
-    out = out.join(receipt, F.expr("truck_load_id = _receipt_id"), "left")
-    return out.where("coalesce(_has_ship, _has_receipt, false)").selectExpr(
-        "ship_error_msg", "receipt_error_msg", "to_no", "host_header_no", "load_status",
+    pairs = loads.join(messages, "truck_load_id").selectExpr("*", "explode_outer(ship) AS s").selectExpr("*", "explode_outer(receipt) AS r")
+    return pairs.selectExpr(
+        "s.log_msg AS ship_error_msg", "r.log_msg AS receipt_error_msg", "to_no", "host_header_no", "load_status",
         "unload_closed_at", "created_at",
     )
 
@@ -267,18 +261,9 @@ def transfer_errors_any_key(t: Mapping[str, DataFrame]) -> DataFrame:
     """
     loads = t["truck_load"].where(code_is("source_from", "TO"))
     errors = error_rows(t["integration_log"], [LOG_POST_SHIP, LOG_POST_RECEIPT_TRANSFER])
-    pairs = join_any_key(
-        loads, errors,
-        [(fold_sql("to_no"), fold_sql("wms_order_key")), ("truck_load_id", "ref_header_id")],
-        "truck_load_id", "log_id",
-    )
-    out = pairs.join(errors.select("log_id", "log_type"), "log_id")
-    matched_by = (
-        F.when(F.col("_match_0") & F.col("_match_1"), F.lit("both"))
-        .when(F.col("_match_0"), F.lit("key"))
-        .otherwise(F.lit("id"))
-    )
-    return out.select("truck_load_id", "log_id", "log_type", matched_by.alias("matched_by"))
+    pairs = join_any_key(loads, errors, TRANSFER_LOG_KEYS, ["truck_load_id"], ["log_id", "log_type"])
+    matched_by = "CASE WHEN min(matched) < max(matched) THEN 'both' WHEN min(matched) = 0 THEN 'key' ELSE 'id' END AS matched_by"
+    return pairs.groupBy("truck_load_id", "log_id", "log_type").agg(F.expr(matched_by))
 
 
 def transfer_posting_flags(t: Mapping[str, DataFrame]) -> DataFrame:

@@ -71,3 +71,8 @@ def test_shortage_rows_are_repartitioned_once_without_broadcasts(spark, data_dir
 @pytest.mark.parametrize("name", ["replenishment_create_errors", "latest_replenishment_version", "replenishment_status"])
 def test_top_one_choices_limit_groups_before_the_shuffle(spark, data_dir, name):
     assert "WindowGroupLimit" in _plan(jobs.REPORTS[name](spark, str(data_dir / "sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["transfer_posting_errors", "transfer_errors_any_key", "transfer_lifecycle"])
+def test_errors_matched_by_any_key_read_the_log_once(spark, data_dir, name):
+    assert _plan(jobs.REPORTS[name](spark, str(data_dir / "sf0.001"))).count("/integration_log.parquet") == 1
