@@ -21,7 +21,7 @@ from crossledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crossledger.llm.html_extraction import Page, extract_text
 from crossledger.llm.line_dedup import dedup_lines, in_order, line_report
 from crossledger.llm.near_dedup import band_shape, linked_pairs, near_duplicates
-from crossledger.llm.quality import quality_scores
+from crossledger.llm.quality import features, quality_scores
 from crossledger.llm.quoted_replies import reply_ordered
 from crossledger.llm.token_files import ids_crc32, read_tokens, write_tokens
 from crossledger.llm.toxicity import drop_toxic, toxicity_scores
@@ -210,6 +210,41 @@ def test_quality_is_ranked(spark):
     assert quality_scores(docs(spark, []), labels.limit(0)).count() == 0
 
 
+def test_quality_learns_from_all_pairs_of_labelled_texts(spark):
+    # 40 made-up texts, each 750 times and labelled good the more often the fewer signs it has; all have
+    # 20 words. So a longer text without a label shows that its length has no weight.
+    texts = [" ".join(w + "!!" * (i * k % 40 < i) for k, w in enumerate(words(i, 20).split())) for i in range(40)]
+    texts.append(words(40, 5000))
+    ids = range(30_000)
+    good = [int(zlib.crc32(f"made up {i}".encode()) % 50 >= i % 40) for i in ids]
+    scores = quality_scores(
+        spark.createDataFrame([*((i, texts[i % 40]) for i in ids), (30_000, texts[40])], "doc_id long, text string"),
+        spark.createDataFrame(list(zip(ids, good, strict=True)), "doc_id long, quality int"),
+    )
+    got = [r.score for r in scores.where("doc_id < 40 OR doc_id = 30000").orderBy("doc_id").collect()]
+
+    # The same over all pairs of the 40 texts, each counted as often as labelled texts form it.
+    n = np.zeros((2, 40))
+    for i in ids:
+        n[good[i], i % 40] += zlib.crc32(str(i).encode()) % 5 != 0
+    x = np.array([features(t) for t in texts])
+    gap, share = x[:40, None] - x[None, :40], np.outer(n[1], n[0]) / n[1].sum() / n[0].sum()
+    ridge = 1e-4 * np.einsum("ij,ijk->k", share, gap**2)
+    ridge[ridge == 0] = 1
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        wrong = 1 / (1 + np.exp(gap @ weights))
+        slope = ridge * weights - np.einsum("ij,ijk->k", share * wrong, gap)
+        bend = np.einsum("ij,ijk,ijl->kl", share * wrong * (1 - wrong), gap, gap)
+        weights -= np.linalg.solve(bend + np.diag(ridge), slope)
+    raw = x @ weights
+    ranked = np.sort(np.repeat(raw[:40], n.sum(0).astype(int)))
+    bad = n[0].sum() / n.sum()
+    threshold = np.mean([ranked[int((bad + d) * len(ranked))] for d in (-0.003, 0.003)])
+    expected = 1 / (1 + np.exp(threshold - raw) * 7 / 3)
+    assert np.allclose(got, expected, atol=1e-3)
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages: one with semantic tags, one with named divisions, one cut off, and odd ones.
     pages = [
