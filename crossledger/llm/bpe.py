@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crossledger.llm.common import TEXTS_AT_ONCE, Memo, tidy, whole
+from crossledger.llm.common import Memo, tidy, whole
 
 NONE = np.int64(1) << 62
-CELLS = 1 << 18
+CELLS = 1 << 16
 
 # Unicode's White_Space characters, at which the vocabulary's normaliser puts plain spaces.
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -43,8 +43,10 @@ def byte_letters() -> list[str]:
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 #: Signs that end words and are a part of their own behind letters.
 TAILS = ".,!?;:*$%&#|"
-#: Some 150 MB, freed when a task ends.
-KNOWN_WORDS = 400_000
+#: Some 40 MB, freed when a task ends.
+KNOWN_WORDS = 100_000
+#: Texts that are encoded together. The objects of their words take far more memory than the texts.
+TEXTS = 250
 
 
 def split_words(texts: list[str]) -> list[list[str]]:
@@ -58,7 +60,9 @@ class Codec:
     def __init__(self, source: str):
         spec = json.loads(source)
         model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
-        self.library = Tokenizer.from_str(source)
+        # Only its normaliser and word splitter are used, so it needs no vocabulary, which takes 40 MB.
+        bare = {**model, "vocab": {}, "merges": [], "unk_token": None}
+        self.library = Tokenizer.from_str(json.dumps({**spec, "model": bare, "added_tokens": [], "post_processor": None}))
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
@@ -164,14 +168,16 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts, packed as little-endian 32-bit integers."""
         split = split_words(texts)
-        self.words.trim()
-        self.parts.trim()
-        new = set().union(*split).difference(self.words)
+        used = set().union(*split)
+        self.words.trim(keep=used)
+        new = used.difference(self.words)
         cut: dict[str, list] = {}
         for word in new:
             runs = self.special.split(word) if self.special and "<" in word else [word]
             cut[word] = [x for r in runs if r for x in ([self.added[r]] if r in self.added else self.split(r))]
-        parts = [p for p in {p for found in cut.values() for p in found}.difference(self.parts) if isinstance(p, bytes)]
+        used = {p for found in cut.values() for p in found if isinstance(p, bytes)}
+        self.parts.trim(keep=used)
+        parts = list(used.difference(self.parts))
         self.parts.update(zip(parts, self.merge(parts), strict=True))
         for word, found in cut.items():
             self.words[word] = b"".join(self.parts[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in found)
@@ -194,8 +200,8 @@ def bpe_round_trip(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Codec(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
                 ids = coder.encode(part.column(1).to_pylist())
                 columns = [part.column(0), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])

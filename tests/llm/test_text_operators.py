@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_dedup
-from crossledger.llm.bpe import bpe_round_trip
+from crossledger.llm.bpe import Codec, bpe_round_trip
 from crossledger.llm.decontamination import contamination, decontaminate
 from crossledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crossledger.llm.html_extraction import Page, extract_text
@@ -111,6 +111,16 @@ def test_the_pipeline_drops_near_copies_from_80_percent(spark):
     assert all(r.kept for r in near_duplicates(rows, percent=85).collect())
 
 
+def test_an_encoder_remembers_few_words_and_no_second_vocabulary(vocabulary):
+    coder, library = Codec(vocabulary), Tokenizer.from_str(vocabulary)
+    assert coder.library.get_vocab_size() == 0
+    for start in range(0, 180_000, 20_000):
+        text = " ".join(f"w{i:x}" for i in range(start, start + 20_000)) + " again, 日本 <|endoftext|>"
+        ids = np.frombuffer(coder.encode([text])[0], "<u4").tolist()
+        assert len(coder.words) <= 130_000 and len(coder.parts) <= 130_000
+        assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_tokens_match_the_library_in_memory_and_in_files(spark, vocabulary, scratch):
     texts = [(3, "Hello, WORLD's don't"), (1, None), (2, "<|endoftext|>é ½ 日本\x1cİ."), (8, "ab" * 3000), (5, words(1, 2000))]
     library = Tokenizer.from_str(vocabulary)
