@@ -210,7 +210,9 @@ def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"))
     rows = rows.join(cut(matches), "id", "left")
-    return rows.select("row", _cleaned(F.col("row")[text].cast("string"), F.col("matches")).alias("result"))
+    # Deterministic functions are worked out again, by further Python workers, for a filter on their result.
+    cleaned = _cleaned.asNondeterministic()
+    return rows.select("row", cleaned(F.col("row")[text].cast("string"), F.col("matches")).alias("result"))
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -35,3 +35,11 @@ def test_every_stage_acts_and_clean_documents_stay(spark, scratch):
     assert len({0, near} & set(kept)) == 1
     assert set(range(3, n)) <= set(kept) and len(texts) - 1 in kept
     assert kept[n + 63] < kept[n + 62]  # the later holder of the passage has lost it
+
+
+def test_texts_are_cleaned_once_though_empty_ones_are_filtered_out(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b c", 5), (2, None, 0)], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.line_dedup(spark, docs, scratch)
+    plan = spark._jvm.PythonSQLUtils.explainString(left._jdf.queryExecution(), "simple")
+    assert plan.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, left.collect())) == [(1, "a b c", 5), (2, None, None)]
