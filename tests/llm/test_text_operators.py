@@ -10,6 +10,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ from crossledger.llm.line_dedup import dedup_lines, in_order, line_report
 from crossledger.llm.near_dedup import band_shape, linked_pairs, near_duplicates
 from crossledger.llm.quality import features, quality_scores
 from crossledger.llm.quoted_replies import reply_ordered
-from crossledger.llm.token_files import ids_crc32, read_tokens, write_tokens
+from crossledger.llm.token_files import Encoder, ids_crc32, read_tokens, write_tokens
 from crossledger.llm.toxicity import drop_toxic, toxicity_scores
 
 # A column of the user's own may be named like one that an operator works with.
@@ -139,6 +140,27 @@ def test_tokens_match_the_library_in_memory_and_in_files(spark, vocabulary, scra
     assert read_tokens(spark, f"{scratch}/none").count() == bpe_round_trip(docs(spark, []), vocabulary).count() == 0
 
 
+def test_different_words_go_to_the_library_many_at_a_time(vocabulary):
+    coder, library, asked = Encoder(vocabulary), Tokenizer.from_str(vocabulary), []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    coder.library, coder.stems = Counting(coder.library), Counting(coder.stems)
+    rng = random.Random(3)
+    rare = ["".join(rng.choices("aeinorstéß", k=9)) + rng.choice(["", ".", "!?"]) for _ in range(20_000)]
+    letters = [f"{a}{chr(c)}{b}" for c in range(1, 0x370) for a, b in (("", ""), ("x", "Y."), ("E", "e!"))]
+    for texts, most in (([" ".join(rare[i::50]) for i in range(50)], 200), ([*letters, "", " .. ", "a\u00a0b\u3000c <|endoftext|>."], 10**6)):
+        asked.clear()
+        expected = [[*library.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+        assert coder.encode(pa.array(texts), 1).to_pylist() == expected and len(asked) <= most
+
+
 def test_contamination_in_one_part_and_in_several(spark):
     item = words(5, 12)
     bench = spark.createDataFrame([("b", item), ("a", "Short-item"), ("c", None), (None, None)], "item_id string, text string")
