@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -36,18 +37,21 @@ BLOCK_WORDS = 25
 #: Sentences of more characters are cut at commas as well.
 LONG_SENTENCE = 120
 
-_ENDS, _COMMAS = re.compile(r"[.!?]\s+|\n\s*"), re.compile(r",\s+")
+#: Where sentences and clauses end. Patterns that begin with a set of letters are searched fastest.
+_ENDS, _COMMAS = re.compile(r"([.!?\n](?:(?<=\n)\s*|\s+))"), re.compile(r"(,\s+)")
 #: The same for texts that hold one of these marks, which need no space behind them.
 _WIDE = "。！？，、"
-_WIDE_ENDS, _WIDE_COMMAS = re.compile(r"[.!?]\s+|\n\s*|[。！？]\s*"), re.compile(r",\s+|[，、]\s*")
+_WIDE_ENDS = re.compile(r"([.!?\n。！？](?:(?<=[\n。！？])\s*|\s+))")
+_WIDE_COMMAS = re.compile(r"([,，、](?:(?<=[，、])\s*|\s+))")
 #: Letters of scripts without spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-_MASK, _STEP = (1 << 64) - 1, 0x9E3779B97F4A7C15
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _cut(text: str, at: re.Pattern) -> list[str]:
-    ends = [m.end() for m in at.finditer(text)]
-    return [x for x in (text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True)) if x]
+    parts = at.split(text)  # texts and marks in turn
+    found = list(map(add, parts[::2], parts[1::2]))
+    return [*found, parts[-1]] if parts[-1] else found
 
 
 def lines(text: str) -> list[str]:
@@ -61,28 +65,39 @@ def size(line: str) -> int:
     return len(line.split()) + (0 if line.isascii() else len(_UNSPACED.findall(line)) // 2)
 
 
-def anchors(text: str) -> tuple[list[int], list[int]]:
-    """Places and hashes of the anchors: 4i for line i alone, 4i + 1 for line i with the next one.
+def anchors(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor's text (its number), place and hash. Places are 4i for line i alone, 4i + 1 for line i with the next one.
 
     A further occurrence has a second hash, that of the first one, and there its place is 2 higher.
     """
-    keys = [" ".join(line.split()) for line in lines(text)]
-    values = [xxhash.xxh64_intdigest(key.encode()) for key in keys]
-    found = [(3 * a + b) & _MASK for a, b in zip(values, values[1:], strict=False)]
-    places = list(range(1, 4 * len(found), 4))
-    for i, key in enumerate(keys):
-        if len(key) >= 2 * BLOCK_WORDS - 1 and (key.count(" ") >= BLOCK_WORDS - 1 or size(key) >= BLOCK_WORDS):
-            places.append(4 * i)
-            found.append(values[i])
-    if len(set(found)) < len(found):
-        seen: Counter[int] = Counter()
-        for i, value in enumerate(found[:]):
-            if seen[value]:
-                places.append(places[i])
-                found.append((value + seen[value] * _STEP) & _MASK)
-                places[i] += 2
-            seen[value] += 1
-    return places, [value - (1 << 63) for value in found]
+    keys = [[" ".join(line.split()) for line in lines(text)] for text in texts]
+    counts = np.array([len(k) for k in keys], np.int64)
+    flat = list(chain.from_iterable(keys))
+    values = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat))
+    owner = np.repeat(np.arange(len(texts)), counts)
+    line = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+    pair = np.flatnonzero(owner[1:] == owner[:-1])
+    long = [
+        i
+        for i, key in enumerate(flat)
+        if len(key) >= 2 * BLOCK_WORDS - 1
+        and (key.count(" ") >= BLOCK_WORDS - 1 or not key.isascii() and size(key) >= BLOCK_WORDS)
+    ]
+    at = np.concatenate([pair, np.array(long, np.int64)])
+    places = 4 * line[at] + (np.arange(len(at)) < len(pair))
+    hashes = np.concatenate([np.uint64(3) * values[pair] + values[pair + 1], values[long]])
+
+    order = np.lexsort((places, hashes, owner[at]))
+    owners, places, hashes = owner[at][order], places[order], hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
+    numbers = np.arange(len(order))
+    earlier = numbers - np.maximum.accumulate(np.where(new, numbers, 0))
+    again = np.flatnonzero(~new)
+    further = hashes[again] + earlier[again].astype(np.uint64) * _STEP
+    places = np.concatenate([places + 2 * ~new, places[again]])
+    return np.concatenate([owners, owners[again]]), places, np.concatenate([hashes, further]).view(np.int64)
 
 
 def in_order(pairs: list[tuple[int, int]]) -> list[int]:
@@ -119,55 +134,76 @@ def runs(pairs: list[tuple[int, int]]) -> list[list[int]]:
     return found
 
 
-def repeated_lines(parts: list[str], matches: list[dict], block_words: int = BLOCK_WORDS) -> tuple[set[int], set]:
+def repeated_lines(parts: list[str], matches: Iterable[tuple], block_words: int = BLOCK_WORDS) -> tuple[set[int], set]:
     """Lines to delete and the earlier documents that hold them, from matches (place, owner, owner_place) of anchors."""
     by_owner: dict = {}
-    for m in matches:
-        (place, kind), other = divmod(m["place"], 4), m["owner_place"] // 4
-        pairs = [(place + k, other + k) for k in range(kind % 2 + 1)]
-        counted, every = by_owner.setdefault(m["owner"], ([], []))
-        every += pairs
-        if kind < 2:
-            counted += pairs
-    sizes = [size(p) for p in parts]
-    source: dict[int, set] = {}
+    for place, owner, other in matches:
+        by_owner.setdefault(owner, []).append((place, other // 4))
+    sizes = [len(p.split()) if p.isascii() else size(p) for p in parts]
+    found: dict[int, set[int]] = {}
     sure: set[int] = set()
-    for owner, (counted, every) in by_owner.items():
-        others = [run for run in runs(every) if sum(sizes[i] for i in run) >= block_words]
-        aligned = set(chain(in_order(counted), *others))
-        for place in aligned:
-            source.setdefault(place, set()).add(owner)
+    for owner, places in by_owner.items():
+        every = _line_pairs(places)
+        if _rises(every) and all(place % 4 < 2 for place, _ in places):
+            aligned = {place for place, _ in every}
+        else:
+            others = [run for run in runs(every) if sum(sizes[i] for i in run) >= block_words]
+            aligned = set(chain(in_order(_line_pairs(p for p in places if p[0] % 4 < 2)), *others))
+        found[owner] = aligned
         sure.update(*blocks(aligned, sizes, block_words))
+    if not sure:
+        return set(), set()
     # Repeated lines beside a block go with it, whichever earlier document was the first to hold them.
-    gone = {i for block in blocks(set(source), sizes, block_words) if not sure.isdisjoint(block) for i in block}
-    return gone, set().union(*(source[i] for i in gone if i in source))
+    together = blocks(set().union(*found.values()), sizes, block_words)
+    gone = {i for block in together if not sure.isdisjoint(block) for i in block}
+    return gone, {owner for owner, aligned in found.items() if not gone.isdisjoint(aligned)}
+
+
+def _line_pairs(places: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The different (line, other line) of anchors, in order."""
+    found = set()
+    for place, other in places:
+        line = place // 4
+        found.add((line, other))
+        if place % 2:
+            found.add((line + 1, other + 1))
+    return sorted(found)
+
+
+def _rises(pairs: list[tuple[int, int]]) -> bool:
+    """Whether all pairs are one run, as in copies."""
+    return all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
 
 
 def blocks(aligned: set[int], sizes: list[int], block_words: int) -> list[list[int]]:
     """Blocks of ``block_words`` words or more: aligned lines, and very short ones between them."""
     found: list[list[int]] = [[]]
     for i in sorted(aligned):
-        between = range(found[-1][-1] + 1, i) if found[-1] else ()
-        if any(sizes[j] >= BRIDGE_WORDS for j in between):
-            found.append([])
-            between = ()
-        found[-1] += [*between, i]
+        last = found[-1][-1] if found[-1] else i - 1
+        if i > last + 1:
+            if any(sizes[j] >= BRIDGE_WORDS for j in range(last + 1, i)):
+                found.append([])
+            else:
+                found[-1] += range(last + 1, i)
+        found[-1].append(i)
     return [block for block in found if sum(sizes[j] for j in block) >= block_words]
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [anchors(t.as_py()) for t in batch.column(1)]
-        columns = [pa.array([f[i] for f in found], pa.list_(kind)) for i, kind in ((0, pa.int32()), (1, pa.int64()))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "places", "hashes"])
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            owners, places, hashes = anchors(part.column(1).to_pylist())
+            columns = [part.column(0).take(pa.array(owners)), pa.array(places, pa.int32()), pa.array(hashes)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "place", "hash"])
 
 
 _CLEANED = pa.struct([("text", pa.string()), ("removed_words", pa.int64()), ("repeats", pa.list_(pa.int64()))])
 
 
-def _clean(text: str | None, found: list[dict] | None) -> tuple[str | None, int, list[int]]:
+def _clean(text: str | None, found: list[tuple]) -> tuple[str | None, int, list[int]]:
     """What is left of a text, the number of words deleted, and the documents that hold them."""
-    if found is None or text is None:
+    if not found or text is None:
         return text, 0, []
     parts = lines(text)
     gone, owners = repeated_lines(parts, found)
@@ -187,10 +223,14 @@ def _clean(text: str | None, found: list[dict] | None) -> tuple[str | None, int,
 def _cleaned(texts: pa.Array, matches: pa.Array) -> pa.Array:
     done = [pa.array([], _CLEANED)]
     for at in range(0, len(texts), TEXTS_AT_ONCE):
-        pairs = zip(texts.slice(at, TEXTS_AT_ONCE), matches.slice(at, TEXTS_AT_ONCE), strict=True)
-        rows = [_clean(text.as_py(), found.as_py()) for text, found in pairs]
-        done.append(pa.array([dict(zip(_CLEANED.names, row, strict=True)) for row in rows], _CLEANED))
-        del rows, pairs
+        part = matches.slice(at, TEXTS_AT_ONCE)
+        found = list(zip(*(column.to_pylist() for column in part.flatten().flatten()), strict=True))
+        ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        bounds = zip([0, *ends], ends, strict=False)
+        rows = [_clean(text, found[a:b]) for text, (a, b) in zip(texts.slice(at, TEXTS_AT_ONCE).to_pylist(), bounds, strict=True)]
+        columns = [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), _CLEANED, strict=True)]
+        done.append(pa.StructArray.from_arrays(columns, fields=list(_CLEANED)))
+        del rows, found
     give_back()
     return pa.concat_arrays(done)
 
@@ -198,8 +238,7 @@ def _cleaned(texts: pa.Array, matches: pa.Array) -> pa.Array:
 def _aligned(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, result): every row of ``docs`` and what is left of its text."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), whole(text).alias("text")).where("id IS NOT NULL")
-    held = texts.mapInArrow(tidy(_anchor_rows), "id long, places array<int>, hashes array<long>")
-    held = held.selectExpr("id", "inline(arrays_zip(places, hashes))").toDF("id", "place", "hash")
+    held = texts.mapInArrow(tidy(_anchor_rows), "id long, place int, hash long")
     # A window sees each line's first holder beside every other one, so the lines are shuffled once.
     first = F.min(F.struct("id", "place")).over(Window.partitionBy("hash"))
     matches = (

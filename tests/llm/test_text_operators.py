@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_dedup
+from crossledger.llm import line_dedup
 from crossledger.llm.bpe import Codec, bpe_round_trip
 from crossledger.llm.decontamination import contamination, decontaminate
 from crossledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -174,6 +175,26 @@ def test_contamination_in_one_part_and_in_several(spark):
     assert cleaned[1] == "x  y" and cleaned[2] == "a " and cleaned[3] is None and cleaned[4] == words(6, 500)
 
 
+def test_many_texts_are_anchored_at_once_and_copies_need_no_alignment(monkeypatch):
+    long = words(3, 30) + ". "
+    texts = ["", "One. Two. One.  Two.\nOne. Two.", "Alone.", long + "One. Two. " + long]
+    owners, places, hashes = line_dedup.anchors(texts)
+    found = {}
+    for owner, place, value in zip(owners.tolist(), places.tolist(), hashes.tolist(), strict=True):
+        found.setdefault(owner, {})[place] = found.get(owner, {}).get(place, []) + [value]
+    # Line i and the next one: 4i + 1. A further occurrence: that place, and 2 more with the hash of the first one.
+    assert sorted(found[1]) == [1, 5, 9, 11, 13, 15, 17, 19] and sorted(found[3]) == [0, 1, 5, 9, 12, 14]
+    assert found[1][1] == found[1][11] == found[1][19] == found[3][5] and found[3][0] == found[3][14]
+    assert all(len(set(values)) == len(values) for values in ([v for p, vs in f.items() if p % 4 < 2 for v in vs] for f in found.values()))
+    assert set(found) == {1, 3} and len(line_dedup.anchors([])[0]) == 0
+
+    parts = line_dedup.lines("\n".join(words(i, 6) for i in range(50)))
+    monkeypatch.delattr(line_dedup, "runs")
+    monkeypatch.delattr(line_dedup, "in_order")
+    copied = [(4 * i + 1, 7, 4 * (i + 20) + 1) for i in range(49)]
+    assert line_dedup.repeated_lines(parts, copied) == (set(range(50)), {7})
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     passage = ". ".join(words(i, 12) for i in range(5)) + ". "
     own = [words(i, 40) + ". " for i in (11, 12, 13)]
