Toxicity (op5_toxicity): read each text's features with less Python work

Symptom: Scoring texts for toxicity took most of the query's CPU time, nearly all of it in Python.
Evidence: The pattern for disguised words started again at every letter, so its work grew with the square of a word's length; capitals were tested character by character, and every word was looked up in a large dictionary.
Fix: The pattern starts once per word and skips tokens of letters only, capitals are counted per distinct character, and only words that begin like a toxic one are looked up. Features and scores are unchanged.
Effect: at 0.6 GB of input CPU 1117 -> 748 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5313 -> 2997 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.24 GB, longest task 162 -> 95 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 452 -> 506 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,16 @@ STEMS = (4, 5, 6)
 NEAR_WORDS = 5
 MIN_TEXTS = 5
 
-_TOKEN = re.compile(r"\S+")
 _WORD = re.compile(r"[^\W\d_]+")
-_HIDDEN = re.compile(r"[^\W\d_]+[\d@$!*]+[^\W\d_]+")
+_SPACED = {c: " " for c in range(128) if not chr(c).isalpha()}
+#: Starts at the beginning of words only and never gives letters back, so long words are read once.
+_HIDDEN = re.compile(r"(?<![^\W\d_])[^\W\d_]++[\d@$!*]++[^\W\d_]++")
+
+
+def lower_words(text: str) -> list[str]:
+    """Runs of letters in lower case; splitting finds them faster than the pattern, but in ASCII only."""
+    low = text.lower()
+    return low.translate(_SPACED).split() if low.isascii() else _WORD.findall(low)
 
 
 def forms(word: str) -> list[str]:
@@ -50,22 +58,27 @@ def toxic_words(lexicon: frozenset[str]) -> Memo:
     return Memo(lambda word: any(f in lexicon for f in forms(word)))
 
 
-def features(text: str, known: Memo) -> list[float]:
-    """Dense features of a whole text by its `toxic_words`; an empty one has zeros."""
+def toxic_starts(lexicon: frozenset[str]) -> frozenset[str]:
+    """First letters of all insults and words with a form in the lexicon; they rule out most other words."""
+    return frozenset(form[: STEMS[0]] for form in lexicon | INSULTS)
+
+
+def features(text: str, known: Memo, starts: frozenset[str]) -> list[float]:
+    """Dense features of a whole text by its `toxic_words` and `toxic_starts`; an empty one has zeros."""
     known.trim()
-    words = _WORD.findall(text.lower())
+    words, tokens = lower_words(text), text.split()
     n, chars = max(1, len(words)), max(1, len(text))
-    insults = sum(w in INSULTS for w in words)
-    hits = [i for i, w in enumerate(words) if w in INSULTS or known[w]]
+    likely = [(i, w) for i, w in enumerate(words) if w[: STEMS[0]] in starts]
+    insults = sum(w in INSULTS for _, w in likely)
+    hits = [i for i, w in likely if w in INSULTS or known[w]]
     you = np.array([i for i, w in enumerate(words) if w in YOU])
     near = 0
     if len(you) and hits:
         at = np.searchsorted(you, hits)
         gap = np.minimum(np.abs(you[np.minimum(at, len(you) - 1)] - hits), np.abs(you[np.maximum(at - 1, 0)] - hits))
         near = int((gap <= NEAR_WORDS).sum())
-    hidden = _HIDDEN.findall(text)
+    hidden = _HIDDEN.findall(" ".join(filterfalse(str.isalpha, tokens)))
     plain = ["".join(_WORD.findall(h.lower().translate(DISGUISE))) for h in hidden]
-    tokens = len(text.split())
     return [
         insults / n,
         len(hits) / n,
@@ -73,12 +86,12 @@ def features(text: str, known: Memo) -> list[float]:
         len({words[i] for i in hits}) / n,
         near / n,
         len(you) / n,
-        sum(map(str.isupper, text)) / chars,
+        sum(map(text.count, filter(str.isupper, set(text)))) / chars,
         (text.count("!") + text.count("?")) / chars,
         sum(map(text.count, ".,;:*#%&$|")) / chars,
         len(hidden) / n,
         sum(map(known.__getitem__, plain)) / n,
-        float(np.log1p(tokens)),
+        float(np.log1p(len(tokens))),
     ]
 
 
@@ -87,7 +100,7 @@ def _text_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
             label, half, texts = batch.slice(at, TEXTS_AT_ONCE).columns
-            found = [list({f for w in set(_WORD.findall(t.lower())) for f in forms(w)}) for t in texts.to_pylist()]
+            found = [list({f for w in set(lower_words(t)) for f in forms(w)}) for t in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays([label, half, pa.array(found, pa.list_(pa.string()))], ["label", "half", "forms"])
 
 
@@ -128,9 +141,9 @@ class ToxicityModel:
         shared = rows.sparkSession.sparkContext.broadcast(self.lexicon)
 
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known = toxic_words(shared.value)
+            known, starts = toxic_words(shared.value), toxic_starts(shared.value)
             for texts in batches:
-                yield texts.map(lambda t: features(t, known))
+                yield texts.map(lambda t: features(t, known, starts))
 
         @F.pandas_udf("array<double>")
         def dense(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

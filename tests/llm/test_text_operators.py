@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import near_dedup
-from crossledger.llm import line_dedup
+from crossledger.llm import line_dedup, toxicity
 from crossledger.llm.bpe import Codec, bpe_round_trip
 from crossledger.llm.decontamination import contamination, decontaminate
 from crossledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -252,6 +252,24 @@ def test_toxicity_is_learned(spark):
     assert toxicity_scores(docs(spark, [(1, None)]), labels.limit(0)).first().score == 0
 
 
+def test_toxicity_features_of_odd_texts():
+    # Made-up texts; "zork" stands for an insult that only the labels know.
+    lexicon = frozenset(["zork-", "ß", "idiot"])
+    known, starts = toxicity.toxic_words(lexicon), toxicity.toxic_starts(lexicon)
+    assert toxicity.features(" \n", known, starts) == toxicity.features("", known, starts) == [0.0] * 12
+
+    text = "You ZORKER! ID1OT a1b2c3d\tß ÉTÉ fool"
+    words = ["you", "zorker", "id", "ot", "a", "b", "c", "d", "ß", "été", "fool"]
+    for text, words in ((text, words), (text.replace("É", "E"), words), (text.replace("ß", "x"), words)):
+        n, chars = len(words), len(text)
+        hits = 3 if "ß" in text else 2  # zorker, which is near "you", ß and fool
+        capitals = len("YZORKERIDOTETE")
+        expected = [1 / n, hits / n, np.log1p(hits), hits / n, 1 / n, 1 / n, capitals / chars, 1 / chars, 0, 3 / n, 1 / n, np.log1p(7)]
+        assert toxicity.features(text, known, starts) == pytest.approx(expected)
+    # Words are looked up only if they begin like a toxic one; these three are disguised words in plain letters.
+    assert set(known) - {"idiot", "aib", "ced"} == {"zorker", "ß"}
+
+
 def test_quality_is_ranked(spark):
     def good(rng):
         return words(rng.random(), 50)
