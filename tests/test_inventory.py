@@ -215,3 +215,20 @@ def test_keys_ignore_case_and_trailing_spaces(spark):
     for keep in (True, False):
         months = inventory.monthly_shortages(t, account=ACCOUNT, drop_null_keys=keep).collect()
         assert [(r.location_code, r.balance_to_reserve) for r in months] == [("C1 ", 4)]
+
+
+def test_lines_without_item_or_location_have_no_stock(spark):
+    places = [("A", "L"), (None, "L"), ("A", None), ("a ", "l"), (None, "L")]
+    transfers = [
+        {"transfer_no": f"T{i}", "from_code": place, "to_code": "C", "status": 0, "posting_date": dt.datetime(2024, 1, 1 + i // 2),
+         "created_by": ACCOUNT, "lines": [{"line_no": 1, "item_no": item, "outstanding_qty": 5}]}
+        for i, (item, place) in enumerate(places)
+    ]
+    ledger = [{"entry_no": i, "item_no": item, "location_code": place, "entry_type": 0, "remaining_qty": 10**i}
+              for i, (item, place) in enumerate([*places, ("n", "L")])]
+    reservations = [{"reservation_id": i, "source_id": f"T{i}", "source_line_no": 1, "quantity": -1, "positive": 0} for i in (0, 1)]
+    t = tables(spark, transfer_doc=transfers, item_ledger=ledger, reservation=reservations)
+    rows = inventory.reservation_ledger(t, account=ACCOUNT).collect()
+    assert {r.transfer_no: (r.initial_stock, r.available_qty) for r in rows} == {
+        "T0": (1001, 1000), "T1": (0, -1), "T2": (0, 0), "T3": (1001, 1000), "T4": (0, -1),
+    }

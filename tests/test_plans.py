@@ -68,6 +68,18 @@ def test_shortage_rows_are_repartitioned_once_without_broadcasts(spark, data_dir
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_stock_joins_the_ledger_without_a_shuffle_of_its_own(spark, data_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.reservation_ledger(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "hashpartitioning(_lk0" not in plan and "hashpartitioning(_rk0" not in plan
+    # The ledger is summed once, by the keys that the join uses.
+    assert plan.count("hashpartitioning(item_no") == 1 and "hashpartitioning(_groupingexpression" not in plan
+
+
 @pytest.mark.parametrize("name", ["replenishment_create_errors", "latest_replenishment_version", "replenishment_status"])
 def test_top_one_choices_limit_groups_before_the_shuffle(spark, data_dir, name):
     assert "WindowGroupLimit" in _plan(jobs.REPORTS[name](spark, str(data_dir / "sf0.001")))
